@@ -42,15 +42,19 @@ class LinearModel:
         return replace(self, version=version, stage=stage)
 
 
-def score_prepared(prepared: DataFrame, model: LinearModel, day: dt.date, key: str = CUSTOMER_KEY) -> DataFrame:
-    """Predictions table: score, model version and stage, prediction date and right-closed risk band."""
+def score_prepared(prepared: DataFrame, model: LinearModel, day: dt.date | Column, key: str = CUSTOMER_KEY) -> DataFrame:
+    """Predictions table: score, model version and stage, prediction date and right-closed risk band.
+
+    ``day`` is a date, or a date column when several days are scored at once.
+    """
     p = model.score()
+    date = day if isinstance(day, Column) else F.lit(day)
     return prepared.select(
         F.col(key),
         p.alias("churn_probability"),
         F.lit(model.version).cast("int").alias("model_version"),
         F.lit(model.stage).cast("string").alias("model_stage"),
-        F.lit(day).cast("date").alias("prediction_date"),
+        date.cast("date").alias("prediction_date"),
         risk_category(p).alias("risk_category"),
     )
 
