@@ -12,7 +12,7 @@ import datetime as dt
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -45,6 +45,26 @@ def with_hour_and_spend_ratio(df: DataFrame) -> DataFrame:
     })
 
 
+def unscaled_feature_columns(levels: dict[str, list[str]] = MODEL_LEVELS) -> dict[str, Column]:
+    """The model features before scaling as expressions over raw snapshot columns, in model order."""
+    raw = {c: F.col(c) for c in RAW_INPUTS}
+    raw["has_mobile_app"] = F.col("has_mobile_app").cast("int")
+    raw["hour"] = hour_of_day(CAPTURE_TIME)
+    raw["spend_per_transaction"] = safe_ratio("total_spend_last_30d", F.col("num_transactions_last_30d") + 1)
+    out = {c: zero_if_missing(e).cast("float") for c, e in raw.items()}
+    for c, lvs in levels.items():
+        for lv in lvs:
+            out[indicator_name(c, lv)] = indicator(c, lv, "float")
+    return out
+
+
+def scaled_feature_columns(stats: ScalerStats, levels: dict[str, list[str]] = MODEL_LEVELS) -> dict[str, Column]:
+    """The prepared (scaled) model features as expressions over raw snapshot columns."""
+    raw = unscaled_feature_columns(levels)
+    return {f: ((raw[f].cast("double") - F.lit(m if m is not None else 0.0)) / F.lit(s)).cast("float")
+            for f, m, s in zip(stats.features, stats.means, stats.scales)}
+
+
 def unscaled_features(df: DataFrame, levels: dict[str, list[str]] = MODEL_LEVELS,
                       keep: tuple[str, ...] = (CUSTOMER_KEY,)) -> DataFrame:
     """The model features before scaling: zero-filled, as 32-bit floats, plus the ``keep`` columns.

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tabscore.functions import columns as C
 from tabscore.operators import cleaning
-from tabscore.operators.encoding import fit_levels, one_hot, one_hot_long
+from tabscore.operators.encoding import fit_levels, indicator, indicator_name, one_hot_long
 from tabscore.operators.preparation import (
     classify_columns,
     customers_of_day,
@@ -19,13 +19,14 @@ from tabscore.operators.preparation import (
     unscaled_features,
     with_hour_and_spend_ratio,
 )
-from tabscore.operators.preparation import align_columns as align_columns_op
 from tabscore.operators.scaling import fit_scaler as fit_scaler_op
 from tabscore.operators.selection import exact_fraction_flags, hash_split, number_rows
 from tabscore.operators.validation import AGE_RANGE, range_violations
 from tabscore.operators.validation import validate_training_set as validate_training_set_op
 from tabscore.plans.defaults import DEFAULT_SEED, busiest_days
 from tabscore.schemas import CATEGORICAL_INPUTS, FLOAT_COLUMNS, LABEL, MODEL_FEATURES, NUMERIC_INPUTS, RAW_INPUTS
+from tabscore.session import new_run_folder
+from tabscore.sources.sinks import read_training_set, replace_partitions, write_json_document, write_training_set
 from tabscore.sources.tables import read_table, read_with_fallback as read_with_fallback_op
 
 
@@ -178,16 +179,19 @@ def one_hot_full(spark: SparkSession, tables_dir: str, fit_day: dt.date | None =
 
 
 def align_columns(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
-    """A day encoded with its own levels (first dropped), aligned to the 17 trained features."""
+    """A day encoded with its own levels (first dropped), aligned to the 17 trained features.
+
+    The batch's indicator columns are built by exact name; only those that are trained
+    features survive the alignment, so batch levels that differ from a trained level only in
+    case or spacing never stand in for it.
+    """
     day = day or _days(spark, tables_dir, None, None)[1]
     rows = with_hour_and_spend_ratio(customers_of_day(customers(spark, tables_dir), day))
     levels = fit_levels(rows, CATEGORICAL_INPUTS, drop_first=True)
-    base = rows.select("customer_id", *[F.col(c).cast("int").cast("double").alias(c) if c == "has_mobile_app"
-                                        else F.col(c).cast("double").alias(c)
-                                        for c in RAW_INPUTS + ["hour", "spend_per_transaction"]],
-                       *CATEGORICAL_INPUTS)
-    encoded = one_hot(base, levels, dtype="double", drop_source=True)
-    return align_columns_op(encoded, MODEL_FEATURES)
+    available = {c: (F.col(c).cast("int") if c == "has_mobile_app" else F.col(c)).cast("double")
+                 for c in RAW_INPUTS + ["hour", "spend_per_transaction"]}
+    available.update({indicator_name(c, lv): indicator(c, lv, "double") for c, lvs in levels.items() for lv in lvs})
+    return rows.select("customer_id", *[available.get(f, F.lit(0.0)).alias(f) for f in MODEL_FEATURES])
 
 
 def fit_scaler(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
@@ -236,3 +240,44 @@ def head_sample(spark: SparkSession, tables_dir: str, day: dt.date | None = None
     _, prep = prepared(spark, tables_dir, day)
     return prep.table.orderBy("customer_id").limit(n).drop("snapshot_date").select(
         "customer_id", *MODEL_FEATURES, LABEL, "split")
+
+
+def prepare_training_set(spark: SparkSession, tables_dir: str, day: dt.date | None = None,
+                         out_root: str | None = None) -> DataFrame:
+    """Prepares one day: writes the training table (by date and split), the fitted statistics of the
+    day and the manifest, and returns the written table.  Rerunning a day replaces only that day."""
+    day, prep = prepared(spark, tables_dir, day)
+    out_root = out_root or new_run_folder(spark, "prepare_training_set")
+    store = write_training_set(prep.table, f"{out_root}/training_sets")
+    replace_partitions(prep.stats.to_dataframe(spark).withColumn("snapshot_date", F.lit(day)),
+                       f"{out_root}/scaler_stats", ["snapshot_date"])
+    write_json_document(prep.manifest.to_dataframe(spark), f"{out_root}/manifests/snapshot_date={day.isoformat()}")
+    return read_training_set(spark, store, day).select("customer_id", "snapshot_date", *MODEL_FEATURES, LABEL, "split")
+
+
+def training_set_roundtrip(spark: SparkSession, tables_dir: str, day: dt.date | None = None,
+                           out_root: str | None = None) -> DataFrame:
+    """Writes one day's training set by date and split and reads the day back; an unwritten day is an error."""
+    day, prep = prepared(spark, tables_dir, day)
+    store = f"{out_root or new_run_folder(spark, 'training_set_roundtrip')}/training_sets"
+    write_training_set(prep.table, store)
+    return read_training_set(spark, store, day).select("customer_id", "snapshot_date", *MODEL_FEATURES, LABEL, "split")
+
+
+def ingest_customer_day(spark: SparkSession, tables_dir: str, day: dt.date | None = None,
+                        out_root: str | None = None) -> DataFrame:
+    """Daily ingest: one delivery day, one row per customer, bad ages quarantined with a reason, hour
+    and spend ratio derived, and only that day of the prepared table replaced."""
+    day = day or _days(spark, tables_dir, None, None)[1]
+    out_root = out_root or new_run_folder(spark, "ingest_customer_day")
+    kept = customers_of_day(customers(spark, tables_dir), day)
+    age = F.col("age")
+    reason = F.when(age.isNull(), "missing age").when(~age.between(*AGE_RANGE), "age out of range")
+    checked = kept.withColumn("_reason", reason).checkpoint(eager=True)
+    replace_partitions(checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"),
+                       f"{out_root}/quarantine", ["snapshot_date"])
+    accepted = with_hour_and_spend_ratio(checked.where(F.col("_reason").isNull()).drop("_reason"))
+    columns = accepted.columns
+    replace_partitions(accepted, f"{out_root}/prepared", ["snapshot_date"])
+    return (spark.read.parquet(f"{out_root}/prepared").where(F.col("snapshot_date") == F.lit(day))
+            .select(*columns))

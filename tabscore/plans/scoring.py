@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from tabscore.operators import reports
 from tabscore.operators.dedup import latest_per_key
-from tabscore.operators.preparation import customers_of_day, fit_training_stats, prepare_rows, prepare_training_set
+from tabscore.operators.preparation import (
+    customers_of_day,
+    fit_training_stats,
+    prepare_rows,
+    prepare_training_set,
+    scaled_feature_columns,
+)
 from tabscore.operators.registry import resolve_by_stage, resolve_by_tag
 from tabscore.operators.scaling import ScalerStats
 from tabscore.operators.scoring import PREDICTION_COLUMNS, LinearModel, score_ab, score_prepared
@@ -286,9 +292,8 @@ def score_customer_file(spark: SparkSession, csv_path: str, stats: ScalerStats,
 
     rows = read_csv(spark, csv_path, CUSTOMER_DAYS)
     inputs = [f.name for f in CUSTOMER_DAYS.fields if f.name != "churn_probability"]
-    prepared = prepare_rows(rows, stats, keep=tuple(inputs))
-    score = model.score()
-    scored = prepared.select(*inputs, score.alias("churn_probability"), risk_category(score).alias("risk_category"))
+    score = model.score(scaled_feature_columns(stats))
+    scored = rows.select(*inputs, score.alias("churn_probability"), risk_category(score).alias("risk_category"))
     if out_path:
         write_csv(scored, out_path)
         return read_csv(spark, out_path, scored.schema)
