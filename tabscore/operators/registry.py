@@ -106,13 +106,17 @@ def _is_tagged_staging() -> Column:
     return F.exists(F.col("tags"), lambda t: (t["key"] == F.lit("stage")) & (t["value"] == F.lit("staging")))
 
 
-def resolve_by_tag(versions: DataFrame) -> DataFrame:
-    """Per name: the highest version tagged stage=staging, else the highest version (by_tag false)."""
+def resolve_by_tag(versions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Per name: the highest version tagged stage=staging, else the highest version (by_tag false).
+
+    ``extra`` names further columns of the chosen row to carry along.
+    """
     tagged = _is_tagged_staging()
+    carried = ["version", "run_id", "source", *extra]
     return (versions.groupBy("model_name")
-            .agg(F.max_by(F.struct(F.col("version"), F.col("run_id"), F.col("source"), tagged.alias("by_tag")),
+            .agg(F.max_by(F.struct(*[F.col(c) for c in carried], tagged.alias("by_tag")),
                           F.struct(tagged, F.col("version"))).alias("w"))
-            .select("model_name", "w.version", "w.run_id", "w.source", "w.by_tag"))
+            .select("model_name", "w.version", "w.run_id", "w.source", "w.by_tag", *[f"w.{c}" for c in extra]))
 
 
 def resolve_by_stage(versions: DataFrame) -> DataFrame:

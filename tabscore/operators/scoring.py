@@ -47,16 +47,15 @@ def score_prepared(prepared: DataFrame, model: LinearModel, day: dt.date | Colum
 
     ``day`` is a date, or a date column when several days are scored at once.
     """
-    p = model.score()
     date = day if isinstance(day, Column) else F.lit(day)
-    return prepared.select(
+    scored = prepared.select(
         F.col(key),
-        p.alias("churn_probability"),
+        model.score().alias("churn_probability"),
         F.lit(model.version).cast("int").alias("model_version"),
         F.lit(model.stage).cast("string").alias("model_stage"),
         date.cast("date").alias("prediction_date"),
-        risk_category(p).alias("risk_category"),
     )
+    return scored.withColumn("risk_category", risk_category("churn_probability"))
 
 
 def ab_arm(key: str | Column, challenger_share: float = 0.1, salt: str = "ab-arm") -> Column:

@@ -34,16 +34,22 @@ DEFAULT_AS_OF = dt.datetime(2025, 3, 31, 23, 59, 59)
 DEFAULT_EVENT_TIME = dt.datetime(2025, 4, 1, 0, 0, 0)
 
 
-def busiest_days(customers: DataFrame) -> tuple[dt.date, dt.date]:
+def day_counts(customers: DataFrame) -> list[tuple[dt.date, int]]:
+    """Rows per snapshot day; one small row per distinct day reaches the driver."""
+    rows = customers.groupBy("snapshot_date").count().where(F.col("snapshot_date").isNotNull()).collect()
+    return [(r["snapshot_date"], r["count"]) for r in rows]
+
+
+def busiest_days(customers: DataFrame | list[tuple[dt.date, int]]) -> tuple[dt.date, dt.date]:
     """(training day, scoring day): the snapshot day with the most rows, and the busiest day after it.
 
     Ties go to the earlier day.  When no day follows the training day, both are the same day.
-    Only one row per distinct day reaches the driver.
+    Accepts the customer table or its precomputed day counts.
     """
-    counts = customers.groupBy("snapshot_date").count().where(F.col("snapshot_date").isNotNull()).collect()
+    counts = customers if isinstance(customers, list) else day_counts(customers)
     if not counts:
         raise ValueError("the customer table has no snapshot days")
-    ranked = sorted(((-r["count"], r["snapshot_date"]) for r in counts))
+    ranked = sorted(((-n, d) for d, n in counts))
     train_day = ranked[0][1]
     later = [d for _, d in ranked if d > train_day]
     return train_day, (later[0] if later else train_day)

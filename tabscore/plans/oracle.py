@@ -440,7 +440,78 @@ SELECT c.customer_id, c.user_id, c.as_of,
     c.churn_probability
 FROM c""")
 
+_JSON_KIND = {
+    "integer": "IN ('UBIGINT', 'BIGINT')",
+    "number": "IN ('UBIGINT', 'BIGINT', 'DOUBLE')",
+    "string": "= 'VARCHAR'",
+    "boolean": "= 'BOOLEAN'",
+}
+_REQUEST_FIELDS = [("age", "integer"), ("income", "number"), ("credit_score", "integer"),
+                   ("account_length_days", "integer"), ("num_products", "integer"),
+                   ("total_spend_last_30d", "number"), ("num_transactions_last_30d", "integer"),
+                   ("region", "string"), ("customer_segment", "string"), ("has_mobile_app", "boolean"),
+                   ("email_opens_last_30d", "integer"), ("support_tickets_last_90d", "integer")]
+
+
+def _field_ok(name: str, kind: str) -> str:
+    ok = f"coalesce(json_type(rec, '$.{name}') {_JSON_KIND[kind]}, false)"
+    if name == "age":
+        ok += " AND coalesce(TRY_CAST(json_extract(rec, '$.age') AS BIGINT) BETWEEN 18 AND 100, false)"
+    return ok
+
+
+_RECORDS = """
+parsed AS (SELECT request_id, received_at, model_name,
+    CASE WHEN json_valid(body) AND json_type(body, '$.customers') = 'ARRAY'
+         THEN CAST(json_extract(body, '$.customers[*]') AS JSON[]) END AS recs FROM {source}),
+records AS (SELECT request_id, received_at, model_name, unnest(recs) AS rec,
+    generate_subscripts(recs, 1) - 1 AS position FROM parsed WHERE recs IS NOT NULL),
+checked AS (SELECT *, list_filter([""" + ", ".join(
+    f"CASE WHEN NOT ({_field_ok(n, k)}) THEN '{n}' END" for n, k in _REQUEST_FIELDS) + """],
+    lambda x: x IS NOT NULL) AS errors FROM records)"""
+
+CHECKED_REQUEST_RECORDS_SQL = "WITH" + _RECORDS.format(source="scoring_requests") + """
+SELECT request_id, received_at, CAST(position AS INTEGER) AS position, len(errors) = 0 AS valid, errors FROM checked
+UNION ALL
+SELECT request_id, received_at, CAST(NULL AS INTEGER), false, ['unparseable'] FROM parsed WHERE recs IS NULL"""
+
+
+def _record_feature(name: str) -> str:
+    if name == "has_mobile_app":
+        return "coalesce(CAST(TRY_CAST(json_extract(rec, '$.has_mobile_app') AS BOOLEAN) AS INTEGER), 0)"
+    if name == "hour":
+        return "0"
+    if name == "spend_per_transaction":
+        spend = "TRY_CAST(json_extract(rec, '$.total_spend_last_30d') AS DOUBLE)"
+        n = "TRY_CAST(json_extract(rec, '$.num_transactions_last_30d') AS DOUBLE)"
+        return f"coalesce({_ratio(spend, n + ' + 1')}, 0)"
+    if name.startswith("region_") or name.startswith("customer_segment_"):
+        col, level = ("region", name[len("region_"):]) if name.startswith("region_") else \
+            ("customer_segment", name[len("customer_segment_"):])
+        return f"CASE WHEN json_extract_string(rec, '$.{col}') = '{level}' THEN 1 ELSE 0 END"
+    return f"coalesce({_finite(f'TRY_CAST(json_extract(rec, {chr(39)}$.{name}{chr(39)}) AS DOUBLE)')}, 0)"
+
+
+_RECORD_SCALED = ", ".join(
+    f"CAST((CAST(CAST({_record_feature(f)} AS FLOAT) AS DOUBLE) - s.m_{f}) / s.s_{f} AS FLOAT) AS {f}"
+    for f in MODEL_FEATURES)
+
+SCORED_REQUESTS_SQL = ("WITH" + DAYS_CTE + "," + _latest("latest_t", "train_day") + "," + _unscaled("raw_t", "latest_t")
+                       + "," + _stats("stats_t", "raw_t") + "," + RESOLVED_CTE + """,
+first_copy AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+    ORDER BY received_at, body) AS rn FROM scoring_requests) WHERE rn = 1),""" + _RECORDS.format(source="first_copy")
+                       + f""",
+features AS (SELECT c.request_id, c.position, c.errors, {_RECORD_SCALED} FROM checked c CROSS JOIN stats_t s),
+per_request AS (SELECT request_id, list({_score(CHAMPION_INTERCEPT, CHAMPION_WEIGHTS)} ORDER BY position) AS predictions,
+    CAST(count(*) AS INTEGER) AS n_records, bool_and(len(errors) = 0) AS all_valid FROM features GROUP BY request_id)
+SELECT r.request_id, r.predictions, r.n_records, coalesce(p.model_name, 'customer_churn_model') AS model_name,
+    CAST((SELECT version FROM resolved) AS VARCHAR) AS model_version
+FROM per_request r JOIN parsed p ON p.request_id = r.request_id WHERE r.all_valid""")
+
 ORACLE_SQL: dict[str, str] = {
+    "validate_records": CHECKED_REQUEST_RECORDS_SQL,
+    "score_request_bodies": SCORED_REQUESTS_SQL,
+    "score_request_stream": SCORED_REQUESTS_SQL,
     "derive_customer_features": DERIVED_CUSTOMER_FEATURES_SQL,
     "sanitize_non_finite": NON_FINITE_AS_NULL_SQL,
     "fill_constant": ZERO_FILLED_SQL,

@@ -26,7 +26,7 @@ from tabscore.operators.preparation import (
 from tabscore.operators.registry import resolve_by_stage, resolve_by_tag
 from tabscore.operators.scaling import ScalerStats
 from tabscore.operators.scoring import PREDICTION_COLUMNS, LinearModel, score_ab, score_prepared
-from tabscore.plans.defaults import CHALLENGER, CHAMPION, DEFAULT_MODEL_NAME, busiest_days
+from tabscore.plans.defaults import CHALLENGER, CHAMPION, DEFAULT_MODEL_NAME, busiest_days, day_counts
 from tabscore.session import new_run_folder, path_exists
 from tabscore.sources.sinks import append_parquet, replace_partitions, write_json_document
 from tabscore.sources.tables import read_table
@@ -46,13 +46,11 @@ class ScoredDay:
 def resolve_model_by_tag(spark: SparkSession, tables_dir: str, model: LinearModel,
                          model_name: str = DEFAULT_MODEL_NAME) -> LinearModel:
     """``model`` stamped with the version chosen by tag (and that version's registry stage)."""
-    versions = read_table(spark, tables_dir, "model_versions")
-    chosen = resolve_by_tag(versions).where(F.col("model_name") == model_name).first()
+    versions = read_table(spark, tables_dir, "model_versions").where(F.col("model_name") == model_name)
+    chosen = resolve_by_tag(versions, extra=("stage",)).first()
     if chosen is None:
         raise LookupError(f"model {model_name!r} has no registered version")
-    stage = (versions.where((F.col("model_name") == model_name) & (F.col("version") == chosen["version"]))
-             .select("stage").first()["stage"])
-    return model.with_version(int(chosen["version"]), stage)
+    return model.with_version(int(chosen["version"]), chosen["stage"])
 
 
 def score_day(spark: SparkSession, tables_dir: str, scoring_day: dt.date | None = None,
@@ -158,36 +156,49 @@ def prediction_monitoring(spark: SparkSession, tables_dir: str, training_day: dt
     return reports.prediction_monitoring(score_all_days(spark, tables_dir, training_day, model))
 
 
+def day_batches(day_counts: list[tuple[dt.date, int]], rows_per_batch: int) -> list[list[dt.date]]:
+    """Consecutive days grouped so each group holds at most ``rows_per_batch`` rows (a bigger day stands alone)."""
+    batches, current, rows = [], [], 0
+    for day, n in sorted(day_counts):
+        if current and rows + n > rows_per_batch:
+            batches.append(current)
+            current, rows = [], 0
+        current.append(day)
+        rows += n
+    if current:
+        batches.append(current)
+    return batches
+
+
 def backfill_daily_scores(spark: SparkSession, tables_dir: str, training_day: dt.date | None = None,
                           model: LinearModel = CHAMPION, out_root: str | None = None,
-                          days_per_batch: int = 16, stop_after_batches: int | None = None) -> DataFrame:
+                          rows_per_batch: int = 200_000_000, stop_after_batches: int | None = None) -> DataFrame:
     """Scores every delivery day into its own predictions partition, resumably.
 
-    Days are processed in batches; after a batch's partitions are written its days are appended
-    to a progress table, and a restart skips recorded days.  A batch interrupted mid-write is
-    redone in full, and each day's partition is replaced, never appended, so nothing repeats.
+    Days are grouped into batches of about ``rows_per_batch`` input rows.  After a batch's
+    partitions are written its days are appended to a progress table, and a restart skips the
+    recorded days.  A batch interrupted mid-write is redone in full, and each day's partition
+    is replaced, never appended, so nothing repeats.
     """
     customers = read_table(spark, tables_dir, "customer_days")
     out_root = out_root or new_run_folder(spark, "backfill_daily_scores")
     predictions, progress = f"{out_root}/predictions", f"{out_root}/_finished_days"
-    all_days = sorted(r[0] for r in customers.select("snapshot_date").distinct().collect() if r[0] is not None)
+    counts = day_counts(customers)
     done = set()
     if path_exists(spark, progress):
         done = {r[0] for r in spark.read.parquet(progress).collect()}
-    todo = [d for d in all_days if d not in done]
-    training_day = training_day or busiest_days(customers)[0]
-    for i in range(0, len(todo), days_per_batch):
-        if stop_after_batches is not None and i // days_per_batch >= stop_after_batches:
+    todo = [(d, n) for d, n in counts if d not in done]
+    training_day = training_day or busiest_days(counts)[0]
+    for i, batch in enumerate(day_batches(todo, rows_per_batch)):
+        if stop_after_batches is not None and i >= stop_after_batches:
             break
-        batch = todo[i:i + days_per_batch]
         scored = score_all_days(spark, tables_dir, training_day, model, days=batch)
         replace_partitions(scored, predictions, ["prediction_date"])
         append_parquet(spark.createDataFrame([(d,) for d in batch], "day date"), progress)
+    columns = ["prediction_date", "customer_id", "churn_probability", "model_version", "model_stage", "risk_category"]
     if not path_exists(spark, predictions):
-        return score_all_days(spark, tables_dir, training_day, model, days=[]).select(
-            "prediction_date", *[c for c in PREDICTION_COLUMNS if c != "prediction_date"])
-    return spark.read.parquet(predictions).select(
-        "prediction_date", "customer_id", "churn_probability", "model_version", "model_stage", "risk_category")
+        return score_all_days(spark, tables_dir, training_day, model, days=[]).select(*columns)
+    return spark.read.parquet(predictions).select(*columns)
 
 
 def default_version_models(name: str, version: int) -> LinearModel:

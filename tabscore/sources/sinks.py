@@ -20,8 +20,10 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> s
     """Writes ``df`` partitioned by ``partition_cols``, replacing only the partitions it contains.
 
     Dynamic partition overwrite makes a rerun of one day idempotent and leaves other days alone.
+    Rows are first rebalanced on the partition columns, so each output partition is written by
+    few tasks (few files), while adaptive execution still splits an oversized partition.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
     return path
 
@@ -29,7 +31,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> s
 def append_parquet(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> str:
     writer = df.write.mode("append")
     if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
+        writer = df.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols)
     writer.parquet(path)
     return path
 

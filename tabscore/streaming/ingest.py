@@ -20,12 +20,13 @@ def clean_batch(batch: DataFrame) -> DataFrame:
             .withColumn("event_date", F.to_date("event_timestamp")))
 
 
-def append_new_events(batch: DataFrame, store: str) -> DataFrame:
+def append_new_events(batch: DataFrame, store: str, keep_new: bool = True) -> DataFrame | None:
     """Appends the batch's events whose id is not yet in ``store``; returns the rows appended.
 
     Only the store partitions of the batch's event dates are read for the check, so the cost
     follows the batch, not the history.  A replayed batch finds its earlier rows and appends
-    nothing twice.
+    nothing twice.  With ``keep_new`` the appended rows are checkpointed and returned (they
+    cannot be recomputed after the append, which changes the check's answer).
     """
     spark = batch.sparkSession
     clean = clean_batch(batch)
@@ -35,15 +36,17 @@ def append_new_events(batch: DataFrame, store: str) -> DataFrame:
         seen = (spark.read.parquet(store).where(F.col("event_date").isin(*dates))
                 .select("event_date", "event_id"))
         new = clean.join(seen, ["event_date", "event_id"], "left_anti")
-    new = new.select(*EVENT_COLUMNS).checkpoint(eager=True)
-    new.write.mode("append").partitionBy("event_date").parquet(store)
-    return new
+    new = new.select(*EVENT_COLUMNS)
+    if keep_new:
+        new = new.checkpoint(eager=True)
+    new.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(store)
+    return new if keep_new else None
 
 
 def ingest_stream(spark: SparkSession, source: DataFrame, store: str, checkpoint: str) -> None:
     """Runs the ingest over everything available in ``source`` and stops."""
     query = (source.writeStream
-             .foreachBatch(lambda batch, batch_id: append_new_events(batch, store))
+             .foreachBatch(lambda batch, batch_id: append_new_events(batch, store, keep_new=False))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
