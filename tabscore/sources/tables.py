@@ -85,6 +85,7 @@ def read_with_fallback(customers: DataFrame, day: dt.date, n_fallback: int = 100
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """CSV with a header row, parsed with an explicit schema."""
+    """CSV with a header row, parsed with an explicit schema; text keeps its surrounding white space."""
     return (spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").csv(path))

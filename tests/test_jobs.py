@@ -93,3 +93,23 @@ def test_request_stream_equals_batch_and_restarts_cleanly(spark, small, scratch_
     batch, _ = score_requests(requests, request_stats(spark, small, None), CHAMPION.with_version(0),
                               "customer_churn_model", streamed.first().model_version if streamed.count() else "0")
     assert rows_of(streamed) == rows_of(batch)
+
+
+def test_csv_scoring_one_row_file_matches_full_file(spark, small, scratch_dir):
+    from tabscore.operators.preparation import customers_of_day, fit_training_stats
+    from tabscore.sources.sinks import write_csv
+
+    cust = read_table(spark, small, "customer_days")
+    t, d = busiest_days(cust)
+    day_rows = customers_of_day(cust, d)
+    write_csv(day_rows, f"{scratch_dir}/all.csv")
+    first_id = sorted(r.customer_id for r in day_rows.collect())[0]
+    write_csv(day_rows.where(F.col("customer_id") == first_id), f"{scratch_dir}/one.csv")
+    stats = fit_training_stats(cust, t)
+    full = scoring.score_customer_file(spark, f"{scratch_dir}/all.csv", stats, CHAMPION, f"{scratch_dir}/out_all")
+    one = scoring.score_customer_file(spark, f"{scratch_dir}/one.csv", stats, CHAMPION).first()
+    assert full.count() == day_rows.count()
+    match = full.where(F.col("customer_id") == first_id).first()
+    assert match.churn_probability == pytest.approx(one.churn_probability)
+    assert match.risk_category == one.risk_category
+    assert match.timestamp == one.timestamp
