@@ -103,15 +103,22 @@ def lookup_online(entities: DataFrame, online: DataFrame, features: list[str]) -
 
 
 def daily_activity(events: DataFrame) -> DataFrame:
-    """Per (user, day) with any event: purchase count, amount sum and count, and whether a login happened."""
-    clean = clean_events(events)
-    is_purchase = F.col("event_type") == "purchase"
-    amount = F.when(is_purchase, F.col("amount"))
-    return (clean.groupBy("user_id", F.to_date("event_timestamp").alias("activity_date"))
-            .agg(F.count_if(is_purchase).alias("purchases"),
+    """Per (user, day) with any event: purchase count, amount sum and count, and whether a login happened.
+
+    Event types are reduced to purchase and login flags before redeliveries are dropped, so the
+    de-duplication aggregates fixed-width values only.
+    """
+    kind = normalized_token("event_type")
+    slim = events.where(F.col("user_id").isNotNull()).select(
+        "event_id", "user_id", F.to_date("event_timestamp").alias("activity_date"),
+        (kind == "purchase").alias("is_purchase"), (kind == "login").alias("is_login"), "amount")
+    once = first_per_key(slim, "event_id")
+    amount = F.when(F.col("is_purchase"), F.col("amount"))
+    return (once.groupBy("user_id", "activity_date")
+            .agg(F.count_if("is_purchase").alias("purchases"),
                  F.sum(amount).alias("amount_sum"),
                  F.count(amount).alias("amount_n"),
-                 F.max(F.col("event_type") == "login").alias("logged_in")))
+                 F.max("is_login").alias("logged_in")))
 
 
 def activity_features_from_daily(daily: DataFrame) -> DataFrame:
@@ -161,7 +168,9 @@ def customer_activity_enrichment(customers_day: DataFrame, events: DataFrame, da
                          F.col("amount").alias("p_amount")))
     in_week = ((c["user_id"] == purchases["p_user"]) & (purchases["p_ts"] <= c["as_of"])
                & (purchases["p_ts"] > c["as_of"] - F.expr("INTERVAL 7 DAYS")))
-    bought = (c.join(purchases, in_week, "left")
+    # Inner joins let adaptive execution split a very active user's events across tasks; customers
+    # without matches come back through the left joins below.
+    bought = (c.join(purchases, in_week, "inner")
               .groupBy("customer_id")
               .agg(F.count("p_ts").alias("transaction_count_7d"), F.avg("p_amount").alias("avg_transaction_amount")))
     logins = clean.where(F.col("event_type") == "login").select(
@@ -175,6 +184,8 @@ def customer_activity_enrichment(customers_day: DataFrame, events: DataFrame, da
     today = c.join(logins, same_day, "inner").groupBy("customer_id").agg(F.max("l_ts").alias("today_login"))
     last_login = F.greatest("prior_login", "today_login")
     return (c.join(bought, "customer_id", "left").join(prior, "customer_id", "left").join(today, "customer_id", "left")
-            .select("customer_id", "user_id", "as_of", "transaction_count_7d", "avg_transaction_amount",
+            .select("customer_id", "user_id", "as_of",
+                    F.coalesce("transaction_count_7d", F.lit(0)).cast("long").alias("transaction_count_7d"),
+                    "avg_transaction_amount",
                     F.datediff(F.to_date("as_of"), F.to_date(last_login)).cast("long").alias("last_login_days_ago"),
                     "churn_probability"))

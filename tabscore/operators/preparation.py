@@ -130,7 +130,11 @@ def prepare_training_set(customers: DataFrame, day: dt.date, seed: int = 42, tes
     the training rows only.
     """
     rows = customers_of_day(customers, day)
-    raw = unscaled_features(rows, keep=(CUSTOMER_KEY, "snapshot_date", LABEL))
+    # The split and the statistics each pass over the day; they read one materialised copy.
+    from tabscore.session import shared_root
+
+    shared_root(customers.sparkSession)
+    raw = unscaled_features(rows, keep=(CUSTOMER_KEY, "snapshot_date", LABEL)).checkpoint(eager=True)
     n = raw.count()
     split = hash_split(raw, CUSTOMER_KEY, seed=seed, test_fraction=test_fraction, n_rows=n)
     fit_rows = split if fit_on == "all" else split.where(F.col("split") == "train")
