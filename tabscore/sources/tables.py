@@ -36,38 +36,13 @@ def read_day(customers: DataFrame, day: dt.date, date_col: str = "snapshot_date"
 
 def stand_in_customers(spark: SparkSession, n: int = 100, prefix: str = "SANITY_", day: dt.date | None = None,
                        seed: int = 42) -> DataFrame:
-    """``n`` plausible customers generated from a seeded hash of their number; no timestamp or label.
+    """``n`` plausible generated customers with no capture time and no label."""
+    from tabscore.sources.generate import generate_customers
 
-    Each value is a function of (seed, id, column), so the rows are the same on any cluster.
-    """
-    from tabscore.functions.hashing import unit_uniform
-
-    ids = spark.range(n).withColumnRenamed("id", "i")
-    cid = F.format_string(f"{prefix}%06d", F.col("i"))
-
-    def u(name: str):
-        return unit_uniform(f"{seed}:{name}", F.col("i"))
-
-    return ids.select(
-        cid.alias("customer_id"),
-        F.lit(day).cast("date").alias("snapshot_date"),
-        (18 + F.floor(u("age") * 63)).cast("long").alias("age"),
-        F.round(F.exp(10.5 + 0.6 * (u("income") * 2 - 1)), 2).alias("income"),
-        (300 + F.floor(u("credit_score") * 551)).cast("long").alias("credit_score"),
-        F.floor(-365 * F.log(u("account_length_days"))).cast("long").alias("account_length_days"),
-        (1 + F.floor(u("num_products") * 4)).cast("long").alias("num_products"),
-        F.round(-500 * F.log(u("total_spend_last_30d")), 2).alias("total_spend_last_30d"),
-        F.floor(u("num_transactions_last_30d") * 30).cast("long").alias("num_transactions_last_30d"),
-        F.element_at(F.array(*[F.lit(x) for x in ("North", "South", "East", "West")]),
-                     (1 + F.floor(u("region") * 4)).cast("int")).alias("region"),
-        F.when(u("segment") < 0.2, "Premium").when(u("segment") < 0.7, "Standard").otherwise("Basic")
-        .alias("customer_segment"),
-        (u("has_mobile_app") < 0.7).alias("has_mobile_app"),
-        F.floor(u("email_opens_last_30d") * 11).cast("double").alias("email_opens_last_30d"),
-        F.floor(u("support_tickets_last_90d") * 3).cast("long").alias("support_tickets_last_90d"),
-        F.lit(None).cast("timestamp_ntz").alias("timestamp"),
-        F.lit(None).cast("double").alias("churn_probability"),
-    )
+    rows = generate_customers(spark, n, day or dt.date(1970, 1, 1), seed=seed, prefix=prefix, with_defects=False)
+    return rows.withColumn("snapshot_date", F.lit(day).cast("date")) \
+        .withColumn("timestamp", F.lit(None).cast("timestamp_ntz")) \
+        .withColumn("churn_probability", F.lit(None).cast("double"))
 
 
 def read_with_fallback(customers: DataFrame, day: dt.date, n_fallback: int = 100) -> DataFrame:
