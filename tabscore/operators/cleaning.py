@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tabscore.functions.columns import finite_or_null, zero_if_missing
+from tabscore.functions.columns import finite_or_null
 
 
 def sanitize_non_finite(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -182,5 +182,4 @@ __all__ = [
     "fill_with",
     "impute_median",
     "impute_median_approx",
-    "zero_if_missing",
 ]

@@ -281,3 +281,11 @@ def ingest_customer_day(spark: SparkSession, tables_dir: str, day: dt.date | Non
     replace_partitions(accepted, f"{out_root}/prepared", ["snapshot_date"])
     return (spark.read.parquet(f"{out_root}/prepared").where(F.col("snapshot_date") == F.lit(day))
             .select(*columns))
+
+
+def daily_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery day: repeats, corrections, late captures and rows with missing, non-finite,
+    out-of-range or unknown values, with the share of clean rows."""
+    from tabscore.operators.quality import daily_data_quality as quality
+
+    return quality(customers(spark, tables_dir))

@@ -508,7 +508,35 @@ SELECT r.request_id, r.predictions, r.n_records, coalesce(p.model_name, 'custome
     CAST((SELECT version FROM resolved) AS VARCHAR) AS model_version
 FROM per_request r JOIN parsed p ON p.request_id = r.request_id WHERE r.all_valid""")
 
+_ISSUES = {
+    "missing_values": " OR ".join(f"{c} IS NULL" for c in ["age", "income", "credit_score", "total_spend_last_30d",
+                                                          "region", "customer_segment", "has_mobile_app",
+                                                          "email_opens_last_30d", "churn_probability"]),
+    "non_finite_values": " OR ".join(f"({c} IS NOT NULL AND NOT isfinite({c}))" for c in
+                                     ["income", "total_spend_last_30d", "email_opens_last_30d", "churn_probability"]),
+    "age_out_of_range": "age IS NOT NULL AND age NOT BETWEEN 18 AND 100",
+    "negative_transactions": "num_transactions_last_30d < 0",
+    "unknown_levels": "(region IS NOT NULL AND region NOT IN ('North', 'South', 'East', 'West')) OR "
+                      "(customer_segment IS NOT NULL AND customer_segment NOT IN ('Premium', 'Standard', 'Basic'))",
+}
+
+DAILY_QUALITY_SQL = """WITH corrected AS (
+    SELECT snapshot_date, count(*) FILTER (WHERE n > 1) AS corrected_customers FROM (
+        SELECT snapshot_date, customer_id, count(*) AS n FROM (SELECT DISTINCT * FROM customer_days)
+        GROUP BY 1, 2) GROUP BY 1)
+SELECT d.snapshot_date, count(*) AS rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_days x
+        WHERE x.snapshot_date IS NOT DISTINCT FROM d.snapshot_date)) AS repeated_rows,
+    coalesce(max(c.corrected_customers), 0) AS corrected_customers,
+    count(*) FILTER (WHERE CAST(timestamp AS DATE) < d.snapshot_date) AS late_captures,
+    count(*) FILTER (WHERE timestamp IS NULL) AS missing_timestamp, """ + ", ".join(
+    f"count(*) FILTER (WHERE {cond}) AS {name}" for name, cond in _ISSUES.items()) + """,
+    count(*) FILTER (WHERE NOT (""" + " OR ".join(f"coalesce({c}, false)" for c in
+                                              [f"({cond})" for cond in _ISSUES.values()]) + """)) / count(*) AS clean_share
+FROM customer_days d LEFT JOIN corrected c ON c.snapshot_date IS NOT DISTINCT FROM d.snapshot_date
+GROUP BY d.snapshot_date"""
+
 ORACLE_SQL: dict[str, str] = {
+    "daily_data_quality": DAILY_QUALITY_SQL,
     "validate_records": CHECKED_REQUEST_RECORDS_SQL,
     "score_request_bodies": SCORED_REQUESTS_SQL,
     "score_request_stream": SCORED_REQUESTS_SQL,

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tabscore.operators import feature_views as FV
 from tabscore.operators.reports import category_stats
 from tabscore.schemas import ACCOUNT_EVENTS, HOURLY_MEASURES
