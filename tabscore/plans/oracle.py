@@ -147,18 +147,21 @@ all_latest AS (SELECT * EXCLUDE (rn) FROM (
     FROM customer_days) WHERE rn = 1)"""
 
 ALL_DAYS_CTES = ("WITH" + DAYS_CTE + "," + _latest("latest_t", "train_day") + "," + _unscaled("raw_t", "latest_t")
-                 + "," + _stats("stats_t", "raw_t") + "," + _ALL_DAYS + "," + _unscaled("raw_all", "all_latest") + ","
+                 + "," + _stats("stats_t", "raw_t") + "," + RESOLVED_CTE + "," + _ALL_DAYS + ","
+                 + _unscaled("raw_all", "all_latest") + ","
                  + _scaled("prep_all", "raw_all", "stats_t") + f""",
 all_scored AS (SELECT snapshot_date AS prediction_date, customer_id,
     {_score(CHAMPION_INTERCEPT, CHAMPION_WEIGHTS)} AS churn_probability FROM prep_all)
 """)
 
-DAILY_MONITORING_SQL = ALL_DAYS_CTES + """SELECT prediction_date, 1 AS model_version, count(*) AS predictions,
+DAILY_MONITORING_SQL = ALL_DAYS_CTES + """SELECT prediction_date,
+    CAST((SELECT version FROM resolved) AS INTEGER) AS model_version, count(*) AS predictions,
     avg(churn_probability) AS mean_score, count(*) FILTER (WHERE churn_probability > 0.7) AS high_risk
 FROM all_scored GROUP BY prediction_date"""
 
-BACKFILLED_SCORES_SQL = ALL_DAYS_CTES + f"""SELECT prediction_date, customer_id, churn_probability, 1 AS model_version,
-    'Staging' AS model_stage, {_band('churn_probability')} AS risk_category FROM all_scored"""
+BACKFILLED_SCORES_SQL = ALL_DAYS_CTES + f"""SELECT prediction_date, customer_id, churn_probability,
+    CAST((SELECT version FROM resolved) AS INTEGER) AS model_version, (SELECT stage FROM resolved) AS model_stage,
+    {_band('churn_probability')} AS risk_category FROM all_scored"""
 
 # The prepared training day: statistics fitted on all of the day's rows, hash-ranked test split.
 PREPARED_CTES = ("WITH" + DAYS_CTE + "," + _latest("latest_t", "train_day") + "," + _unscaled("raw_t", "latest_t")

@@ -140,7 +140,10 @@ def top_risk_customers(spark: SparkSession, tables_dir: str, k: int = 10, **para
 
 def score_all_days(spark: SparkSession, tables_dir: str, training_day: dt.date | None = None,
                    model: LinearModel = CHAMPION, days: list[dt.date] | None = None) -> DataFrame:
-    """Every snapshot day (or the given days) scored as a day is, in one pass over the table."""
+    """Every snapshot day (or the given days) scored as a day is, in one pass over the table.
+
+    ``model`` is used as given (its version and stage included).
+    """
     customers = read_table(spark, tables_dir, "customer_days")
     training_day = training_day or busiest_days(customers)[0]
     stats = fit_training_stats(customers, training_day)
@@ -151,8 +154,13 @@ def score_all_days(spark: SparkSession, tables_dir: str, training_day: dt.date |
 
 
 def prediction_monitoring(spark: SparkSession, tables_dir: str, training_day: dt.date | None = None,
-                          model: LinearModel = CHAMPION) -> DataFrame:
-    """Per prediction date and model version: predictions, mean score and high-risk count."""
+                          model: LinearModel = CHAMPION, model_name: str | None = DEFAULT_MODEL_NAME) -> DataFrame:
+    """Per prediction date and model version: predictions, mean score and high-risk count.
+
+    With ``model_name`` the version is resolved by tag, as the day scoring job does.
+    """
+    if model_name is not None:
+        model = resolve_model_by_tag(spark, tables_dir, model, model_name)
     return reports.prediction_monitoring(score_all_days(spark, tables_dir, training_day, model))
 
 
@@ -172,7 +180,8 @@ def day_batches(day_counts: list[tuple[dt.date, int]], rows_per_batch: int) -> l
 
 def backfill_daily_scores(spark: SparkSession, tables_dir: str, training_day: dt.date | None = None,
                           model: LinearModel = CHAMPION, out_root: str | None = None,
-                          rows_per_batch: int = 200_000_000, stop_after_batches: int | None = None) -> DataFrame:
+                          rows_per_batch: int = 200_000_000, stop_after_batches: int | None = None,
+                          model_name: str | None = DEFAULT_MODEL_NAME) -> DataFrame:
     """Scores every delivery day into its own predictions partition, resumably.
 
     Days are grouped into batches of about ``rows_per_batch`` input rows.  After a batch's
@@ -181,6 +190,8 @@ def backfill_daily_scores(spark: SparkSession, tables_dir: str, training_day: dt
     is replaced, never appended, so nothing repeats.
     """
     customers = read_table(spark, tables_dir, "customer_days")
+    if model_name is not None:
+        model = resolve_model_by_tag(spark, tables_dir, model, model_name)
     out_root = out_root or new_run_folder(spark, "backfill_daily_scores")
     predictions, progress = f"{out_root}/predictions", f"{out_root}/_finished_days"
     counts = day_counts(customers)
@@ -228,10 +239,12 @@ def score_day_by_stage(spark: SparkSession, tables_dir: str, model_name: str = D
 
 def sanity_score_check(spark: SparkSession, tables_dir: str, scoring_day: dt.date | None = None,
                        training_day: dt.date | None = None, model: LinearModel = CHAMPION, n: int = 200,
-                       out_root: str | None = None) -> DataFrame:
+                       out_root: str | None = None, model_name: str | None = DEFAULT_MODEL_NAME) -> DataFrame:
     """Smoke-scores the ``n`` smallest customer ids of the day with capture time and label removed,
     saves inputs and outputs, and reports missing and out-of-range scores."""
     customers = read_table(spark, tables_dir, "customer_days")
+    if model_name is not None:
+        model = resolve_model_by_tag(spark, tables_dir, model, model_name)
     if training_day is None or scoring_day is None:
         t, d = busiest_days(customers)
         training_day, scoring_day = training_day or t, scoring_day or d

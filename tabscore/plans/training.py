@@ -158,50 +158,53 @@ def train_select_register(spark: SparkSession, tables_dir: str, day: dt.date | N
                             "input_schema": json.loads(table.select(*MODEL_FEATURES).schema.json())})
 
     train = table.where(F.col("split") == "train")
-    candidates = []
+    fits = []  # (model_type, ordinal, metrics, params, path): every fit, recorded as a run
+
     linear = least_squares(train, MODEL_FEATURES, LABEL)
-    lin_scored = table.withColumn("prediction", linear.score())
     spark.createDataFrame([(-1, "intercept", linear.intercept)] + [(i, f, w) for i, (f, w) in enumerate(
         zip(linear.features, linear.weights))], "position int, term string, value double") \
         .write.mode("overwrite").parquet(f"{models_dir}/linear_regression")
-    candidates.append(("linear_regression", 1, _metrics_of(lin_scored), {"fit_intercept": "True"},
-                       f"{models_dir}/linear_regression"))
+    fits.append(("linear_regression", 1, _metrics_of(table.withColumn("prediction", linear.score())),
+                 {"fit_intercept": "True"}, f"{models_dir}/linear_regression"))
 
-    best_forest = None
     for i, cfg in enumerate(forest_configs, start=1):
         model, scored = _fit_forest(table, cfg)
-        m = _metrics_of(scored)
-        if best_forest is None or m["test"]["rmse"] < best_forest[1]["test"]["rmse"]:
-            best_forest = (model, m, cfg)
-    model, m, cfg = best_forest
-    model.write().overwrite().save(f"{models_dir}/random_forest")
-    candidates.append(("random_forest", 2, m, {"n_estimators": str(cfg.n_trees), "max_depth":
-                       None if cfg.max_depth is None else str(cfg.max_depth), "min_samples_split": str(cfg.min_split),
-                       "random_state": str(DEFAULT_SEED)}, f"{models_dir}/random_forest"))
+        path = f"{models_dir}/random_forest_{i}"
+        model.write().overwrite().save(path)
+        fits.append(("random_forest", 2, _metrics_of(scored),
+                     {"n_estimators": str(cfg.n_trees), "max_depth": None if cfg.max_depth is None else str(cfg.max_depth),
+                      "min_samples_split": str(cfg.min_split), "random_state": str(DEFAULT_SEED)}, path))
 
     gbt, scored = fit_predict(gradient_boosting(), train, table, MODEL_FEATURES, LABEL)
     gbt.write().overwrite().save(f"{models_dir}/gradient_boosting")
-    candidates.append(("gradient_boosting", 3, _metrics_of(scored), {"n_estimators": "100", "learning_rate": "0.1",
-                       "max_depth": "5", "subsample": "0.8", "random_state": str(DEFAULT_SEED)},
-                       f"{models_dir}/gradient_boosting"))
+    fits.append(("gradient_boosting", 3, _metrics_of(scored), {"n_estimators": "100", "learning_rate": "0.1",
+                 "max_depth": "5", "subsample": "0.8", "random_state": str(DEFAULT_SEED)},
+                 f"{models_dir}/gradient_boosting"))
 
-    for _, _, _, _, path in candidates:
+    for _, _, _, _, path in fits:
         spark.createDataFrame([(signature,)], "signature string").write.mode("overwrite").text(f"{path}_signature")
 
     runs = []
-    for model_type, ordinal, m, params, path in candidates:
-        metrics = {f"{s}_{k}": float(m[s][k]) for s in ("train", "test") for k in ("mse", "rmse", "r2")}
-        runs.append((f"{model_name}-{day.isoformat()}-{model_type}", "churn_training", model_name, model_type, ordinal,
-                     day, params, metrics, path))
+    for k, (model_type, ordinal, m, params, path) in enumerate(fits):
+        metrics = {f"{s}_{key}": float(m[s][key]) for s in ("train", "test") for key in ("mse", "rmse", "r2")}
+        tags = {"model_type": model_type, "training_date": day.isoformat()}
+        runs.append((f"{model_name}-{day.isoformat()}-{k}", "churn_training", model_name, model_type, ordinal, day,
+                     params, metrics, tags, path))
     spark.createDataFrame(runs, "run_id string, experiment string, model_name string, model_type string, ordinal int, "
                                 "data_date date, params map<string,string>, metrics map<string,double>, "
-                                "model_path string").write.mode("append").parquet(f"{out_root}/runs")
+                                "tags map<string,string>, model_path string").write.mode("append") \
+        .parquet(f"{out_root}/runs")
 
+    # One candidate per algorithm: the forest with the lowest test RMSE (earlier configuration on ties).
+    forests = [f for f in fits if f[0] == "random_forest"]
+    best_forest = min(forests, key=lambda f: (f[2]["test"]["rmse"], forests.index(f)))
+    candidates = [fits[0], best_forest, fits[-1]]
     winner = min(candidates, key=lambda c: (c[2]["test"]["rmse"], c[1]))
+    run_of = {id(f): runs[k][0] for k, f in enumerate(fits)}
     versions = read_table(spark, tables_dir, "model_versions")
     current = latest_versions(versions).where(F.col("model_name") == model_name).first()
     version = (current["max_version"] if current else 0) + 1
-    spark.createDataFrame([(model_name, version, f"{model_name}-{day.isoformat()}-{winner[0]}", "None",
+    spark.createDataFrame([(model_name, version, run_of[id(winner)], "None",
                             {"deployment_status": "ready", "stage": "staging", "training_date": day.isoformat()},
                             winner[4])],
                           "name string, version bigint, run_id string, stage string, tags map<string,string>, "

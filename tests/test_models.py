@@ -89,7 +89,7 @@ def test_train_select_register(spark, tables, scratch_dir):
     assert winner.version == top + 1
     registered = spark.read.parquet(f"{scratch_dir}/model_versions").first()
     assert registered.version == top + 1 and registered.tags["stage"] == "staging"
-    assert spark.read.parquet(f"{scratch_dir}/runs").count() == 3
+    assert spark.read.parquet(f"{scratch_dir}/runs").count() == 5
 
 
 def test_hourly_regression_accuracy(spark, tables, scratch_dir):
