@@ -1,8 +1,8 @@
 """Feature views over the activity stream: user statistics, trailing activity, point-in-time joins.
 
-Point-in-time joins use the view's time-to-live to bound the search: feature rows are bucketed
-by day and each entity row looks only in the buckets its TTL window touches, so the join is an
-equi-join on (entity, day) that stays balanced for very active entities.
+Point-in-time joins use the view's time-to-live to bound the search: entity and feature rows are
+sorted together within (entity, day) buckets, with feature rows copied into the buckets their TTL
+reaches, so each entity row finds its match in one ordered pass without forming pairs.
 """
 
 from __future__ import annotations
@@ -54,31 +54,44 @@ def feature_row_order(prefix: str = "") -> Column:
 
 
 def point_in_time_join(entities: DataFrame, features: DataFrame, entity_key: str, entity_time: str,
-                       ttl: dt.timedelta = ONE_DAY, feature_cols: list[str] = USER_STATS_FEATURES,
-                       entity_id: str = "lookup_id") -> DataFrame:
+                       ttl: dt.timedelta = ONE_DAY, feature_cols: list[str] = USER_STATS_FEATURES) -> DataFrame:
     """Left as-of join: for each entity row, the preferred feature row of the same key with
     ``entity_time - ttl <= event_timestamp <= entity_time``; null features when there is none.
 
-    Feature rows are bucketed by day; an entity row is expanded to the ceil(ttl) + 1 day buckets
-    its window can touch and joined on (key, day).  The best match per entity row is a grouped
-    ``max_by``, aggregated partially on the map side.
+    Entity and feature rows are unioned and sorted within (key, day) buckets; a feature row is
+    also copied into the following ceil(ttl) day buckets so every bucket holds all candidates of
+    its entity rows.  Within a bucket, features sort before entity rows at equal times and in
+    preference order among themselves, so the last feature seen before an entity row is its
+    match.  No entity-feature pairs are formed, and a very active key is split by day.
     """
     span = math.ceil(ttl / ONE_DAY)
     ttl_seconds = int(ttl.total_seconds())
+    entity_cols = entities.columns
+    order_cols = ["created_timestamp", *feature_cols]
     f = features.select(
-        F.col("user_id").alias("__fk"), F.to_date("event_timestamp").alias("__day"),
-        *[F.col(c).alias(f"f_{c}") for c in ["event_timestamp", "created_timestamp", *feature_cols]])
-    e = entities.withColumn("__day", F.explode(F.sequence(F.date_sub(F.to_date(entity_time), span),
-                                                           F.to_date(entity_time))))
-    cond = ((e[entity_key] == f["__fk"]) & (e["__day"] == f["__day"])
-            & (f["f_event_timestamp"] <= e[entity_time])
-            & (f["f_event_timestamp"] >= e[entity_time] - F.expr(f"INTERVAL {ttl_seconds} SECONDS")))
-    joined = e.join(f, cond, "left")
-    matched = F.col("__fk").isNotNull()
-    best = F.max_by(F.struct(*[F.col(f"f_{c}").alias(c) for c in feature_cols]),
-                    F.when(matched, feature_row_order("f_")))
-    return (joined.groupBy(*entities.columns).agg(best.alias("__best"))
-            .select(*entities.columns, *[F.col(f"__best.{c}").alias(c) for c in feature_cols]))
+        F.col("user_id").alias("__key"),
+        F.explode(F.sequence(F.to_date("event_timestamp"), F.date_add(F.to_date("event_timestamp"), span)))
+        .alias("__bucket"),
+        F.col("event_timestamp").alias("__time"),
+        F.lit(0).alias("__is_entity"),
+        *[F.col(c).alias(f"__o_{c}") for c in order_cols],
+        F.struct(F.col("event_timestamp").alias("t"), *[F.col(c) for c in feature_cols]).alias("__feature"),
+        *[F.lit(None).cast(entities.schema[c].dataType).alias(c) for c in entity_cols],
+    )
+    e = entities.select(
+        F.col(entity_key).alias("__key"), F.to_date(entity_time).alias("__bucket"), F.col(entity_time).alias("__time"),
+        F.lit(1).alias("__is_entity"),
+        *[F.lit(None).cast(features.schema[c].dataType).alias(f"__o_{c}") for c in order_cols],
+        F.lit(None).cast(f.schema["__feature"].dataType).alias("__feature"),
+        *[F.col(c) for c in entity_cols],
+    )
+    order = [F.col("__time"), F.col("__is_entity")] + [F.col(f"__o_{c}").asc_nulls_first() for c in order_cols]
+    seen = (Window.partitionBy("__key", "__bucket").orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last = F.last("__feature", ignorenulls=True).over(seen)
+    matched = f.unionByName(e).withColumn("__match", last).where(F.col("__is_entity") == 1)
+    in_ttl = F.col("__match.t") >= F.col("__time") - F.expr(f"INTERVAL {ttl_seconds} SECONDS")
+    return matched.select(*entity_cols, *[F.when(in_ttl, F.col(f"__match.{c}")).alias(c) for c in feature_cols])
 
 
 def latest_feature_rows(features: DataFrame, as_of: dt.datetime, ttl: dt.timedelta = ONE_DAY) -> DataFrame:

@@ -48,36 +48,82 @@ def hash_split(df: DataFrame, key: str, seed: int = 42, test_fraction: float = 0
     return chosen.withColumn(out, F.when(F.col("__test"), "test").otherwise("train")).drop("__h", "__test")
 
 
-def exact_fraction_flags(df: DataFrame, seed: int | str, fraction: float, out: str,
-                         columns: list[str] | None = None) -> DataFrame:
-    """Flags exactly floor(fraction * n) rows, chosen by seeded hash of the row's own values.
+def _weighted_threshold(df: DataFrame, hash_col: str, weight_col: str, quota: int) -> tuple[str | None, int]:
+    """(h*, r): taking rows in hash order, rows with hash below h* fill the quota up to r more units,
+    which come from the row with hash h*.  (None, 0) selects nothing; quota above the total selects all.
 
-    Repeated rows are told apart by their occurrence number among identical rows, so the
-    count is exact and the choice does not depend on file layout.
+    Units are counted per hash-prefix bucket; only the boundary bucket is ranked.
     """
+    if quota <= 0:
+        return None, 0
+    prefix = F.substring(F.col(hash_col), 1, PREFIX_CHARS)
+    buckets = sorted((r[0], r[1]) for r in df.groupBy(prefix.alias("p")).agg(F.sum(weight_col)).collect())
+    taken = 0
+    for p, n in buckets:
+        if taken + n >= quota:
+            need = quota - taken
+            running = F.sum(weight_col).over(Window.partitionBy(prefix).orderBy(hash_col))
+            row = (df.where(prefix == p).select(hash_col, weight_col, running.alias("__cum"))
+                   .where(F.col("__cum") >= need).orderBy("__cum").first())
+            return row[hash_col], need - (row["__cum"] - row[weight_col])
+        taken += n
+    return "g", 0  # every hex hash sorts below 'g': all rows
+
+
+def exact_fraction_flags(df: DataFrame, specs: dict[str, tuple[int | str, float]],
+                         columns: list[str] | None = None, chunk_rows: int = 1_000_000) -> DataFrame:
+    """Adds one boolean column per ``specs`` entry ``out: (seed, fraction)``, true on exactly
+    floor(fraction * n) rows, chosen by seeded hash of the row's values (``columns``).
+
+    Identical rows are first collapsed into one row with a copy count (aggregated on the map
+    side), so a row repeated many times is one row to rank.  Whole rows are taken in hash
+    order; the boundary row contributes only as many copies as the quota needs.  The copies are
+    then regenerated, in chunks of ``chunk_rows`` spread over the cluster, with an occurrence
+    number that decides which copies of the boundary row are flagged.  The result has the same
+    rows as ``df`` (repeats included) and does not depend on file layout.
+    """
+    from tabscore.session import shared_root
+
+    shared_root(df.sparkSession)
     cols = columns or df.columns
-    fp = row_fingerprint(cols)
-    with_fp = df.withColumn("__fp", fp)
-    occ = F.row_number().over(Window.partitionBy("__fp").orderBy("__fp"))
-    keyed = with_fp.withColumn("__h", seeded_md5(seed, F.concat(F.col("__fp"), F.lit("#"), occ.cast("string"))))
-    n = keyed.count()
-    chosen = select_smallest_hashes(keyed, "__h", math.floor(fraction * n + 1e-9), out)
-    return chosen.drop("__fp", "__h")
+    collapsed = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+                 .withColumns({f"__h_{out}": seeded_md5(seed, row_fingerprint(cols))
+                               for out, (seed, _) in specs.items()})
+                 .checkpoint(eager=True))
+    n = collapsed.agg(F.sum("__copies")).first()[0] or 0
+    thresholds = {out: _weighted_threshold(collapsed, f"__h_{out}", "__copies", math.floor(fraction * n + 1e-9))
+                  for out, (_, fraction) in specs.items()}
+    chunks = collapsed.withColumn(
+        "__chunk", F.explode(F.sequence(F.lit(0), ((F.col("__copies") - 1) / chunk_rows).cast("long"))))
+    spread_out = chunks.repartition("__chunk", *[f"__h_{out}" for out in specs])
+    start = F.col("__chunk") * chunk_rows + 1
+    copies = spread_out.withColumn("__k", F.explode(F.sequence(start, F.least(start + chunk_rows - 1,
+                                                                                F.col("__copies")))))
+    flags = {}
+    for out, (h_star, r) in thresholds.items():
+        h = F.col(f"__h_{out}")
+        flags[out] = F.lit(False) if h_star is None else ((h < F.lit(h_star)) |
+                                                          ((h == F.lit(h_star)) & (F.col("__k") <= r)))
+    return copies.select(*df.columns, *[flag.alias(out) for out, flag in flags.items()])
 
 
 def number_rows(df: DataFrame, order: list[Column], out: str = "row_id", partitions: int | None = None) -> DataFrame:
     """Numbers rows 0..n-1 in the given order, without gaps, on a range-partitioned copy.
 
     The table is range-partitioned and sorted within partitions; each partition's row count
-    gives its offset.  The partitioned copy is checkpointed so both passes see the same rows.
-    Ties may be numbered in any order; the numbers do not depend on the input file layout.
+    gives its offset.  A random last sort key spreads rows with equal keys over several range
+    partitions, so a run of identical keys does not fill one task.  The partitioned copy is
+    checkpointed so both passes see the same rows.  Ties are numbered in any order; the
+    numbers of distinct rows do not depend on the input file layout.
     """
     spark = df.sparkSession
     from tabscore.session import shared_root
 
     shared_root(spark)
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(nparts, *order).sortWithinPartitions(*order)
+    salted = df.withColumn("__salt", F.rand(17))
+    keys = [*order, F.col("__salt")]
+    ranged = (salted.repartitionByRange(nparts, *keys).sortWithinPartitions(*keys).drop("__salt")
               .withColumn("__mid", F.monotonically_increasing_id()))
     ranged = ranged.checkpoint(eager=True)
     counts = sorted((r[0], r[1]) for r in ranged.groupBy(F.shiftright("__mid", 33).alias("pid")).count().collect())

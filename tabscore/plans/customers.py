@@ -146,8 +146,8 @@ def inject_quality_defects(spark: SparkSession, tables_dir: str, day: dt.date |
     """One day's rows with email opens blanked in exactly 5% and spend times ten in exactly 2% of rows."""
     day = day or _days(spark, tables_dir, None, None)[1]
     rows = customers(spark, tables_dir).where(F.col("snapshot_date") == F.lit(day))
-    flagged = exact_fraction_flags(rows, f"{seed}:opens", 0.05, "opens_blanked")
-    flagged = exact_fraction_flags(flagged, f"{seed}:spend", 0.02, "spend_boosted", columns=rows.columns)
+    flagged = exact_fraction_flags(rows, {"opens_blanked": (f"{seed}:opens", 0.05),
+                                          "spend_boosted": (f"{seed}:spend", 0.02)})
     return flagged.select(
         "customer_id", "snapshot_date",
         F.when(F.col("opens_blanked"), F.lit(None).cast("double")).otherwise(F.col("email_opens_last_30d"))

@@ -109,11 +109,14 @@ def test_hash_split_exact_count_and_layout_independent(spark):
 
 
 def test_exact_fraction_flags_with_repeated_rows(spark):
-    rows = [(i % 37, "x") for i in range(400)]  # many identical rows
+    # Many identical rows, and one row repeated in 300 of the 700 rows.
+    rows = [(i % 37, "x") for i in range(400)] + [(99, "hot")] * 300
     df = spark.createDataFrame(rows, "k int, s string")
-    flagged = exact_fraction_flags(df, "7:opens", 0.05, "f")
-    assert flagged.where("f").count() == 20
-    again = exact_fraction_flags(df.repartition(9), "7:opens", 0.05, "f")
+    specs = {"f": ("7:opens", 0.05), "g": ("7:spend", 0.5)}
+    flagged = exact_fraction_flags(df, specs, chunk_rows=7)
+    assert flagged.count() == 700 and flagged.where("f").count() == 35 and flagged.where("g").count() == 350
+    assert sorted(tuple(r) for r in flagged.select("k", "s").collect()) == sorted(rows)
+    again = exact_fraction_flags(df.repartition(9), specs)
     assert chosen_per_key(flagged) == chosen_per_key(again)
 
 
