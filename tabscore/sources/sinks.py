@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tabscore.session import path_exists
 
@@ -52,17 +53,40 @@ def write_json_document(df: DataFrame, path: str) -> str:
     return path
 
 
+DAY_PARTS = ("year", "month", "day")
+
+
+def with_day_parts(df: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
+    """Adds zero-padded text partition columns year=YYYY, month=MM, day=DD of ``date_col``."""
+    return df.withColumns({"year": F.date_format(date_col, "yyyy"), "month": F.date_format(date_col, "MM"),
+                           "day": F.date_format(date_col, "dd")})
+
+
+def day_path(store: str, day: dt.date) -> str:
+    return f"{store.rstrip('/')}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
+
+
 def write_training_set(table: DataFrame, store: str) -> str:
-    """Stores a prepared set partitioned by date and split; rewriting a date replaces that date only."""
-    return replace_partitions(table, store, ["snapshot_date", "split"])
+    """Stores a prepared set under year=/month=/day=/split= partitions (zero-padded text);
+    rewriting a date replaces that date only."""
+    return replace_partitions(with_day_parts(table), store, [*DAY_PARTS, "split"])
 
 
 def read_training_set(spark: SparkSession, store: str, day: dt.date, schema=None) -> DataFrame:
-    """The prepared set of ``day``; a day never written is an error, not an empty result."""
-    part = f"{store.rstrip('/')}/snapshot_date={day.isoformat()}"
-    if not path_exists(spark, part):
+    """The prepared set of ``day``; a day never written is an error, not an empty result.
+
+    Partition values are read as text (``month=01`` stays '01') and only the day's folder is listed.
+    """
+    if not path_exists(spark, day_path(store, day)):
         raise FileNotFoundError(f"no prepared training set for {day.isoformat()} in {store}")
-    reader = spark.read.option("basePath", store)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(part).where(F.col("snapshot_date") == F.lit(day))
+    reader = spark.read.option("basePath", store.rstrip("/"))
+    if schema is None:
+        sample = spark.read.parquet(day_path(store, day))
+        schema = sample.schema
+    fields = [f for f in schema.fields if f.name not in (*DAY_PARTS, "split")]
+    full = StructType(fields + [StructField(c, StringType()) for c in (*DAY_PARTS, "split")])
+    df = reader.schema(full).parquet(day_path(store, day))
+    parts = {"year": f"{day.year:04d}", "month": f"{day.month:02d}", "day": f"{day.day:02d}"}
+    for c, v in parts.items():
+        df = df.where(F.col(c) == v)
+    return df.drop(*DAY_PARTS)
