@@ -27,6 +27,7 @@ __all__ = [
     "risk_category_left_closed",
     "normalized_token",
     "customer_number",
+    "timestamp_literal",
 ]
 
 # Upper bounds of the right-closed risk bands (0, 0.3], (0.3, 0.7], (0.7, 1].
@@ -34,6 +35,11 @@ RISK_BANDS = [("Low", 0.0, 0.3), ("Medium", 0.3, 0.7), ("High", 0.7, 1.0)]
 HIGH_RISK_THRESHOLD = 0.7
 
 
+def timestamp_literal(value) -> Column:
+    """A naive ``datetime`` as a timezone-free timestamp literal, whatever the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tabscore.functions.columns import customer_number, normalized_token
+from tabscore.functions.columns import customer_number, normalized_token, timestamp_literal
 from tabscore.operators.dedup import first_per_key
 
 USER_STATS_FEATURES = ["total_purchases", "avg_purchase_value", "days_since_last_purchase"]
@@ -29,7 +29,7 @@ def clean_events(events: DataFrame) -> DataFrame:
 
 def user_stats_features(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per user with a purchase at or before ``as_of``: purchase count, mean amount, days since the last one."""
-    purchases = (events.where(F.col("user_id").isNotNull() & (F.col("event_timestamp") <= F.lit(as_of))
+    purchases = (events.where(F.col("user_id").isNotNull() & (F.col("event_timestamp") <= timestamp_literal(as_of))
                               & (normalized_token("event_type") == "purchase"))
                  .select("event_id", "user_id", "amount", "event_timestamp"))
     purchases = first_per_key(purchases, "event_id")
@@ -38,7 +38,7 @@ def user_stats_features(events: DataFrame, as_of: dt.datetime) -> DataFrame:
                  F.avg("amount").cast("float").alias("avg_purchase_value"),
                  F.max("event_timestamp").alias("last_ts"))
             .select("user_id",
-                    F.lit(as_of).cast("timestamp_ntz").alias("event_timestamp"),
+                    timestamp_literal(as_of).alias("event_timestamp"),
                     "total_purchases", "avg_purchase_value",
                     F.datediff(F.lit(as_of.date()), F.to_date("last_ts")).cast("long")
                     .alias("days_since_last_purchase")))
@@ -96,8 +96,8 @@ def point_in_time_join(entities: DataFrame, features: DataFrame, entity_key: str
 
 def latest_feature_rows(features: DataFrame, as_of: dt.datetime, ttl: dt.timedelta = ONE_DAY) -> DataFrame:
     """Per user, the preferred feature row with ``as_of - ttl <= event_timestamp <= as_of``."""
-    window = features.where((F.col("event_timestamp") <= F.lit(as_of)) &
-                            (F.col("event_timestamp") >= F.lit(as_of - ttl)))
+    window = features.where((F.col("event_timestamp") <= timestamp_literal(as_of)) &
+                            (F.col("event_timestamp") >= timestamp_literal(as_of - ttl)))
     return merge_newest(window)
 
 
@@ -169,14 +169,14 @@ def customer_activity_enrichment(customers_day: DataFrame, events: DataFrame, da
     end_of_day = dt.datetime.combine(day, dt.time(23, 59, 59, 999999))
     c = customers_day.select(
         "customer_id", customer_number("customer_id").alias("user_id"),
-        F.coalesce(F.col("timestamp"), F.lit(end_of_day).cast("timestamp_ntz")).alias("as_of"),
+        F.coalesce(F.col("timestamp"), timestamp_literal(end_of_day)).alias("as_of"),
         "churn_probability")
     span = c.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
     if span["lo"] is None:
         span = {"lo": end_of_day, "hi": end_of_day}
-    clean = clean_events(events.where(F.col("event_timestamp") <= F.lit(span["hi"])))
+    clean = clean_events(events.where(F.col("event_timestamp") <= timestamp_literal(span["hi"])))
     purchases = (clean.where((F.col("event_type") == "purchase")
-                             & (F.col("event_timestamp") > F.lit(span["lo"] - dt.timedelta(days=7))))
+                             & (F.col("event_timestamp") > timestamp_literal(span["lo"] - dt.timedelta(days=7))))
                  .select(F.col("user_id").alias("p_user"), F.col("event_timestamp").alias("p_ts"),
                          F.col("amount").alias("p_amount")))
     in_week = ((c["user_id"] == purchases["p_user"]) & (purchases["p_ts"] <= c["as_of"])

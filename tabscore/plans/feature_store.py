@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabscore.functions.columns import timestamp_literal
 from tabscore.operators import feature_views as FV
 from tabscore.operators.preparation import customers_of_day
 from tabscore.operators.reports import category_stats
@@ -106,6 +107,6 @@ def category_feature_etl(spark: SparkSession, tables_dir: str, event_time: dt.da
         log = spark.read.schema(HOURLY_MEASURES).parquet(table_path(tables_dir, "hourly_measures"))
     stats = category_stats(log)
     write_csv(stats, f"{out_root}/category_stats_csv")
-    table = stats.withColumn("event_timestamp", F.lit(event_time).cast("timestamp_ntz"))
+    table = stats.withColumn("event_timestamp", timestamp_literal(event_time))
     write_parquet(table, f"{out_root}/category_features")
     return spark.read.parquet(f"{out_root}/category_features")

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabscore.functions.columns import timestamp_literal
 from tabscore.functions.hashing import unit_uniform
 from tabscore.operators.selection import select_smallest_hashes
 
@@ -118,7 +119,7 @@ def generate_customers(spark: SparkSession, n: int, day: dt.date, seed: int | No
         (uniform(seed, "has_mobile_app", i) < APP_SHARE).alias("has_mobile_app"),
         poisson(seed, "email_opens_last_30d", i, OPENS_MEAN).cast("double").alias("email_opens_last_30d"),
         poisson(seed, "support_tickets_last_90d", i, TICKETS_MEAN).alias("support_tickets_last_90d"),
-        (F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+        (timestamp_literal(dt.datetime.combine(day, dt.time()))
          + F.make_dt_interval(secs=F.floor(uniform(seed, "timestamp", i) * 86400).cast("int")))
         .cast("timestamp_ntz").alias("timestamp"),
     )
@@ -153,7 +154,7 @@ def generate_hourly_series(spark: SparkSession, n: int, start: dt.datetime, cate
     """Hourly rows from ``start``: user_id = i, value = step x i, categories cycling."""
     i = F.col("id")
     return spark.range(n).select(
-        (F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(hours=i.cast("int"))).cast("timestamp_ntz")
+        (timestamp_literal(start) + F.make_dt_interval(hours=i.cast("int"))).cast("timestamp_ntz")
         .alias("timestamp"),
         i.alias("user_id"),
         (F.lit(step) * i).alias("value"),
