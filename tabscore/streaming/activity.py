@@ -1,33 +1,41 @@
 """Incremental daily activity features from the activity stream, late events included.
 
-State is kept in three tables under the job folder:
+State is kept in four tables under the job folder:
 
-* ``events``: every event once (the ingest table), used to drop redeliveries;
-* ``daily``: one row per (user, day) with purchase count, amount sum and count and a login flag;
+* ``events``: every event once (the ingest table, partitioned by event date);
+* ``daily``: one row per (user, day) with purchase count, amount sum and count and a login flag,
+  partitioned by day;
+* ``login_state``: per user, the latest login day before a cutoff day, versioned;
 * ``features``: the published activity features, partitioned by activity date.
 
-A micro-batch appends its new events, adds them into the touched ``daily`` rows, and recomputes
-the features of the users it touched from their day rows, replacing the feature partitions from
-the earliest touched day on.  Events up to five days late only touch recent partitions.
+A micro-batch appends its new events, recomputes the ``daily`` partitions of the days it touches
+from the event table, and recomputes the features of the users it touches from the earliest
+touched day on.  Only the week before that day is read from ``daily``; older logins come from
+``login_state``, whose cutoff trails the newest day by more than the allowed lateness.  Every
+step rewrites whole partitions from stored data, so replaying a micro-batch gives the same tables.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from tabscore.operators.feature_views import activity_features_from_daily
 from tabscore.schemas import ACCOUNT_EVENTS
-from tabscore.session import new_run_folder, shared_root
+from tabscore.session import new_run_folder, path_exists, shared_root
 from tabscore.sources.sinks import replace_partitions
 from tabscore.streaming.common import existing, file_stream, run_until_drained
-from tabscore.streaming.ingest import append_new_events
+from tabscore.streaming.ingest import append_new_events, clean_batch
 
 FEATURE_COLUMNS = ["user_id", "activity_date", "transaction_count_7d", "avg_transaction_amount", "last_login_days_ago"]
 LATENESS_DAYS = 5
+WINDOW_DAYS = 7
 
 
 def daily_rows(events: DataFrame) -> DataFrame:
+    """Per (user, day): purchase count, purchase amount sum and count, and whether a login happened."""
     is_purchase = F.col("event_type") == "purchase"
     amount = F.when(is_purchase, F.col("amount"))
     return (events.where(F.col("user_id").isNotNull())
@@ -36,38 +44,90 @@ def daily_rows(events: DataFrame) -> DataFrame:
                  F.count(amount).alias("amount_n"), F.max(F.col("event_type") == "login").alias("logged_in")))
 
 
-def merge_daily(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Adds new day rows into old ones (the counts are additive because events are unique)."""
-    return (old.unionByName(new).groupBy("user_id", "activity_date")
-            .agg(F.sum("purchases").alias("purchases"),
-                 F.when(F.count("amount_sum") > 0, F.sum("amount_sum")).alias("amount_sum"),
-                 F.sum("amount_n").alias("amount_n"), F.max("logged_in").alias("logged_in")))
+def read_login_state(spark: SparkSession, folder: str) -> tuple[dt.date | None, DataFrame | None]:
+    """(cutoff, per-user last login day before the cutoff) from the newest complete version."""
+    if not existing(spark, folder):
+        return None, None
+    versions = sorted(int(r[0]) for r in spark.read.parquet(folder).select("version").distinct().collect())
+    for v in reversed(versions):
+        if path_exists(spark, f"{folder}/version={v}/_SUCCESS"):
+            state = spark.read.parquet(f"{folder}/version={v}")
+            cutoff = state.select("cutoff").first()
+            return (cutoff[0] if cutoff else None), state.select("user_id", "last_login")
+    return None, None
+
+
+def logins_before(spark: SparkSession, daily: str, state_folder: str, users: DataFrame, day: dt.date) -> DataFrame:
+    """Per touched user, the latest login day strictly before ``day``."""
+    cutoff, state = read_login_state(spark, state_folder)
+    logins = spark.read.parquet(daily).where("logged_in").select("user_id", "activity_date")
+    if cutoff is None or cutoff > day:
+        recent = logins.where(F.col("activity_date") < F.lit(day))  # no usable state: read all history
+        state = None
+    else:
+        recent = logins.where((F.col("activity_date") >= F.lit(cutoff)) & (F.col("activity_date") < F.lit(day)))
+    parts = recent.join(users, "user_id", "left_semi").select("user_id", F.col("activity_date").alias("last_login"))
+    if state is not None:
+        parts = parts.unionByName(state.join(users, "user_id", "left_semi"))
+    return parts.groupBy("user_id").agg(F.max("last_login").alias("prior_login"))
+
+
+def advance_login_state(spark: SparkSession, daily: str, state_folder: str, newest_day: dt.date) -> None:
+    """Moves the cutoff to newest_day - lateness - window, folding in the logins it passes."""
+    target = newest_day - dt.timedelta(days=LATENESS_DAYS + WINDOW_DAYS)
+    cutoff, state = read_login_state(spark, state_folder)
+    if cutoff is not None and target <= cutoff:
+        return
+    logins = spark.read.parquet(daily).where("logged_in")
+    passed = logins.where(F.col("activity_date") < F.lit(target))
+    if cutoff is not None:
+        passed = passed.where(F.col("activity_date") >= F.lit(cutoff))
+    folded = passed.select("user_id", F.col("activity_date").alias("last_login"))
+    if state is not None:
+        folded = folded.unionByName(state)
+    version = int(target.strftime("%Y%m%d"))
+    (folded.groupBy("user_id").agg(F.max("last_login").alias("last_login"))
+     .withColumn("cutoff", F.lit(target)).write.mode("overwrite").parquet(f"{state_folder}/version={version}"))
 
 
 def update_features(batch: DataFrame, root: str) -> None:
     spark = batch.sparkSession
-    events, daily, features = f"{root}/events", f"{root}/daily", f"{root}/features"
-    new = append_new_events(batch, events)
-    new_daily = daily_rows(new).checkpoint(eager=True)
-    if new_daily.isEmpty():
+    events, daily, features, state = f"{root}/events", f"{root}/daily", f"{root}/features", f"{root}/login_state"
+    append_new_events(batch, events, keep_new=False)
+    touched = clean_batch(batch).where(F.col("user_id").isNotNull()).select("user_id", "event_date")
+    days = sorted(r[0] for r in touched.select("event_date").distinct().collect())
+    if not days:
         return
-    touched_days = [r[0] for r in new_daily.select("activity_date").distinct().collect()]
-    first_day = min(touched_days)
-    if existing(spark, daily):
-        old = spark.read.parquet(daily).where(F.col("activity_date").isin(*touched_days))
-        merged = merge_daily(old, new_daily)
-    else:
-        merged = new_daily
-    replace_partitions(merged.checkpoint(eager=True), daily, ["activity_date"])
-
-    users = new_daily.select("user_id").distinct()
-    history = spark.read.parquet(daily).join(users, "user_id", "left_semi")
-    fresh = activity_features_from_daily(history).where(F.col("activity_date") >= F.lit(first_day))
+    # The touched days of the day table, recomputed from the stored events.
+    stored = spark.read.parquet(events).where(F.col("event_date").isin(*days))
+    replace_partitions(daily_rows(stored).checkpoint(eager=True), daily, ["activity_date"])
+
+    first_day = days[0]
+    window_start = first_day - dt.timedelta(days=WINDOW_DAYS - 1)
+    users = touched.select("user_id").distinct().checkpoint(eager=True)
+    recent = (spark.read.parquet(daily).where(F.col("activity_date") >= F.lit(window_start))
+              .join(users, "user_id", "left_semi"))
+    prior = logins_before(spark, daily, state, users, window_start)
+    day_num = F.datediff("activity_date", F.lit(dt.date(1970, 1, 1)))
+    by_user = Window.partitionBy("user_id").orderBy(day_num)
+    week = by_user.rangeBetween(-(WINDOW_DAYS - 1), 0)
+    history = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n = F.sum("amount_n").over(week)
+    last_login = F.greatest(F.max(F.when(F.col("logged_in"), F.col("activity_date"))).over(history),
+                            F.col("prior_login"))
+    fresh = (recent.join(prior, "user_id", "left")
+             .select("user_id", "activity_date",
+                     F.sum("purchases").over(week).cast("long").alias("transaction_count_7d"),
+                     F.when(n > 0, F.sum("amount_sum").over(week) / n).alias("avg_transaction_amount"),
+                     F.datediff("activity_date", last_login).cast("long").alias("last_login_days_ago"))
+             .where(F.col("activity_date") >= F.lit(first_day)))
     if existing(spark, features):
         kept = (spark.read.parquet(features).where(F.col("activity_date") >= F.lit(first_day))
                 .join(users, "user_id", "left_anti"))
         fresh = kept.unionByName(fresh.select(*kept.columns))
     replace_partitions(fresh.select(*FEATURE_COLUMNS).checkpoint(eager=True), features, ["activity_date"])
+    newest = spark.read.parquet(daily).agg(F.max("activity_date")).first()[0]
+    advance_login_state(spark, daily, state, newest)
 
 
 def activity_features_stream(spark: SparkSession, tables_dir: str, out_root: str | None = None,

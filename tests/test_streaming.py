@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tabscore.operators import feature_views as FV
 from tabscore.operators.reports import category_stats
 from tabscore.schemas import ACCOUNT_EVENTS, HOURLY_MEASURES
@@ -70,3 +72,21 @@ def test_category_stats_stream_continues_totals(spark, scratch_dir):
     batch = category_stats(spark.createDataFrame(parts[0] + parts[1], HOURLY_MEASURES))
     assert sorted_rows(streamed) == sorted_rows(batch.select(*streamed.columns))
     assert {r.category: r.total_value for r in streamed.collect()} == {"A": 4.0, "B": 3.0, "a": 6.0}
+
+
+def test_activity_stream_over_real_arrivals_with_restart(spark, data_root, scratch_dir):
+    from tabscore.sources.tables import read_table
+
+    events = read_table(spark, f"{data_root}/sf0.001", "account_events")
+    lo, hi = events.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    step = (hi - lo) / 12
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/activity"
+    for i in range(12):
+        start, end = lo + step * i, (lo + step * (i + 1) if i < 11 else hi + dt.timedelta(seconds=1))
+        part = events.where((F.col("ingested_at") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
+                            & (F.col("ingested_at") < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")))
+        part.coalesce(1).write.parquet(f"{landing}/part={i:02d}")
+        if i == 5:
+            activity_features_stream(spark, "", out_root=out, source_folder=landing, max_files_per_trigger=1)
+    streamed = activity_features_stream(spark, "", out_root=out, source_folder=landing, max_files_per_trigger=1)
+    assert sorted_rows(streamed) == sorted_rows(FV.activity_features(events))
