@@ -30,6 +30,7 @@ from tabscore.operators.encoding import indicator, indicator_name
 from tabscore.operators.scaling import ScalerStats, fit_scaler
 from tabscore.operators.selection import hash_split
 from tabscore.schemas import CAPTURE_TIME, CUSTOMER_KEY, LABEL, MODEL_FEATURES, MODEL_LEVELS, RAW_INPUTS
+from tabscore.session import shared_root
 
 
 def customers_of_day(customers: DataFrame, day: dt.date) -> DataFrame:
@@ -131,14 +132,16 @@ def prepare_training_set(customers: DataFrame, day: dt.date, seed: int = 42, tes
     """
     rows = customers_of_day(customers, day)
     # The split and the statistics each pass over the day; they read one materialised copy.
-    from tabscore.session import shared_root
-
     shared_root(customers.sparkSession)
     raw = unscaled_features(rows, keep=(CUSTOMER_KEY, "snapshot_date", LABEL)).checkpoint(eager=True)
-    n = raw.count()
-    split = hash_split(raw, CUSTOMER_KEY, seed=seed, test_fraction=test_fraction, n_rows=n)
-    fit_rows = split if fit_on == "all" else split.where(F.col("split") == "train")
-    stats = fit_scaler(fit_rows, MODEL_FEATURES)
+    if fit_on == "all":
+        stats = fit_scaler(raw, MODEL_FEATURES)  # its row count sizes the split too
+        n = stats.n
+        split = hash_split(raw, CUSTOMER_KEY, seed=seed, test_fraction=test_fraction, n_rows=n)
+    else:
+        n = raw.count()
+        split = hash_split(raw, CUSTOMER_KEY, seed=seed, test_fraction=test_fraction, n_rows=n)
+        stats = fit_scaler(split.where(F.col("split") == "train"), MODEL_FEATURES)
     table = stats.apply(split).select(CUSTOMER_KEY, "snapshot_date", *MODEL_FEATURES, LABEL, "split")
     manifest = FeatureManifest(tuple(MODEL_FEATURES), tuple(MODEL_FEATURES), LABEL, day_partition(day), n)
     return PreparedDay(table, stats, manifest)

@@ -160,3 +160,12 @@ def test_fill_and_sanitize(spark):
     f = cleaning.fill_constant(df, ["income", "email_opens_last_30d"], boolean_columns=("has_mobile_app",)).first()
     assert f.income == 0.0 and f.email_opens_last_30d == 0.0 and f.has_mobile_app is False
     assert math.isnan(f.churn_probability)
+
+
+def test_scaler_fitted_on_train_rows_only(spark):
+    rows = [customer(i) for i in range(20)]
+    prep = prepare_training_set(table(spark, rows), DAY, fit_on="train")
+    train = prep.table.where("split = 'train'")
+    means = train.agg(F.avg("age").alias("age")).first()
+    assert abs(means.age) < 1e-5 and prep.manifest.n_rows == 20
+    assert prep.table.where("split = 'test'").count() == 4
