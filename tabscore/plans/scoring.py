@@ -322,3 +322,24 @@ def score_customer_file(spark: SparkSession, csv_path: str, stats: ScalerStats,
         write_csv(scored, out_path)
         return read_csv(spark, out_path, scored.schema)
     return scored
+
+
+def score_day_with_saved_model(spark: SparkSession, tables_dir: str, model_path: str, version: int | None,
+                               stage: str | None, scoring_day: dt.date | None = None) -> DataFrame:
+    """Scores one day's customers with a saved ``PipelineModel`` (preprocessing included), then stamps
+    the version, stage and date and bands the scores, as the weekly job does."""
+    from pyspark.ml import PipelineModel
+
+    from tabscore.functions.columns import risk_category
+    from tabscore.operators.pipeline import score_with_pipeline
+
+    customers = read_table(spark, tables_dir, "customer_days")
+    scoring_day = scoring_day or busiest_days(customers)[1]
+    scored = score_with_pipeline(PipelineModel.load(model_path), customers_of_day(customers, scoring_day))
+    return scored.select(
+        "customer_id",
+        F.col("prediction").alias("churn_probability"),
+        F.lit(version).cast("int").alias("model_version"),
+        F.lit(stage).cast("string").alias("model_stage"),
+        F.lit(scoring_day).cast("date").alias("prediction_date"),
+    ).withColumn("risk_category", risk_category("churn_probability"))

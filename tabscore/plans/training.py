@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 from tabscore.functions import columns as C
 from tabscore.operators import reports
 from tabscore.operators.encoding import fit_levels, indicator
+from tabscore.operators.pipeline import linear_pipeline, tree_pipeline
 from tabscore.operators.preparation import PreparedDay, prepare_training_set
 from tabscore.operators.registry import latest_versions
 from tabscore.operators.selection import number_rows, select_smallest_hashes
@@ -143,9 +144,9 @@ def train_select_register(spark: SparkSession, tables_dir: str, day: dt.date | N
                           forest_configs: tuple[ForestConfig, ...] = FOREST_CONFIGS) -> DataFrame:
     """Weekly training: validate, fit linear, forests and boosting, record runs, select and register.
 
-    Each fitted model is saved with its input signature and the preprocessing statistics before
-    any run or version row is written; the winner's version row is appended last, by this
-    single writer.
+    Each fitted model is saved as a ``PipelineModel`` that starts with the day's preprocessing,
+    together with its input signature, before any run or version row is written; the winner's
+    version row is appended last, by this single writer.
     """
     out_root = out_root or new_run_folder(spark, "train_select_register")
     day, prep, table = materialized_day(spark, tables_dir, day, out_root)
@@ -161,22 +162,20 @@ def train_select_register(spark: SparkSession, tables_dir: str, day: dt.date | N
     fits = []  # (model_type, ordinal, metrics, params, path): every fit, recorded as a run
 
     linear = least_squares(train, MODEL_FEATURES, LABEL)
-    spark.createDataFrame([(-1, "intercept", linear.intercept)] + [(i, f, w) for i, (f, w) in enumerate(
-        zip(linear.features, linear.weights))], "position int, term string, value double") \
-        .write.mode("overwrite").parquet(f"{models_dir}/linear_regression")
+    linear_pipeline(prep.stats, linear).write().overwrite().save(f"{models_dir}/linear_regression")
     fits.append(("linear_regression", 1, _metrics_of(table.withColumn("prediction", linear.score())),
                  {"fit_intercept": "True"}, f"{models_dir}/linear_regression"))
 
     for i, cfg in enumerate(forest_configs, start=1):
         model, scored = _fit_forest(table, cfg)
         path = f"{models_dir}/random_forest_{i}"
-        model.write().overwrite().save(path)
+        tree_pipeline(prep.stats, model).write().overwrite().save(path)
         fits.append(("random_forest", 2, _metrics_of(scored),
                      {"n_estimators": str(cfg.n_trees), "max_depth": None if cfg.max_depth is None else str(cfg.max_depth),
                       "min_samples_split": str(cfg.min_split), "random_state": str(DEFAULT_SEED)}, path))
 
     gbt, scored = fit_predict(gradient_boosting(), train, table, MODEL_FEATURES, LABEL)
-    gbt.write().overwrite().save(f"{models_dir}/gradient_boosting")
+    tree_pipeline(prep.stats, gbt).write().overwrite().save(f"{models_dir}/gradient_boosting")
     fits.append(("gradient_boosting", 3, _metrics_of(scored), {"n_estimators": "100", "learning_rate": "0.1",
                  "max_depth": "5", "subsample": "0.8", "random_state": str(DEFAULT_SEED)},
                  f"{models_dir}/gradient_boosting"))

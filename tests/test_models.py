@@ -154,3 +154,38 @@ def test_select_feature_columns(spark, tables):
     assert rows[-2:] == [(12, "hour", "numeric"), (13, "spend_per_transaction", "numeric")]
     assert ("region" in [r[1] for r in rows]) and dict((r[1], r[2]) for r in rows)["has_mobile_app"] == "boolean"
     assert not {"customer_id", "timestamp", "snapshot_date", "churn_probability"} & {r[1] for r in rows}
+
+
+def test_saved_pipelines_reload_to_the_same_predictions(spark, tables, scratch_dir):
+    from pyspark.ml import PipelineModel
+
+    from tabscore.operators.pipeline import score_with_pipeline
+    from tabscore.operators.preparation import customers_of_day
+    from tabscore.operators.training import least_squares
+
+    out = f"{scratch_dir}/train"
+    training.train_select_register(spark, tables, out_root=out, forest_configs=(training.FOREST_CONFIGS[0],))
+    day, prep, table = training.materialized_day(spark, tables)
+    rows = customers_of_day(read_table(spark, tables, "customer_days"), day)
+    linear = least_squares(table.where("split = 'train'"), MODEL_FEATURES, "churn_probability")
+    loaded = score_with_pipeline(PipelineModel.load(f"{out}/models/linear_regression"), rows)
+    direct = table.select("customer_id", linear.score().alias("p"))
+    got = {r.customer_id: r.prediction for r in loaded.collect()}
+    want = {r.customer_id: r.p for r in direct.collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+    forest = score_with_pipeline(PipelineModel.load(f"{out}/models/random_forest_1"), rows)
+    assert forest.where("prediction is null").count() == 0 and forest.count() == len(want)
+
+
+def test_saved_linear_pipeline_scores_like_the_preset_path(spark, tables, scratch_dir):
+    from tabscore.operators.pipeline import linear_pipeline
+    from tabscore.operators.preparation import fit_training_stats
+    from tabscore.plans.defaults import CHAMPION
+
+    cust = read_table(spark, tables, "customer_days")
+    t, d = busiest_days(cust)
+    linear_pipeline(fit_training_stats(cust, t), CHAMPION).write().overwrite().save(f"{scratch_dir}/m")
+    loaded = scoring.score_day_with_saved_model(spark, tables, f"{scratch_dir}/m", 7, "Staging", d)
+    preset = scoring.score_day(spark, tables, d, t, CHAMPION.with_version(7, "Staging"), model_name=None).predictions
+    assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, preset.collect()))
