@@ -112,3 +112,29 @@ def test_user_stats_and_activity_features(spark):
     feats = {r.activity_date.day: (r.transaction_count_7d, r.avg_transaction_amount, r.last_login_days_ago)
              for r in FV.activity_features(events).collect()}
     assert feats == {1: (1, 10.0, None), 3: (1, 10.0, 0), 7: (2, 10.0, 4), 8: (2, 30.0, 5)}
+
+
+def test_enrichment_uses_no_event_after_the_capture_time(spark):
+    day = dt.date(2025, 3, 10)
+    t = dt.datetime(2025, 3, 10, 12, 0)
+    snapshot = spark.createDataFrame(
+        [("CUST_000007", day, 40, 1.0, 700, 10, 2, 100.0, 3, "North", "Basic", True, 3.0, 0, t, 0.2),
+         ("CUST_000008", day, 40, 1.0, 700, 10, 2, 100.0, 3, "North", "Basic", True, 3.0, 0, None, 0.3)],
+        "customer_id string, snapshot_date date, age bigint, income double, credit_score bigint, "
+        "account_length_days bigint, num_products bigint, total_spend_last_30d double, "
+        "num_transactions_last_30d bigint, region string, customer_segment string, has_mobile_app boolean, "
+        "email_opens_last_30d double, support_tickets_last_90d bigint, timestamp timestamp_ntz, "
+        "churn_probability double")
+    us = dt.timedelta(microseconds=1)
+    events = spark.createDataFrame([
+        event(1, 7, "purchase", t, 10.0),                               # at t: counts
+        event(2, 7, "purchase", t + us, 99.0),                          # just after t: never counts
+        event(3, 7, "login", t + us),                                   # login just after t: ignored
+        event(4, 7, "login", t - dt.timedelta(days=2)),
+        event(5, 7, "purchase", t - dt.timedelta(days=7), 50.0),        # exactly 7 days before: outside
+        event(6, 8, "purchase", dt.datetime(2025, 3, 10, 23, 59), 5.0),  # null capture: end of day
+    ], "event_id bigint, user_id bigint, event_type string, amount double, event_timestamp timestamp_ntz, "
+       "ingested_at timestamp_ntz, channel string, detail string")
+    got = {r.customer_id: (r.transaction_count_7d, r.avg_transaction_amount, r.last_login_days_ago)
+           for r in FV.customer_activity_enrichment(snapshot, events, day).collect()}
+    assert got == {"CUST_000007": (1, 10.0, 2), "CUST_000008": (1, 5.0, None)}
