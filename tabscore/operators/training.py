@@ -1,7 +1,7 @@
 """Regression training: exact least squares from one aggregate, and MLlib tree ensembles.
 
-Least squares reads the data once: the cross-products of the features and the label are summed
-on the executors and only the small (p+1) x (p+1) system reaches the driver.  Trees use MLlib's
+Least squares reads the data twice (means, then centred cross-products), summed on the executors;
+only the small p x p system reaches the driver.  Trees use MLlib's
 distributed learners on assembled feature vectors.
 """
 
@@ -24,27 +24,30 @@ MAX_TREE_DEPTH = 30  # the deepest tree MLlib grows; stands in for "unlimited"
 def least_squares(df: DataFrame, features: list[str], label: str) -> LinearModel:
     """Ordinary least squares with an intercept, unregularised; the minimum-norm solution if not unique.
 
-    Solved on centred cross-products (covariances), so the intercept is not penalised and the
-    result matches a solver that centres X and y before solving.
+    Two aggregate passes: the means, then the cross-products of the centred features and label,
+    so large feature means do not cost precision.  Solving on centred data leaves the intercept
+    out of the norm, as a solver that centres X and y before solving does.
     """
     p = len(features)
+    rows = df.where(F.col(label).isNotNull())
     x = [F.col(f).cast("double") for f in features]
     y = F.col(label).cast("double")
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy")]
-    aggs += [F.sum(x[i]).alias(f"sx{i}") for i in range(p)]
-    aggs += [F.sum(x[i] * y).alias(f"sxy{i}") for i in range(p)]
-    aggs += [F.sum(x[i] * x[j]).alias(f"sxx{i}_{j}") for i in range(p) for j in range(i, p)]
-    row = df.where(y.isNotNull()).agg(*aggs).first()
-    n = row["n"]
+    first = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("my"),
+                     *[F.avg(x[i]).alias(f"mx{i}") for i in range(p)]).first()
+    n = first["n"]
     if not n:
         raise ValueError("no rows with a label to fit")
-    mx = np.array([row[f"sx{i}"] for i in range(p)], dtype=float) / n
-    my = row["sy"] / n
+    mx = np.array([first[f"mx{i}"] for i in range(p)], dtype=float)
+    my = float(first["my"])
+    cx = [x[i] - F.lit(float(mx[i])) for i in range(p)]
+    cy = y - F.lit(my)
+    second = rows.agg(*[F.avg(cx[i] * cy).alias(f"xy{i}") for i in range(p)],
+                      *[F.avg(cx[i] * cx[j]).alias(f"xx{i}_{j}") for i in range(p) for j in range(i, p)]).first()
     cov = np.empty((p, p))
     for i in range(p):
         for j in range(i, p):
-            cov[i, j] = cov[j, i] = row[f"sxx{i}_{j}"] / n - mx[i] * mx[j]
-    cxy = np.array([row[f"sxy{i}"] / n - mx[i] * my for i in range(p)])
+            cov[i, j] = cov[j, i] = second[f"xx{i}_{j}"]
+    cxy = np.array([second[f"xy{i}"] for i in range(p)])
     beta, *_ = np.linalg.lstsq(cov, cxy, rcond=1e-12)
     intercept = my - float(mx @ beta)
     return LinearModel(float(intercept), tuple(float(b) for b in beta), tuple(features))

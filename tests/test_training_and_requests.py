@@ -94,3 +94,15 @@ def test_request_record_validation(spark):
         ("r4", 0): (False, ["email_opens_last_30d"]),
         ("r5", None): (False, ["unparseable"]), ("r7", None): (False, ["unparseable"]),
     }
+
+
+def test_least_squares_with_large_feature_means(spark):
+    rows, _ = linear_rows(300, seed=5)
+    shifted = [(r[0] * 3.0 + 1e7, r[1], r[5] + 2.0 * r[0]) for r in rows]
+    df = spark.createDataFrame(shifted, "big double, small double, y double")
+    model = least_squares(df, ["big", "small"], "y")
+    a = np.array([[r[0], r[1]] for r in shifted])
+    y = np.array([r[2] for r in shifted])
+    ac, yc = a - a.mean(axis=0), y - y.mean()
+    beta, *_ = np.linalg.lstsq(ac, yc, rcond=None)
+    assert list(model.weights) == pytest.approx(list(beta), rel=1e-7)
