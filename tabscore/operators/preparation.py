@@ -29,7 +29,7 @@ from tabscore.operators.dedup import latest_per_key
 from tabscore.operators.encoding import indicator, indicator_name
 from tabscore.operators.scaling import ScalerStats, fit_scaler
 from tabscore.operators.selection import hash_split
-from tabscore.schemas import CAPTURE_TIME, CUSTOMER_KEY, LABEL, MODEL_FEATURES, MODEL_LEVELS, RAW_INPUTS
+from tabscore.schemas import CAPTURE_TIME, CUSTOMER_KEY, FLOAT_COLUMNS, LABEL, MODEL_FEATURES, MODEL_LEVELS, RAW_INPUTS
 from tabscore.session import shared_root
 
 
@@ -52,7 +52,10 @@ def unscaled_feature_columns(levels: dict[str, list[str]] = MODEL_LEVELS) -> dic
     raw["has_mobile_app"] = F.col("has_mobile_app").cast("int")
     raw["hour"] = hour_of_day(CAPTURE_TIME)
     raw["spend_per_transaction"] = safe_ratio("total_spend_last_30d", F.col("num_transactions_last_30d") + 1)
-    out = {c: zero_if_missing(e).cast("float") for c, e in raw.items()}
+    # Only floating-point inputs can hold NaN or infinity; whole numbers just need the zero fill.
+    floating = set(FLOAT_COLUMNS)
+    out = {c: (zero_if_missing(e) if c in floating else F.coalesce(e.cast("double"), F.lit(0.0))).cast("float")
+           for c, e in raw.items()}
     for c, lvs in levels.items():
         for lv in lvs:
             out[indicator_name(c, lv)] = indicator(c, lv, "float")
@@ -72,14 +75,8 @@ def unscaled_features(df: DataFrame, levels: dict[str, list[str]] = MODEL_LEVELS
 
     Null, NaN, infinity and a zero divisor all become 0; indicators compare values exactly.
     """
-    derived = with_hour_and_spend_ratio(df)
-    exprs = [F.col(k) for k in keep]
-    for c in RAW_INPUTS + ["hour", "spend_per_transaction"]:
-        exprs.append(zero_if_missing(F.col(c).cast("int") if c == "has_mobile_app" else c).cast("float").alias(c))
-    for c, lvs in levels.items():
-        for lv in lvs:
-            exprs.append(indicator(c, lv, "float").alias(indicator_name(c, lv)))
-    return derived.select(*exprs)
+    features = unscaled_feature_columns(levels)
+    return df.select(*[F.col(k) for k in keep], *[e.alias(name) for name, e in features.items()])
 
 
 @dataclass(frozen=True)
