@@ -50,3 +50,20 @@ def test_training_day_is_busiest(spark, tables):
     t, d = busiest_days(read_table(spark, tables, "customer_days"))
     assert max(r["count"] for r in counts) == [r["count"] for r in counts if r["snapshot_date"] == t][0]
     assert d >= t
+
+
+def test_as_of_join_sorts_instead_of_pairing(spark, tables):
+    from tabscore.operators.feature_views import point_in_time_join
+
+    df = point_in_time_join(read_table(spark, tables, "feature_lookups"), read_table(spark, tables, "user_feature_rows"),
+                            "user_id", "requested_at")
+    text = plan_text(df)
+    assert "Window" in text and "Join" not in text
+
+
+def test_defect_flags_collapse_copies_without_windows(spark, tables):
+    from tabscore.operators.selection import exact_fraction_flags
+
+    rows = read_table(spark, tables, "customer_days")
+    text = plan_text(exact_fraction_flags(rows, {"f": ("1:x", 0.05)}))
+    assert "Window" not in text and "Generate" in text
