@@ -126,6 +126,8 @@ def exact_medians(df: DataFrame, columns: list[str], collect_limit: int = 50_000
                     break
                 seen += cnt
             b1 = b2 if b1 is None else b1
+            # One bucket of margin on each side absorbs rounding at the bucket edges.
+            b1, b2 = max(b1 - 1, 0), min(b2 + 1, buckets - 1)
             new_lo = s["lo"] + b1 * width
             new_hi = s["hi"] if b2 == buckets - 1 else s["lo"] + (b2 + 1) * width
             if (new_lo, new_hi) == (s["lo"], s["hi"]):

@@ -169,3 +169,11 @@ def test_scaler_fitted_on_train_rows_only(spark):
     means = train.agg(F.avg("age").alias("age")).first()
     assert abs(means.age) < 1e-5 and prep.manifest.n_rows == 20
     assert prep.table.where("split = 'test'").count() == 4
+
+
+def test_exact_median_with_values_on_bucket_edges(spark):
+    # Values on a regular grid put many of them exactly on histogram bucket edges.
+    values = [i / 1024.0 for i in range(4096)] + [1.0 / 3.0] * 7
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(4)
+    got = cleaning.exact_medians(df, ["v"], collect_limit=10, accuracy=50, buckets=16)
+    assert got["v"] == float(np.median(values))
