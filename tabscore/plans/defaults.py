@@ -28,8 +28,6 @@ CHALLENGER_WEIGHTS = (0.02, -0.07, -0.05, -0.12, -0.06, 0.03, -0.03, -0.09, -0.0
                       0.0, 0.02, 0.03, 0.01, -0.02, -0.05, 0.02)
 CHALLENGER = LinearModel(CHALLENGER_INTERCEPT, CHALLENGER_WEIGHTS, version=2, stage="None")
 
-# As-of time of the feature-store jobs: the end of the activity period.
-DEFAULT_AS_OF = dt.datetime(2025, 3, 31, 23, 59, 59)
 # Event time stamped on the example ETL feature table.
 DEFAULT_EVENT_TIME = dt.datetime(2025, 4, 1, 0, 0, 0)
 

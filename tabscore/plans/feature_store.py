@@ -12,16 +12,25 @@ from tabscore.functions.columns import timestamp_literal
 from tabscore.operators import feature_views as FV
 from tabscore.operators.preparation import customers_of_day
 from tabscore.operators.reports import category_stats
-from tabscore.plans.defaults import DEFAULT_AS_OF, DEFAULT_EVENT_TIME, busiest_days
+from tabscore.plans.defaults import DEFAULT_EVENT_TIME, busiest_days
 from tabscore.schemas import HOURLY_MEASURES
 from tabscore.session import new_run_folder, path_exists
 from tabscore.sources.sinks import write_csv, write_parquet
 from tabscore.sources.tables import read_csv, read_table, table_path
 
 
-def user_stats_features(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The user_stats features computed from raw activity as of ``as_of``."""
-    return FV.user_stats_features(read_table(spark, tables_dir, "account_events"), as_of)
+def latest_time(df: DataFrame, column: str) -> dt.datetime:
+    """The latest value of a timestamp column (one aggregate); the default as-of time of the feature jobs."""
+    value = df.agg(F.max(column)).first()[0]
+    if value is None:
+        raise ValueError(f"no {column} values to take an as-of time from")
+    return value
+
+
+def user_stats_features(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The user_stats features computed from raw activity as of ``as_of`` (default: the latest event)."""
+    events = read_table(spark, tables_dir, "account_events")
+    return FV.user_stats_features(events, as_of or latest_time(events, "event_timestamp"))
 
 
 def historical_feature_retrieval(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -64,17 +73,19 @@ def read_online(spark: SparkSession, online_table: str) -> DataFrame:
             .select("user_id", "event_timestamp", "created_timestamp", *FV.USER_STATS_FEATURES))
 
 
-def materialize_online_features(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+def materialize_online_features(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
                                 online_table: str | None = None) -> DataFrame:
-    """The online user_stats table after materialising ``as_of``."""
+    """The online user_stats table after materialising ``as_of`` (default: the latest feature time)."""
     features = read_table(spark, tables_dir, "user_feature_rows")
+    as_of = as_of or latest_time(features, "event_timestamp")
     online_table = online_table or f"{new_run_folder(spark, 'materialize_online_features')}/online_user_stats"
     return materialize(spark, features, as_of, online_table)
 
 
-def lookup_features(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+def lookup_features(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
                     online_table: str | None = None) -> DataFrame:
-    """Online lookup of total_purchases and avg_purchase_value for the requested users."""
+    """Online lookup of total_purchases and avg_purchase_value for the requested users, from the
+    online table materialised at ``as_of`` (default: the latest feature time)."""
     online = materialize_online_features(spark, tables_dir, as_of, online_table)
     lookups = read_table(spark, tables_dir, "feature_lookups")
     return FV.lookup_online(lookups, online, ["total_purchases", "avg_purchase_value"])

@@ -333,11 +333,15 @@ SELECT user_id, activity_date,
 FROM daily
 WINDOW w AS (PARTITION BY user_id ORDER BY activity_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
 
-USER_PURCHASE_STATS_SQL = "WITH" + _CLEAN_EVENTS + """
-SELECT user_id, TIMESTAMP '2025-03-31 23:59:59' AS event_timestamp, count(*) AS total_purchases,
+# Default as-of times: the latest event time, and the latest feature time.
+_EVENTS_AS_OF = "(SELECT max(event_timestamp) FROM account_events)"
+_FEATURES_AS_OF = "(SELECT max(event_timestamp) FROM user_feature_rows)"
+
+USER_PURCHASE_STATS_SQL = "WITH" + _CLEAN_EVENTS + f"""
+SELECT user_id, {_EVENTS_AS_OF} AS event_timestamp, count(*) AS total_purchases,
     CAST(avg(amount) AS FLOAT) AS avg_purchase_value,
-    CAST(DATE '2025-03-31' - CAST(max(event_timestamp) AS DATE) AS BIGINT) AS days_since_last_purchase
-FROM clean_events WHERE user_id IS NOT NULL AND event_timestamp <= TIMESTAMP '2025-03-31 23:59:59'
+    CAST(CAST({_EVENTS_AS_OF} AS DATE) - CAST(max(event_timestamp) AS DATE) AS BIGINT) AS days_since_last_purchase
+FROM clean_events WHERE user_id IS NOT NULL AND event_timestamp <= {_EVENTS_AS_OF}
     AND event_type = 'purchase' GROUP BY user_id"""
 
 _FEATURE_ORDER = ("f.event_timestamp DESC, f.created_timestamp DESC NULLS LAST, f.total_purchases DESC NULLS LAST, "
@@ -355,8 +359,8 @@ WHERE rn = 1"""
 ONLINE_USER_STATS_SQL = f"""SELECT user_id, event_timestamp, created_timestamp, total_purchases, avg_purchase_value,
     days_since_last_purchase FROM (
     SELECT f.*, row_number() OVER (PARTITION BY f.user_id ORDER BY {_FEATURE_ORDER}) AS rn
-    FROM user_feature_rows f WHERE f.event_timestamp <= TIMESTAMP '2025-03-31 23:59:59'
-        AND f.event_timestamp >= TIMESTAMP '2025-03-30 23:59:59') WHERE rn = 1"""
+    FROM user_feature_rows f WHERE f.event_timestamp <= {_FEATURES_AS_OF}
+        AND f.event_timestamp >= {_FEATURES_AS_OF} - INTERVAL 1 DAY) WHERE rn = 1"""
 
 ONLINE_LOOKUP_SQL = f"""SELECT k.user_id, o.total_purchases, o.avg_purchase_value
 FROM (SELECT DISTINCT user_id FROM feature_lookups) k LEFT JOIN ({ONLINE_USER_STATS_SQL}) o ON o.user_id = k.user_id"""
