@@ -1,8 +1,8 @@
 """Regression training: exact least squares from one aggregate, and MLlib tree ensembles.
 
 Least squares reads the data twice (means, then centred cross-products), summed on the executors;
-only the small p x p system reaches the driver.  Trees use MLlib's
-distributed learners on assembled feature vectors.
+only the small p x p system reaches the driver.  Forests use MLlib's distributed learner; boosting
+composes MLlib regression trees into squared-error gradient boosting that starts from the mean.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.operators.scoring import LinearModel
@@ -82,13 +82,6 @@ def random_forest(config: ForestConfig, seed: int = 42, label: str = "label") ->
         featuresCol="features", labelCol=label, predictionCol="prediction", maxMemoryInMB=512)
 
 
-def gradient_boosting(n_trees: int = 100, rate: float = 0.1, depth: int = 5, subsample: float = 0.8,
-                      seed: int = 42, label: str = "label") -> GBTRegressor:
-    return GBTRegressor(maxIter=n_trees, stepSize=rate, maxDepth=depth, subsamplingRate=subsample, seed=seed,
-                        lossType="squared", featureSubsetStrategy="all", featuresCol="features", labelCol=label,
-                        predictionCol="prediction", maxMemoryInMB=512)
-
-
 def fit_predict(estimator, train: DataFrame, data: DataFrame, features: list[str], label: str):
     """Fits on ``train`` and returns (model, ``data`` with a ``prediction`` column)."""
     train_v = assemble(train.where(F.col(label).isNotNull()), features).withColumn("label", F.col(label).cast("double"))
@@ -105,3 +98,78 @@ def importances(model, features: list[str]) -> list[tuple[str, float]]:
 
 def prediction_column(model: LinearModel) -> Column:
     return model.score()
+
+
+@dataclass
+class BoostedTrees:
+    """Squared-error gradient boosting: the training mean plus ``rate`` times each tree's prediction."""
+
+    base: float
+    rate: float
+    trees: list
+    features: list[str]
+
+    def save(self, path: str) -> None:
+        """Writes the ensemble: a one-row description and one folder per tree."""
+        spark = SparkSession.getActiveSession()
+        spark.createDataFrame([(self.base, self.rate, self.features, len(self.trees))],
+                              "base double, rate double, features array<string>, n_trees int") \
+            .write.mode("overwrite").parquet(f"{path}/description")
+        for i, tree in enumerate(self.trees):
+            tree.write().overwrite().save(f"{path}/trees/{i:04d}")
+
+    @classmethod
+    def load(cls, path: str) -> "BoostedTrees":
+        from pyspark.ml.regression import DecisionTreeRegressionModel
+
+        spark = SparkSession.getActiveSession()
+        d = spark.read.parquet(f"{path}/description").first()
+        trees = [DecisionTreeRegressionModel.load(f"{path}/trees/{i:04d}") for i in range(d["n_trees"])]
+        return cls(d["base"], d["rate"], trees, list(d["features"]))
+
+    def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        """Adds ``out`` to ``df``; the tree outputs are summed in one pass per tree."""
+        data = assemble(df, self.features, "__features").withColumn("__f", F.lit(self.base))
+        for tree in self.trees:
+            data = (tree.setFeaturesCol("__features").setPredictionCol("__p").transform(data)
+                    .withColumn("__f", F.col("__f") + F.lit(self.rate) * F.col("__p")).drop("__p"))
+        return data.withColumnRenamed("__f", out).drop("__features")
+
+
+def boosted_trees(train: DataFrame, features: list[str], label: str, key: str | None = None, n_trees: int = 100,
+                  rate: float = 0.1, depth: int = 5, subsample: float = 0.8, seed: int = 42,
+                  checkpoint_every: int = 10) -> BoostedTrees:
+    """Fits squared-error boosting with MLlib regression trees as the weak learners.
+
+    Starts from the training mean; each round fits a depth-limited tree to the current residuals
+    of a seeded ``subsample`` of the rows and adds ``rate`` times its prediction, so every tree,
+    the first included, is shrunk.  A row's draw in each round is a hash of the seed, the round
+    and the row's ``key`` (or its values), so it does not depend on partitioning.  The running
+    prediction is checkpointed every ``checkpoint_every`` rounds to keep the plan short.
+    """
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    from tabscore.functions.hashing import row_fingerprint, unit_uniform
+    from tabscore.session import shared_root
+
+    shared_root(train.sparkSession)
+    rows = train.where(F.col(label).isNotNull())
+    base = rows.agg(F.avg(F.col(label).cast("double"))).first()[0]
+    data = (assemble(rows, features, "__features")
+            .withColumn("__y", F.col(label).cast("double"))
+            .withColumn("__id", F.col(key).cast("string") if key else row_fingerprint([*features, label]))
+            .withColumn("__f", F.lit(float(base)))
+            .select("__id", "__features", "__y", "__f")
+            .checkpoint(eager=True))
+    trees = []
+    for m in range(n_trees):
+        learner = DecisionTreeRegressor(maxDepth=depth, featuresCol="__features", labelCol="__r",
+                                        predictionCol="__p", seed=seed + m, maxMemoryInMB=512)
+        residual = data.withColumn("__r", F.col("__y") - F.col("__f"))
+        sample = residual.where(unit_uniform(f"{seed}:{m}", F.col("__id")) < F.lit(subsample))
+        tree = learner.fit(sample)
+        trees.append(tree)
+        data = (tree.transform(data).withColumn("__f", F.col("__f") + F.lit(rate) * F.col("__p")).drop("__p"))
+        if (m + 1) % checkpoint_every == 0:
+            data = data.checkpoint(eager=True)
+    return BoostedTrees(float(base), rate, trees, list(features))

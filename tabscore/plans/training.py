@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 from tabscore.functions import columns as C
 from tabscore.operators import reports
 from tabscore.operators.encoding import fit_levels, indicator
-from tabscore.operators.pipeline import linear_pipeline, tree_pipeline
+from tabscore.operators.pipeline import ChurnFeatures, linear_pipeline, tree_pipeline
 from tabscore.operators.preparation import PreparedDay, prepare_training_set
 from tabscore.operators.registry import latest_versions
 from tabscore.operators.selection import number_rows, select_smallest_hashes
@@ -34,7 +34,7 @@ from tabscore.operators.training import (
     FOREST_CONFIGS,
     ForestConfig,
     fit_predict,
-    gradient_boosting,
+    boosted_trees,
     importances,
     least_squares,
     random_forest,
@@ -112,10 +112,11 @@ def search_forest_configs(spark: SparkSession, tables_dir: str, day: dt.date | N
 
 
 def train_gradient_boosting(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
-    """Boosted regression trees (100 rounds, rate 0.1, depth 5, subsample 0.8); n, RMSE and R^2 per split."""
+    """Squared-error boosting from the training mean (100 trees, rate 0.1, depth 5, subsample 0.8,
+    seed 42); n, RMSE and R^2 per split."""
     _, _, table = materialized_day(spark, tables_dir, day)
-    _, scored = fit_predict(gradient_boosting(), table.where(F.col("split") == "train"), table, MODEL_FEATURES, LABEL)
-    return _split_metrics(scored)
+    model = boosted_trees(table.where(F.col("split") == "train"), MODEL_FEATURES, LABEL, key="customer_id")
+    return _split_metrics(model.transform(table))
 
 
 def top_feature_importances(spark: SparkSession, tables_dir: str, day: dt.date | None = None, k: int = 10) -> DataFrame:
@@ -174,9 +175,10 @@ def train_select_register(spark: SparkSession, tables_dir: str, day: dt.date | N
                      {"n_estimators": str(cfg.n_trees), "max_depth": None if cfg.max_depth is None else str(cfg.max_depth),
                       "min_samples_split": str(cfg.min_split), "random_state": str(DEFAULT_SEED)}, path))
 
-    gbt, scored = fit_predict(gradient_boosting(), train, table, MODEL_FEATURES, LABEL)
-    tree_pipeline(prep.stats, gbt).write().overwrite().save(f"{models_dir}/gradient_boosting")
-    fits.append(("gradient_boosting", 3, _metrics_of(scored), {"n_estimators": "100", "learning_rate": "0.1",
+    boosted = boosted_trees(train, MODEL_FEATURES, LABEL, key="customer_id")
+    ChurnFeatures(prep.stats).write().overwrite().save(f"{models_dir}/gradient_boosting/preprocessing")
+    boosted.save(f"{models_dir}/gradient_boosting")
+    fits.append(("gradient_boosting", 3, _metrics_of(boosted.transform(table)), {"n_estimators": "100", "learning_rate": "0.1",
                  "max_depth": "5", "subsample": "0.8", "random_state": str(DEFAULT_SEED)},
                  f"{models_dir}/gradient_boosting"))
 

@@ -1,6 +1,7 @@
 """Least squares against numpy, tree sanity, and validation of scoring-request bodies."""
 
 import json
+import math
 import random
 
 import numpy as np
@@ -106,3 +107,27 @@ def test_least_squares_with_large_feature_means(spark):
     ac, yc = a - a.mean(axis=0), y - y.mean()
     beta, *_ = np.linalg.lstsq(ac, yc, rcond=None)
     assert list(model.weights) == pytest.approx(list(beta), rel=1e-7)
+
+
+def test_boosting_starts_from_the_mean_and_reloads(spark, tmp_path):
+    from tabscore.operators.training import BoostedTrees, boosted_trees
+
+    rows, _ = linear_rows(200, seed=9)
+    cols = [f"feature_{i}" for i in range(5)]
+    df = spark.createDataFrame([r + (f"k{i}",) for i, r in enumerate(rows)],
+                               ", ".join(f"{c} double" for c in cols) + ", target double, key string")
+    model = boosted_trees(df, cols, "target", key="key", n_trees=12, depth=3)
+    mean = sum(r[5] for r in rows) / len(rows)
+    assert model.base == pytest.approx(mean)
+    zero_trees = BoostedTrees(model.base, model.rate, [], cols).transform(df).select("prediction").distinct().collect()
+    assert [r.prediction for r in zero_trees] == [pytest.approx(mean)]
+    scored = model.transform(df)
+    rmse = math.sqrt(scored.agg(F.avg((F.col("target") - F.col("prediction")) ** 2)).first()[0])
+    base = math.sqrt(sum((r[5] - mean) ** 2 for r in rows) / len(rows))
+    assert rmse < base
+    model.save(str(tmp_path / "gbt"))
+    again = BoostedTrees.load(str(tmp_path / "gbt")).transform(df)
+    first = {r.key: r.prediction for r in scored.collect()}
+    assert all(abs(first[r.key] - r.prediction) < 1e-12 for r in again.collect())
+    shuffled = boosted_trees(df.repartition(5), cols, "target", key="key", n_trees=12, depth=3).transform(df)
+    assert all(abs(first[r.key] - r.prediction) < 1e-9 for r in shuffled.collect())
