@@ -542,7 +542,58 @@ SELECT d.snapshot_date, count(*) AS rows, count(*) - (SELECT count(*) FROM (SELE
 FROM customer_days d LEFT JOIN corrected c ON c.snapshot_date IS NOT DISTINCT FROM d.snapshot_date
 GROUP BY d.snapshot_date"""
 
+_FEATURE_LIST = "[" + ", ".join(f"'{f}'" for f in MODEL_FEATURES) + "]"
+
+TRAINING_MANIFEST_SQL = ("WITH" + DAYS_CTE + "," + _latest("latest_t", "train_day") + f"""
+SELECT {_FEATURE_LIST} AS feature_columns, {_FEATURE_LIST} AS numeric_columns, 'churn_probability' AS label_col,
+    strftime((SELECT d FROM train_day), 'year=%Y/month=%m/day=%d') AS prepared_partition,
+    (SELECT count(*) FROM latest_t) AS n_rows""")
+
+TRAINING_GATE_SQL = PREPARED_CTES + f""", sizes AS (SELECT count(*) FILTER (WHERE split = 'train') AS n_train,
+    count(*) FILTER (WHERE split = 'test') AS n_test FROM prepared)
+SELECT CAST({len(MODEL_FEATURES)} AS INTEGER) AS n_features, n_train, n_test, {_FEATURE_LIST} AS feature_list,
+    n_train > 0 AND n_test > 0 AS valid,
+    list_filter([CASE WHEN n_train = 0 THEN 'train split is empty' END,
+                 CASE WHEN n_test = 0 THEN 'test split is empty' END], lambda x: x IS NOT NULL) AS errors
+FROM sizes"""
+
+SANITY_CHECK_SQL = ("WITH" + DAYS_CTE + "," + _latest("latest_t", "train_day") + "," + _unscaled("raw_t", "latest_t")
+                    + "," + _stats("stats_t", "raw_t") + "," + _latest("latest_d", "score_day") + "," + RESOLVED_CTE
+                    + """,
+stand_in AS (SELECT * REPLACE (CAST(NULL AS TIMESTAMP) AS timestamp, CAST(NULL AS DOUBLE) AS churn_probability)
+    FROM latest_d ORDER BY customer_id LIMIT 200),""" + _unscaled("raw_s", "stand_in") + ","
+                    + _scaled("prep_s", "raw_s", "stats_t") + f"""
+SELECT count(*) AS rows_scored, count(*) FILTER (WHERE p IS NULL) AS null_scores,
+    count(*) FILTER (WHERE p < 0 OR p > 1) AS out_of_range, avg(p) AS mean_score,
+    CAST((SELECT version FROM resolved) AS INTEGER) AS model_version
+FROM (SELECT {_score(CHAMPION_INTERCEPT, CHAMPION_WEIGHTS)} AS p FROM prep_s)""")
+
+
+def _aligned_indicator(col: str, level: str) -> str:
+    return (f"CASE WHEN EXISTS (SELECT 1 FROM kept_levels k WHERE k.c = '{col}' AND k.level = '{level}') "
+            f"THEN (CASE WHEN {col} = '{level}' THEN 1.0 ELSE 0.0 END) ELSE 0.0 END AS {col}_{level}")
+
+
+ALIGNED_BATCH_SQL = ("WITH" + DAYS_CTE + "," + _latest("latest_d", "score_day") + """,
+batch_levels AS (SELECT 'region' AS c, region AS level FROM latest_d WHERE region IS NOT NULL
+    UNION SELECT 'customer_segment', customer_segment FROM latest_d WHERE customer_segment IS NOT NULL),
+kept_levels AS (SELECT c, level FROM (SELECT *, row_number() OVER (PARTITION BY c ORDER BY level) AS r
+    FROM batch_levels) WHERE r > 1)
+SELECT customer_id, """ + ", ".join(
+    f"CAST(CAST(has_mobile_app AS INTEGER) AS DOUBLE) AS has_mobile_app" if c == "has_mobile_app"
+    else f"CAST({c} AS DOUBLE) AS {c}" for c in RAW) + """,
+    CAST(hour(timestamp) AS DOUBLE) AS hour,
+    """ + _ratio('total_spend_last_30d', 'num_transactions_last_30d + 1') + """ AS spend_per_transaction,
+    """ + ",\n    ".join(_aligned_indicator(c, lv) for c, lv in [
+        ("region", "North"), ("region", "South"), ("region", "West"),
+        ("customer_segment", "Premium"), ("customer_segment", "Standard")]) + """
+FROM latest_d""")
+
 ORACLE_SQL: dict[str, str] = {
+    "feature_manifest": TRAINING_MANIFEST_SQL,
+    "validate_training_set": TRAINING_GATE_SQL,
+    "sanity_score_check": SANITY_CHECK_SQL,
+    "align_columns": ALIGNED_BATCH_SQL,
     "daily_data_quality": DAILY_QUALITY_SQL,
     "validate_records": CHECKED_REQUEST_RECORDS_SQL,
     "score_request_bodies": SCORED_REQUESTS_SQL,
