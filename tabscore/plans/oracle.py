@@ -589,7 +589,19 @@ SELECT customer_id, """ + ", ".join(
         ("customer_segment", "Premium"), ("customer_segment", "Standard")]) + """
 FROM latest_d""")
 
+SUMMARY_DOCUMENT_SQL = SCORING_CTES + """SELECT (SELECT d FROM score_day) AS prediction_date,
+    count(*) AS total_customers, CAST((SELECT version FROM resolved) AS INTEGER) AS model_version,
+    (SELECT stage FROM resolved) AS model_stage,
+    MAP {'Low': count(*) FILTER (WHERE risk_category = 'Low'),
+         'Medium': count(*) FILTER (WHERE risk_category = 'Medium'),
+         'High': count(*) FILTER (WHERE risk_category = 'High')} AS risk_distribution,
+    {'mean': avg(churn_probability), 'std': stddev_samp(churn_probability), 'min': min(churn_probability),
+     'max': max(churn_probability), 'high_risk_count': count(*) FILTER (WHERE churn_probability > 0.7)}
+        AS churn_stats
+FROM predictions"""
+
 ORACLE_SQL: dict[str, str] = {
+    "prediction_summary_document": SUMMARY_DOCUMENT_SQL,
     "feature_manifest": TRAINING_MANIFEST_SQL,
     "validate_training_set": TRAINING_GATE_SQL,
     "sanity_score_check": SANITY_CHECK_SQL,

@@ -13,10 +13,11 @@ from tabscore.schemas import TABLES
 
 
 def normalize(value):
+    """Nested structs and maps become key-sorted (name, value) pairs, lists become tuples."""
     if isinstance(value, Row):
-        return tuple(normalize(v) for v in value)
+        return tuple(sorted((k, normalize(v)) for k, v in value.asDict(recursive=False).items()))
     if isinstance(value, dict):
-        return tuple(normalize(v) for v in value.values())
+        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, decimal.Decimal):
@@ -52,17 +53,22 @@ def same(a, b, tol=1e-6) -> bool:
     return a == b
 
 
+def normalize_row(row) -> tuple:
+    """A result row (Spark Row or DuckDB tuple) as a tuple of normalised column values."""
+    return tuple(normalize(v) for v in row)
+
+
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, [normalize(r) for r in cur.fetchall()]
+    return cols, [normalize_row(r) for r in cur.fetchall()]
 
 
 def mismatches(spark_rows, duck_rows, tol=1e-6, limit=5) -> list[str]:
-    left = sorted((normalize(r) for r in spark_rows), key=sort_key)
+    left = sorted((normalize_row(r) for r in spark_rows), key=sort_key)
     right = sorted(duck_rows, key=sort_key)
     problems = []
     if len(left) != len(right):
