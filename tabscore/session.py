@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -37,25 +36,18 @@ def build_session(master: str | None = None, app_name: str = "tabscore", shuffle
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, read from the session.
+    """The folder for checkpoints and intermediate tables that the driver and every executor can reach.
 
-    On a cluster this must be set (``spark.checkpoint.dir``) to a filesystem every executor
-    can reach.  Only a local-mode session without the setting gets a fresh private folder,
-    which is then registered as its checkpoint folder.
+    That is ``spark.checkpoint.dir``.  Where the setting is absent, a folder inside the session's
+    warehouse, which a cluster shares as well, takes its place and becomes the checkpoint folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
     if not root:
-        if not _is_local(spark):
-            raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder for checkpoints and job outputs")
-        root = tempfile.mkdtemp(prefix="tabscore-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tabscore-work"
         spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)
@@ -67,6 +59,26 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tabscore-runs/{job}/{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, job: str) -> str:
+    """A fresh shared folder for intermediate data; it goes when the application ends."""
+    folder = new_run_folder(spark, job)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def written_table(spark: SparkSession, frame: DataFrame, job: str) -> DataFrame:
+    """``frame`` written as Parquet to a scratch folder and read back.
+
+    Cuts the lineage, so that a lost executor never repeats the work behind it.
+    """
+    folder = f"{scratch_folder(spark, job)}/table"
+    frame.write.option("compression", "zstd").parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def local_path(path: str) -> str | None:
     """The local filesystem path of ``path`` when it is one, else None."""
     if path.startswith("file:"):
