@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 4_000_000
+PIECE_TEXTS = 1 << 16
 _BLOCK = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _WHITE = np.zeros(256, bool)
@@ -48,7 +49,7 @@ class Words:
 
 
 def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[Texts]:
-    """Cuts a string column into runs of whole texts of about ``size`` bytes; null counts as empty."""
+    """Cuts a string column into runs of whole texts, of about ``size`` bytes at most; null counts as empty."""
     column = column.cast(pa.large_binary())
     if column.null_count:
         column = column.fill_null(b"")
@@ -57,7 +58,7 @@ def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[Texts]:
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
+        end = min(row + PIECE_TEXTS, max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1))
         yield Texts(row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
         row = end
 
