@@ -208,3 +208,15 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def near_duplicate_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate groups of all documents."""
     return near_duplicate_groups(spark, spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, and one of rows that are the same."""
+    kept = (near_duplicate_groups(spark, docs.select("doc_id", "text")).filter("kept")
+            .groupBy(F.col("doc_id").alias("_kept")).agg(F.count("*").alias("_n")))
+    kept = written_table(spark, kept, "near_duplicates")
+    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")))
+    if kept.filter("_n > 1").isEmpty():
+        return rows.select(docs.columns)
+    once, again = rows.filter("_n = 1").select(docs.columns), rows.filter("_n > 1").select(docs.columns)
+    return once.union(again.dropDuplicates(["doc_id", "text"]))

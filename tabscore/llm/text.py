@@ -102,3 +102,16 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case
         out[i:j] = (sums[b] - sums[a]) * down[a]
         i = j
     return mix(out)
+
+
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """64-bit hashes of the ``size`` bytes from each place on."""
+    n = len(data) - size + 1
+    out = np.empty(max(0, n), np.uint64)
+    up, down = _power_tables(_BLOCK + size + 1)
+    for lo in range(0, n, _BLOCK):
+        part = data[lo:lo + _BLOCK + size - 1]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_VALUES[part] * up[:len(part)], out=sums[1:])
+        out[lo:lo + _BLOCK] = (sums[size:] - sums[:-size]) * down[:len(part) - size + 1]
+    return mix(out)

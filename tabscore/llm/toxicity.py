@@ -176,3 +176,8 @@ def score_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~in_fold("doc_id"))
     return score_documents(docs, labels).select(
         "doc_id", F.coalesce(in_fold("doc_id"), F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
+    """``docs`` without those that score ``limit`` or more."""
+    return score_documents(docs, labels).filter(F.col("toxicity") < limit).select(docs.columns)
