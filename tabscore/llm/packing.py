@@ -16,6 +16,8 @@ from tabscore.llm.tokens import default_tokenizer, load_encoder
 from tabscore.session import written_table
 
 LENGTH = 2048
+#: Larger than elsewhere: the more text at once, the fewer words to look up.
+PIECE_BYTES = 3_000_000
 #: Pieces that one task packs; enough for the bins left open at the end not to matter.
 PIECES_PER_GROUP = 100_000
 
@@ -61,7 +63,7 @@ def cut_documents(docs: DataFrame, length: int = LENGTH, tokenizer: str | None =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(tokenizer)
         for batch in batches:
-            for texts in pieces(batch.column(1)):
+            for texts in pieces(batch.column(1), PIECE_BYTES):
                 ids, offsets = encoder.encode(texts)
                 keys, rows = batch.column(0).slice(texts.first, len(texts)), ([], [], [], [], [])
                 which = []

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 1_000_000
 PIECE_TEXTS = 1 << 16
 _BLOCK = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
