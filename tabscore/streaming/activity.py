@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 from tabscore.schemas import ACCOUNT_EVENTS
 from tabscore.session import new_run_folder, path_exists, shared_root
 from tabscore.sources.sinks import replace_partitions
-from tabscore.streaming.common import existing, file_stream, run_until_drained
+from tabscore.streaming.common import existing, file_stream, run_until_drained, table_source
 from tabscore.streaming.ingest import append_new_events, clean_batch
 
 FEATURE_COLUMNS = ["user_id", "activity_date", "transaction_count_7d", "avg_transaction_amount", "last_login_days_ago"]
@@ -131,13 +131,12 @@ def update_features(batch: DataFrame, root: str) -> None:
 
 
 def activity_features_stream(spark: SparkSession, tables_dir: str, out_root: str | None = None,
-                             source_folder: str | None = None, file_glob: str | None = "account_events.parquet",
+                             source_folder: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintains the daily activity feature table from the activity stream and returns it once drained."""
     shared_root(spark)
     out_root = out_root or new_run_folder(spark, "activity_features_stream")
-    source = file_stream(spark, source_folder or tables_dir, ACCOUNT_EVENTS,
-                         file_glob if source_folder is None else None, max_files_per_trigger)
+    source = file_stream(spark, source_folder or table_source(tables_dir, "account_events"), ACCOUNT_EVENTS, max_files_per_trigger)
     query = (source.writeStream
              .foreachBatch(lambda batch, batch_id: update_features(batch, out_root))
              .option("checkpointLocation", f"{out_root}/_checkpoints/activity")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabscore.functions.columns import nan_to_null
 from tabscore.schemas import HOURLY_MEASURES
 from tabscore.session import new_run_folder, shared_root
-from tabscore.streaming.common import file_stream, run_until_drained
+from tabscore.streaming.common import file_stream, run_until_drained, table_source
 
 STAT_COLUMNS = ["category", "avg_value", "total_value", "value_count", "avg_value_squared"]
 
@@ -32,7 +32,7 @@ def finish(sums: DataFrame) -> DataFrame:
 
 
 def category_stats_stream(spark: SparkSession, tables_dir: str, out_root: str | None = None,
-                          source_folder: str | None = None, file_glob: str | None = "hourly_measures.parquet",
+                          source_folder: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keeps the per-category statistics table current as measurements stream in.
 
@@ -41,8 +41,7 @@ def category_stats_stream(spark: SparkSession, tables_dir: str, out_root: str |
     """
     shared_root(spark)
     out_root = out_root or new_run_folder(spark, "category_stats_stream")
-    source = file_stream(spark, source_folder or tables_dir, HOURLY_MEASURES,
-                         file_glob if source_folder is None else None, max_files_per_trigger)
+    source = file_stream(spark, source_folder or table_source(tables_dir, "hourly_measures"), HOURLY_MEASURES, max_files_per_trigger)
     target = f"{out_root}/category_stats"
 
     def publish(batch: DataFrame, batch_id: int) -> None:

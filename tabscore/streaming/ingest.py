@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabscore.functions.columns import normalized_token
 from tabscore.schemas import ACCOUNT_EVENTS
 from tabscore.session import new_run_folder
-from tabscore.streaming.common import existing, file_stream, run_until_drained
+from tabscore.streaming.common import existing, file_stream, run_until_drained, table_source
 
 EVENT_COLUMNS = [f.name for f in ACCOUNT_EVENTS.fields] + ["event_date"]
 
@@ -54,7 +54,7 @@ def ingest_stream(spark: SparkSession, source: DataFrame, store: str, checkpoint
 
 
 def account_events_stream_ingest(spark: SparkSession, tables_dir: str, out_root: str | None = None,
-                                 source_folder: str | None = None, file_glob: str | None = "account_events.parquet",
+                                 source_folder: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingests the activity stream (by default the account_events file of ``tables_dir``) and returns
     the clean event table."""
@@ -62,8 +62,7 @@ def account_events_stream_ingest(spark: SparkSession, tables_dir: str, out_root:
 
     shared_root(spark)
     out_root = out_root or new_run_folder(spark, "account_events_stream_ingest")
-    source = file_stream(spark, source_folder or tables_dir, ACCOUNT_EVENTS,
-                         file_glob if source_folder is None else None, max_files_per_trigger)
+    source = file_stream(spark, source_folder or table_source(tables_dir, "account_events"), ACCOUNT_EVENTS, max_files_per_trigger)
     store = f"{out_root}/events"
     ingest_stream(spark, source, store, f"{out_root}/_checkpoints/ingest")
     return spark.read.parquet(store).select(*EVENT_COLUMNS)
