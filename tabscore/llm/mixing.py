@@ -75,7 +75,6 @@ def place_documents(spark: SparkSession, sized: DataFrame, weights: Sequence[flo
     """
     sized = written_table(spark, sized.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS))), "mixing")
     # a source's documents are dealt to salts; each salt's stretch of the stream follows the last one's
-    sized = written_table(spark, sized, "mixing")
     salts = sized.groupBy("source", "_salt").agg(F.sum("size").alias("words"), F.count("*").alias("n"))
     sources = salts.groupBy("source").agg(F.sum("words").alias("source_size")).toPandas()
     sources = sources.sort_values("source", key=lambda s: s.map(lambda x: (x is None, x or ""))).reset_index(drop=True)
