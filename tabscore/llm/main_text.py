@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tabscore.llm.text import small_batches
+
 #: Elements whose text is never part of an article.
 FURNITURE = frozenset(
     "head script style noscript template nav footer aside form button select textarea input label iframe "
@@ -137,7 +139,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     kinds = dict(pages.dtypes)
-    return pages.select("page_id", "url", "html").mapInArrow(extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string, n_chars long")
+    return pages.select("page_id", "url", "html").transform(small_batches).mapInArrow(extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string, n_chars long")
 
 
 def extract_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:

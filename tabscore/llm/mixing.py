@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabscore.llm.text import find_words, mix, pieces
+from tabscore.llm.text import find_words, mix, pieces, small_batches
 from tabscore.session import written_table
 
 WEIGHTS = (5, 2, 1)
@@ -119,9 +119,9 @@ def draw_blocks(spark: SparkSession, sources: pd.DataFrame, seed: int = 0, cap:
                     block = permute(slot[slot // n == turn] % n, n, hash((seed, row.source_no, turn)))
                     yield pd.DataFrame({"source_no": np.full(len(block), row.source_no, np.int32), "block": block})
 
-    counts = spark.range(shards).mapInPandas(draw, "shard long, source_no int, n long")
+    counts = spark.range(shards).transform(small_batches).mapInPandas(draw, "shard long, source_no int, n long")
     numbered = counts.withColumn("first", F.sum("n").over(Window.partitionBy("source_no").orderBy("shard")) - F.col("n"))
-    return (numbered.mapInPandas(take, "source_no int, block long")
+    return (numbered.transform(small_batches).mapInPandas(take, "source_no int, block long")
             .groupBy("source_no", "block").agg(F.count("*").alias("times")))
 
 
@@ -176,7 +176,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, weights: Sequence[floa
                 kept = kept.set_column(count, "n_chars", pc.utf8_length(kept.column("text")).cast(pa.int64()))
             yield kept
 
-    return taken.mapInArrow(cut, docs.schema)
+    return taken.transform(small_batches).mapInArrow(cut, docs.schema)
 
 
 def mix_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:

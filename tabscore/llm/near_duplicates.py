@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.llm.components import connected_components
-from tabscore.llm.text import Texts, find_words, hash_spans, mix, pieces
+from tabscore.llm.text import Texts, find_words, hash_spans, mix, pieces, small_batches
 from tabscore.session import written_table
 
 SHINGLE_WORDS = 4
@@ -93,7 +93,7 @@ def _sketch(docs: DataFrame) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * BANDS), bands)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), pa.array(sizes), keys.take(at), lists.take(at), last.take(at)], ["doc_id", "n_shingles", "set_key", "bands", "signature"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(small_batches).mapInArrow(sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary")
 
 
 def _sets_of(spark: SparkSession, docs: DataFrame, classes: DataFrame, keys: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def _sets_of(spark: SparkSession, docs: DataFrame, classes: DataFrame, keys: Dat
                     yield pa.RecordBatch.from_arrays([pa.array(_set_keys(sets, begins[:-1]), pa.binary()), pa.array(rows, pa.binary())], ["set_key", "shingles"])
 
     return written_table(spark, docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_wanted")), "left_semi").select("text")
-                         .mapInArrow(read_sets, "set_key binary, shingles binary").dropDuplicates(["set_key"]), "near_duplicates")
+                         .transform(small_batches).mapInArrow(read_sets, "set_key binary, shingles binary").dropDuplicates(["set_key"]), "near_duplicates")
 
 
 def _linked(spark: SparkSession, docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def _linked(spark: SparkSession, docs: DataFrame, classes: DataFrame, pairs: Dat
 
     low, high = (sets.select(F.col("set_key").alias(x), F.col("shingles").alias(f"{x}_set")) for x in ("low", "high"))
     return (pairs.join(high, "high").join(low, "low").select("low", "high", "low_set", "high_set")
-            .mapInArrow(compare, "low binary, high binary"))
+            .transform(small_batches).mapInArrow(compare, "low binary, high binary"))
 
 
 def _join_apart(group: pd.DataFrame) -> pd.DataFrame:

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabscore.llm.text import small_batches
 from tabscore.session import written_table
 
 SCALE = 256
@@ -44,7 +45,7 @@ def _distinct(rows: DataFrame, most: int) -> DataFrame:
             batch = batch.assign(key=[np.asarray(v, "<i8").tobytes() for v in batch["vector"]]).drop_duplicates(["key", "vec_id"])
             yield batch.sort_values("vec_id").groupby("key").head(most)[["vector", "vec_id"]]
 
-    return (rows.mapInPandas(few, "vector array<long>, vec_id long").groupBy("vector")
+    return (rows.transform(small_batches).mapInPandas(few, "vector array<long>, vec_id long").groupBy("vector")
             .agg(F.slice(F.array_sort(F.collect_set("vec_id")), 1, most).alias("ids")))
 
 
@@ -71,7 +72,7 @@ def top_scores(spark: SparkSession, queries: DataFrame, data: DataFrame, k: int
             squares = np.maximum((x**2).sum(axis=1)[:, None] - 2 * x @ pivots.T + (pivots**2).sum(axis=1), 0)
             yield batch.assign(cell=squares.argmin(axis=1), distance=np.sqrt(squares.min(axis=1)))
 
-    cells = written_table(spark, asked.mapInPandas(place, "vector array<long>, cell long, distance double"), "nearest")
+    cells = written_table(spark, asked.transform(small_batches).mapInPandas(place, "vector array<long>, cell long, distance double"), "nearest")
     radius = np.full(n_cells, -1.0)
     for row in cells.groupBy("cell").agg(F.max("distance").alias("radius")).collect():  # a row for each cell
         radius[row.cell] = row.radius
@@ -84,7 +85,7 @@ def top_scores(spark: SparkSession, queries: DataFrame, data: DataFrame, k: int
             best = -np.sort(-np.vstack([best, bounds]), axis=0)[:k + 1]
         yield pd.DataFrame({"cell": np.tile(np.arange(n_cells), len(best)), "bound": best.ravel()})
 
-    bounds = (data.select("vector").mapInPandas(low, "cell long, bound double").groupBy("cell")
+    bounds = (data.select("vector").transform(small_batches).mapInPandas(low, "cell long, bound double").groupBy("cell")
               .agg(F.sort_array(F.collect_list("bound"), False).alias("best")).select("cell", F.get("best", F.lit(k)).alias("least")))
     least = np.full(n_cells, -np.inf)  # fewer vectors than asked for: all are needed
     for row in bounds.filter("least is not null").collect():
@@ -98,7 +99,7 @@ def top_scores(spark: SparkSession, queries: DataFrame, data: DataFrame, k: int
             row, cell = np.nonzero((upper >= least - 1) & (radius >= 0))
             yield batch.iloc[row].assign(cell=cell)
 
-    near = data.mapInPandas(copy, "vector array<long>, ids array<long>, cell long").withColumn("block", F.pmod(F.xxhash64("vector"), F.lit(n_blocks).cast("long")))
+    near = data.transform(small_batches).mapInPandas(copy, "vector array<long>, ids array<long>, cell long").withColumn("block", F.pmod(F.xxhash64("vector"), F.lit(n_blocks).cast("long")))
     dealt = cells.select("vector", "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("block"))
 
     def solve(asked_here: pd.DataFrame, near_here: pd.DataFrame) -> pd.DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.llm.text import pieces
+from tabscore.llm.text import pieces, small_batches
 from tabscore.llm.tokens import default_tokenizer, load_encoder
 from tabscore.session import written_table
 
@@ -77,7 +77,7 @@ def cut_documents(docs: DataFrame, length: int = LENGTH, tokenizer: str | None =
                 kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
                 yield pa.RecordBatch.from_arrays([keys.take(pa.array(which)), *map(pa.array, rows, kinds)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(small_batches).mapInArrow(
         encode, "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long")
 
 

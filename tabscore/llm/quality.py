@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.llm.text import Texts, find_words, hash_spans, mix, pieces
+from tabscore.llm.text import Texts, find_words, hash_spans, mix, pieces, small_batches
 from tabscore.session import written_table
 
 MIN_WORDS = 50
@@ -116,7 +116,7 @@ def train(docs: DataFrame) -> LanguageModel:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["gram", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").transform(small_batches).mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     table = counts.toPandas().sort_values("gram")  # at most 2^24 rows
     return LanguageModel.fit(table["gram"].to_numpy(np.int64), table["n"].to_numpy(np.int64))
 
@@ -182,7 +182,7 @@ def judge_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 own = batch.slice(texts.first, len(texts))
                 yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("lang"), *map(pa.array, columns.values())], ["doc_id", "lang", *columns])
 
-    measured = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text").mapInArrow(
+    measured = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text").transform(small_batches).mapInArrow(
         measure, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = written_table(spark, measured.withColumn("base_failed", failed), "quality")

@@ -7,7 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+#: How much Spark hands to Python at once, in bytes; a longer row goes alone.
+BATCH_BYTES = 4 << 20
+_BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 PIECE_BYTES = 1_000_000
 PIECE_TEXTS = 1 << 16
 _BLOCK = 1 << 19
@@ -48,6 +52,16 @@ class Words:
     per_text: np.ndarray
 
 
+def small_batches(frame: DataFrame) -> DataFrame:
+    """``frame``, to be mapped in Python by batches of ``BATCH_BYTES``, or what its session has set.
+
+    Spark otherwise counts rows alone, and 10,000 long texts don't fit in a worker's memory.
+    """
+    if frame.sparkSession.conf.get(_BATCH_CONF, None) is None:
+        frame.sparkSession.conf.set(_BATCH_CONF, str(BATCH_BYTES))
+    return frame
+
+
 def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[Texts]:
     """Cuts a string column into runs of whole texts, of about ``size`` bytes at most; null counts as empty."""
     column = column.cast(pa.large_binary())

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabscore.llm.text import mix, pieces
+from tabscore.llm.text import mix, pieces, small_batches
 from tabscore.llm.tokens import default_tokenizer, load_encoder
 from tabscore.session import scratch_folder
 
@@ -131,7 +131,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, end
 
     (docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
      .repartitionByRange("key").sortWithinPartitions("key", "text")
-     .mapInArrow(encode, _SHARD).write.option("compression", "zstd").parquet(folder))
+     .transform(small_batches).mapInArrow(encode, _SHARD).write.option("compression", "zstd").parquet(folder))
 
 
 def _arrow_schema() -> pa.Schema:
@@ -167,7 +167,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                     pa.array([zlib.crc32(reader.document(p)) for p in at.tolist()], pa.int64()),
                 ], ["key", "part", "shard", "begin", "n_tokens", "ids_crc32"])
 
-    found = shards.mapInArrow(look_up, "key long, part int, shard int, begin long, n_tokens long, ids_crc32 long")
+    found = shards.transform(small_batches).mapInArrow(look_up, "key long, part int, shard int, begin long, n_tokens long, ids_crc32 long")
     return (found.join(starts, ["part", "shard"])
             .select("key", (F.col("base") + F.col("begin")).alias("start"), "n_tokens", "ids_crc32"))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.llm.text import Texts, find_words, hash_spans, mix, pieces
+from tabscore.llm.text import Texts, find_words, hash_spans, mix, pieces, small_batches
 
 #: The most labelled texts used for fitting, in the order of a hash of their ids.
 FIT_ROWS = 20_000
@@ -133,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     sizes = chosen.agg(F.sum("toxic"), F.count("*")).first()
     n_toxic, n_clean = max(1, sizes[0] or 0), max(1, sizes[1] - (sizes[0] or 0))
-    found = (sample.mapInArrow(mine, "pattern long, n_toxic long, n_clean long").groupBy("pattern")
+    found = (sample.transform(small_batches).mapInArrow(mine, "pattern long, n_toxic long, n_clean long").groupBy("pattern")
              .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
              .filter((F.col("n_toxic") >= max(MIN_TOXIC_TEXTS, MIN_TOXIC_SHARE * n_toxic)) & (F.col("n_toxic") / n_toxic > MIN_RATIO * (F.col("n_clean") + 0.5) / n_clean))
              .orderBy(F.desc(F.col("n_toxic") - F.col("n_clean")), "pattern").limit(MAX_VOTERS).toPandas())
@@ -145,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                 bits = np.packbits(votes(texts, voters), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in bits], pa.binary())], ["votes"])
 
-    rows = [bytes(r.votes) for r in sample.mapInArrow(ask, "votes binary").collect()] if len(voters) else []
+    rows = [bytes(r.votes) for r in sample.transform(small_batches).mapInArrow(ask, "votes binary").collect()] if len(voters) else []
     if not rows:
         return ToxicityModel(voters[:0], np.array([0.0, 0.0, -5.0]))
     cast = np.unpackbits(np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1), axis=1)[:, :len(voters)].astype(bool)
@@ -162,7 +162,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
             values = [model.score(texts) for texts in pieces(batch.column("text"))]
             yield batch.append_column("toxicity", pa.array(np.concatenate(values) if values else [], pa.float64()))
 
-    return docs.mapInArrow(score, docs.select("*", F.lit(0.0).alias("toxicity")).schema)
+    return docs.transform(small_batches).mapInArrow(score, docs.select("*", F.lit(0.0).alias("toxicity")).schema)
 
 
 def in_fold(key: str, folds: int = 5) -> Column:
