@@ -73,7 +73,7 @@ def place_documents(spark: SparkSession, sized: DataFrame, weights: Sequence[flo
 
     Sources go by code point, null last, and take ``weights`` in turn.
     """
-    sized = written_table(spark, sized.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS))), "mixing")
+    sized = sized.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)))
     # a source's documents are dealt to salts; each salt's stretch of the stream follows the last one's
     salts = sized.groupBy("source", "_salt").agg(F.sum("size").alias("words"), F.count("*").alias("n"))
     sources = salts.groupBy("source").agg(F.sum("words").alias("source_size")).toPandas()
