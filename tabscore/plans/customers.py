@@ -26,7 +26,7 @@ from tabscore.operators.validation import validate_training_set as validate_trai
 from tabscore.plans.defaults import DEFAULT_SEED, busiest_days
 from tabscore.schemas import CATEGORICAL_INPUTS, FLOAT_COLUMNS, LABEL, MODEL_FEATURES, NUMERIC_INPUTS, RAW_INPUTS
 from tabscore.session import new_run_folder
-from tabscore.sources.sinks import read_training_set, replace_partitions, write_json_document, write_training_set
+from tabscore.sources.sinks import read_training_set, replace_day, replace_partitions, write_json_document, write_training_set
 from tabscore.sources.tables import read_table, read_with_fallback as read_with_fallback_op
 
 
@@ -274,11 +274,11 @@ def ingest_customer_day(spark: SparkSession, tables_dir: str, day: dt.date | Non
     age = F.col("age")
     reason = F.when(age.isNull(), "missing age").when(~age.between(*AGE_RANGE), "age out of range")
     checked = kept.withColumn("_reason", reason).checkpoint(eager=True)
-    replace_partitions(checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"),
-                       f"{out_root}/quarantine", ["snapshot_date"])
+    replace_day(checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"),
+                f"{out_root}/quarantine", "snapshot_date", day)
     accepted = with_hour_and_spend_ratio(checked.where(F.col("_reason").isNull()).drop("_reason"))
     columns = accepted.columns
-    replace_partitions(accepted, f"{out_root}/prepared", ["snapshot_date"])
+    replace_day(accepted, f"{out_root}/prepared", "snapshot_date", day)
     return (spark.read.parquet(f"{out_root}/prepared").where(F.col("snapshot_date") == F.lit(day))
             .select(*columns))
 

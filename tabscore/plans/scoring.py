@@ -28,7 +28,7 @@ from tabscore.operators.scaling import ScalerStats
 from tabscore.operators.scoring import PREDICTION_COLUMNS, LinearModel, score_ab, score_prepared
 from tabscore.plans.defaults import CHALLENGER, CHAMPION, DEFAULT_MODEL_NAME, busiest_days, day_counts
 from tabscore.session import new_run_folder, path_exists
-from tabscore.sources.sinks import append_parquet, replace_partitions, write_json_document
+from tabscore.sources.sinks import append_parquet, replace_day, replace_partitions, write_json_document
 from tabscore.sources.tables import read_table
 
 
@@ -83,9 +83,9 @@ def publish_day(scored: ScoredDay, out_root: str, k: int = 10) -> dict[str, str]
     m = scored.model
     write_json_document(reports.summary_document(written, scored.day, m.version, m.stage),
                         f"{paths['summary']}/prediction_date={scored.day.isoformat()}")
-    replace_partitions(reports.high_risk(written), paths["alerts"], ["prediction_date"])
-    replace_partitions(reports.top_risk_customers(written, k).withColumn("prediction_date", F.lit(scored.day)),
-                       paths["top_risk"], ["prediction_date"])
+    replace_day(reports.high_risk(written), paths["alerts"], "prediction_date", scored.day)
+    replace_day(reports.top_risk_customers(written, k).withColumn("prediction_date", F.lit(scored.day)),
+                paths["top_risk"], "prediction_date", scored.day)
     return paths
 
 

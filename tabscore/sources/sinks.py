@@ -29,6 +29,17 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> s
     return path
 
 
+def replace_day(df: DataFrame, path: str, column: str, day: dt.date) -> str:
+    """Replaces one day's partition with ``df``, all of that day, also when ``df`` is empty.
+
+    Dynamic overwrite leaves a partition alone that gets no rows, so an empty result is written to it.
+    """
+    if not df.isEmpty():
+        return replace_partitions(df, path, [column])
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
+    return path
+
+
 def append_parquet(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> str:
     writer = df.write.mode("append")
     if partition_cols:
