@@ -1,7 +1,6 @@
 """Turns a table of raw documents into packed training sequences.
 
-Each stage takes what its predecessor kept and returns documents; the last returns the pieces of the
-documents with their places in sequences of tokens.
+Each stage takes what its predecessor kept and returns documents; the last returns the sequences of tokens.
 """
 
 from __future__ import annotations
@@ -9,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.llm import mixing, near_duplicates, packing, repeats, toxicity
-from tabscore.session import written_table
+from tabscore.session import new_run_folder, written_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +29,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.packed_documents(spark, docs)
+    return packing.packed_sequences(spark, docs)
 
 
 STAGES = [
@@ -42,9 +41,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents in ``sf_dir``, each stage's result written before the next starts."""
+def run(spark: SparkSession, sf_dir: str, out_root: str | None = None) -> DataFrame:
+    """All stages over the documents in ``sf_dir``, each stage's result written before the next starts.
+
+    The sequences stay in ``out_root``; what the other stages wrote goes when the application ends.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         docs = written_table(spark, stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
-    return docs
+    folder = f"{out_root or new_run_folder(spark, 'pipeline')}/sequences"
+    STAGES[-1][1](spark, docs, sf_dir).write.option("compression", "zstd").parquet(folder)
+    return spark.read.parquet(folder)

@@ -58,6 +58,24 @@ def test_packing_places_every_token_once(spark, docs, texts):
     assert rows["length"].sum() == sum(len(encoder.encode(t or "", add_special_tokens=False).ids) + 1 for _, t in texts)
 
 
+def test_packed_sequences_hold_every_document(spark, docs, texts, scratch_dir):
+    places = packing.packed_documents(spark, docs.select("doc_id", "text"), scratch_dir)
+    sequences = spark.read.parquet(f"{scratch_dir}/sequences").collect()
+    found = {}
+    for row in sequences:
+        ids = np.frombuffer(row.ids, "<u4")
+        assert len(ids) == sum(p.length for p in row.pieces) <= packing.LENGTH
+        for p in row.pieces:
+            found.setdefault((p.doc_id, p.start), []).append(ids[p.offset:p.offset + p.length].tolist())
+    encoder, want = load_encoder(default_tokenizer()).tokenizer, {}
+    for key, text in texts:
+        ids = [*encoder.encode(text or "", add_special_tokens=False).ids, 0]
+        for start in range(0, len(ids), packing.LENGTH):
+            want.setdefault((key, start), []).append(ids[start:start + packing.LENGTH])
+    assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in want.items()}
+    assert len({r.sequence_id for r in sequences}) == len(sequences) and places.count() == sum(map(len, want.values()))
+
+
 def test_targets_share_by_weight_up_to_the_cap():
     assert mixing.target_sizes([100, 100, 100], [5, 2, 1]) == pytest.approx([187.5, 75, 37.5])
     assert mixing.target_sizes([10, 100, 100], [5, 2, 1]) == pytest.approx([30, 120, 60])
