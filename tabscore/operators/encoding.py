@@ -5,31 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 10_000
 
+def smallest_levels(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
+    """The first value of each column by Unicode code point; null without values."""
+    return df.agg(*[F.min(F.col(c).cast("string")).alias(c) for c in columns]).first().asDict()
 
-def fit_levels(df: DataFrame, columns: list[str], drop_first: bool = False,
-               max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Distinct non-null values of each column, compared exactly and sorted by Unicode code point.
+
+def level_table(df: DataFrame, columns: list[str], drop_first: bool = False) -> DataFrame:
+    """(column_name, level) for the distinct non-null values of each column, compared exactly.
 
     With ``drop_first`` the first level of each column is left out, as a reference level.
-    Only the distinct values reach the driver; more than ``max_levels`` of them is an error,
-    since such a column is an identifier rather than a category.
     """
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level"))
                                 for c in columns])).alias("p")
-    rows = (df.select(pairs).select("p.column_name", "p.level").where(F.col("level").isNotNull())
-            .distinct().limit(max_levels * len(columns) + 1).collect())
+    levels = df.select(pairs).select("p.column_name", "p.level").where(F.col("level").isNotNull())
+    if drop_first:
+        for c, first in smallest_levels(df, columns).items():
+            levels = levels.where((F.col("column_name") != c) | (F.col("level") != F.lit(first))) if first is not None else levels
+    return levels.distinct()
+
+
+def fit_levels(df: DataFrame, columns: list[str], drop_first: bool = False) -> dict[str, list[str]]:
+    """The levels of ``level_table`` by column, sorted by Unicode code point, for a table with a column per level."""
     levels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
+    for r in level_table(df, columns, drop_first).collect():
         levels[r["column_name"]].append(r["level"])
-    for c, values in levels.items():
-        if len(values) > max_levels:
-            raise ValueError(f"column {c!r} has more than {max_levels} distinct values")
-        values.sort()
-        if drop_first and values:
-            del values[0]
-    return levels
+    return {c: sorted(values) for c, values in levels.items()}
 
 
 def indicator(column: str, level: str, dtype: str = "int") -> Column:
@@ -47,12 +48,18 @@ def one_hot(df: DataFrame, levels: dict[str, list[str]], dtype: str = "int", dro
     return out.drop(*levels.keys()) if drop_source else out
 
 
-def one_hot_long(df: DataFrame, key: str | list[str], levels: dict[str, list[str]]) -> DataFrame:
-    """Long form of the indicators: one row per (key, column_name, level) with ``indicator`` 0/1."""
+def one_hot_long(df: DataFrame, key: str | list[str], levels: DataFrame | dict[str, list[str]],
+                 columns: list[str] | None = None) -> DataFrame:
+    """Long form of the indicators: one row per (key, column_name, level) with ``indicator`` 0/1.
+
+    ``levels`` is what ``fit_levels`` gives, or the ``level_table`` of ``columns``, of any length.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(lv).alias("level"), indicator(c, lv).alias("indicator"))
-               for c, lvs in levels.items() for lv in lvs]
-    if not entries:
-        return df.select(*keys, F.lit(None).cast("string").alias("column_name"),
-                         F.lit(None).cast("string").alias("level"), F.lit(None).cast("int").alias("indicator")).limit(0)
-    return df.select(*keys, F.explode(F.array(*entries)).alias("e")).select(*keys, "e.column_name", "e.level", "e.indicator")
+    if isinstance(levels, dict):
+        columns = list(levels)
+        pairs = [(c, lv) for c, lvs in levels.items() for lv in lvs]
+        levels = df.sparkSession.createDataFrame(pairs, "column_name string, level string")
+    values = F.struct(*[F.col(c).cast("string").alias(c) for c in columns]).alias("_values")
+    own = F.coalesce(*[F.when(F.col("column_name") == c, F.col("_values")[c]) for c in columns])
+    return (df.select(*keys, values).crossJoin(levels)
+            .select(*keys, "column_name", "level", F.when(own == F.col("level"), 1).otherwise(0).alias("indicator")))

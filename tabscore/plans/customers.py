@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tabscore.functions import columns as C
 from tabscore.operators import cleaning
-from tabscore.operators.encoding import fit_levels, indicator, indicator_name, one_hot_long
+from tabscore.operators.encoding import indicator, indicator_name, level_table, one_hot_long, smallest_levels
 from tabscore.operators.preparation import (
     classify_columns,
     customers_of_day,
@@ -161,9 +161,9 @@ def _one_hot_frozen(spark: SparkSession, tables_dir: str, drop_first: bool, fit_
                     apply_day: dt.date | None) -> DataFrame:
     fit_day, apply_day = _days(spark, tables_dir, fit_day, apply_day)
     df = customers(spark, tables_dir)
-    levels = fit_levels(df.where(F.col("snapshot_date") == F.lit(fit_day)), CATEGORICAL_INPUTS, drop_first)
+    levels = level_table(df.where(F.col("snapshot_date") == F.lit(fit_day)), CATEGORICAL_INPUTS, drop_first)
     rows = customers_of_day(df, apply_day)
-    return one_hot_long(rows, "customer_id", levels)
+    return one_hot_long(rows, "customer_id", levels, CATEGORICAL_INPUTS)
 
 
 def one_hot_drop_first(spark: SparkSession, tables_dir: str, fit_day: dt.date | None = None,
@@ -187,10 +187,11 @@ def align_columns(spark: SparkSession, tables_dir: str, day: dt.date | None = No
     """
     day = day or _days(spark, tables_dir, None, None)[1]
     rows = with_hour_and_spend_ratio(customers_of_day(customers(spark, tables_dir), day))
-    levels = fit_levels(rows, CATEGORICAL_INPUTS, drop_first=True)
     available = {c: (F.col(c).cast("int") if c == "has_mobile_app" else F.col(c)).cast("double")
                  for c in RAW_INPUTS + ["hour", "spend_per_transaction"]}
-    available.update({indicator_name(c, lv): indicator(c, lv, "double") for c, lvs in levels.items() for lv in lvs})
+    for c, first in smallest_levels(rows, CATEGORICAL_INPUTS).items():  # a level that the batch lacks is 0 anyway
+        trained = [f.removeprefix(f"{c}_") for f in MODEL_FEATURES if f.startswith(f"{c}_")]
+        available.update({indicator_name(c, lv): indicator(c, lv, "double") for lv in trained if lv != first})
     return rows.select("customer_id", *[available.get(f, F.lit(0.0)).alias(f) for f in MODEL_FEATURES])
 
 

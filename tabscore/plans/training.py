@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 
 from tabscore.functions import columns as C
 from tabscore.operators import reports
-from tabscore.operators.encoding import fit_levels, indicator
+from tabscore.operators.encoding import level_table
 from tabscore.operators.pipeline import ChurnFeatures, linear_pipeline, tree_pipeline
 from tabscore.operators.preparation import PreparedDay, prepare_training_set
 from tabscore.operators.registry import latest_versions
@@ -233,14 +233,13 @@ def hourly_value_regression(spark: SparkSession, tables_dir: str, seed: int = DE
     order = [F.col(c).asc_nulls_first() for c in ["timestamp", "user_id", "value", "category"]]
     numbered = number_rows(log, order)
     rows = numbered.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    levels = fit_levels(log, ["category"], drop_first=False)["category"]
-    # Levels differ only in case or spacing ('a' and 'A'), so indicator columns are named by position.
-    indicators = {f"category_level_{i}": indicator("category", lv, "double") for i, lv in enumerate(levels)}
-    features = ["hour", "day_of_week", "is_weekend", *indicators]
-    data = rows.select("row_id", "timestamp", "value", "category",
-                       C.hour_of_day("timestamp").alias("hour"), C.day_of_week("timestamp").alias("day_of_week"),
-                       C.is_weekend("timestamp").alias("is_weekend"),
-                       *[expr.alias(name) for name, expr in indicators.items()])
+    levels = number_rows(level_table(log, ["category"]), [F.col("level")], "category_level").drop("column_name")
+    n_levels = max(levels.count(), 1)
+    data = rows.join(levels, F.col("category") == F.col("level"), "left").select(
+        "row_id", "timestamp", "value", "category",
+        C.hour_of_day("timestamp").alias("hour"), C.day_of_week("timestamp").alias("day_of_week"),
+        C.is_weekend("timestamp").alias("is_weekend"),
+        F.coalesce("category_level", F.lit(n_levels)).cast("double").alias("category_level"))
     data = data.withColumn("__h", F.md5(F.concat(F.lit(f"{seed}:"), F.col("row_id").cast("string"))))
     n = data.count()
     quota = -(-n // 5)
@@ -249,9 +248,15 @@ def hourly_value_regression(spark: SparkSession, tables_dir: str, seed: int = DE
     out_root = out_root or new_run_folder(spark, "hourly_value_regression")
     write_parquet(data, f"{out_root}/dataset")
     data = spark.read.parquet(f"{out_root}/dataset")
-    data = VectorAssembler(inputCols=features, outputCol="features").transform(data)
+    from pyspark.ml.feature import OneHotEncoder
     from pyspark.ml.regression import RandomForestRegressor
 
+    # One indicator per level, as sparse vectors; the last number stands for a missing category and has none.
+    data = data.withMetadata("category_level", {"ml_attr": {"type": "nominal", "num_vals": n_levels + 1}})
+    data = OneHotEncoder(inputCol="category_level", outputCol="indicators").fit(data).transform(data)
+    features = ["hour", "day_of_week", "is_weekend", "indicators"]
+    data = VectorAssembler(inputCols=features, outputCol="features").transform(data).drop("indicators")
+
     n_train = n - quota
     forest = RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="all", seed=seed,
                                    minInstancesPerNode=max(min_leaf_rows, int(min_leaf_share * n_train)),

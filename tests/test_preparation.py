@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tabscore.operators import cleaning
 from tabscore.operators.dedup import latest_per_key
-from tabscore.operators.encoding import fit_levels, one_hot, one_hot_long
+from tabscore.operators.encoding import fit_levels, level_table, one_hot, one_hot_long
 from tabscore.operators.preparation import prepare_rows, prepare_training_set
 from tabscore.operators.scaling import fit_scaler
 from tabscore.operators.selection import exact_fraction_flags, hash_split, number_rows
+from tabscore.plans.customers import align_columns
 from tabscore.schemas import CUSTOMER_DAYS, MODEL_FEATURES
 
 DAY = dt.date(2025, 2, 3)
@@ -65,6 +66,24 @@ def test_one_hot_long_full_levels_sum_to_one_when_seen(spark):
     assert sums == {"CUST_000003": 1, "CUST_000004": 0}
 
 
+def test_any_number_of_levels(spark):
+    many = table(spark, [customer(1, region="North")]).drop("region").crossJoin(
+        spark.range(10_050).select(F.format_string("r%05d", "id").alias("region")))
+    levels = level_table(many, ["region"], drop_first=True)
+    rows = one_hot_long(table(spark, [customer(1, region="r10049"), customer(2, region="r00000")]), "customer_id", levels, ["region"])
+    assert rows.count() == 2 * 10_049
+    assert [(r.customer_id, r.level) for r in rows.where("indicator = 1").collect()] == [("CUST_000001", "r10049")]
+
+
+def test_alignment_with_any_number_of_levels(spark, scratch_dir):
+    some = table(spark, [customer(1, region="South"), customer(2, region="North")])
+    more = table(spark, [customer(3)]).crossJoin(spark.range(10_050)).withColumns(
+        {"customer_id": F.format_string("more%05d", "id"), "region": F.format_string("r%05d", "id")}).drop("id")
+    some.union(more).write.parquet(f"{scratch_dir}/customer_days.parquet")
+    rows = align_columns(spark, scratch_dir, DAY).where("region_North + region_South > 0").collect()
+    assert [(r.customer_id, r.region_South) for r in rows] == [("CUST_000001", 1.0)]  # North is the first level
+
+
 def test_scaler_population_deviation_and_constant_column(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "x double, c double")
     stats = fit_scaler(df, ["x", "c"])
