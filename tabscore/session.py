@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_scratch_folders: list[str] = []
 
 
 def build_session(master: str | None = None, app_name: str = "tabscore", shuffle_partitions: int | None = None,
@@ -66,9 +67,23 @@ def scratch_folder(spark: SparkSession, job: str) -> str:
     file_system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _scratch_folders.append(folder)
     return folder
 
 
+def scratch_folders() -> list[str]:
+    """The scratch folders that this process has made and not deleted, oldest first."""
+    return list(_scratch_folders)
+
+
+def delete_scratch(spark: SparkSession, folders: list[str]) -> None:
+    """Deletes those of ``folders`` that ``scratch_folder`` made, once nothing reads them any more."""
+    for folder in [f for f in folders if f in _scratch_folders]:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _scratch_folders.remove(folder)
+
+
 def written_table(spark: SparkSession, frame: DataFrame, job: str) -> DataFrame:
     """``frame`` written as Parquet to a scratch folder and read back.
 
