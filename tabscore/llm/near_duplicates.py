@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.llm.components import connected_components
-from tabscore.llm.text import Texts, find_words, hash_spans, mix, pieces, small_batches
+from tabscore.llm.text import Texts, find_words, free_name, hash_spans, mix, pieces, small_batches
 from tabscore.session import written_table
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: Two sets with a similarity of 0.8 share a band of 4 but for a chance of 5 in 10^8.
 BANDS, ROWS = 32, 4
@@ -76,12 +76,12 @@ def _set_keys(sets: np.ndarray, begins: np.ndarray) -> list[bytes]:
     return [row.tobytes() for row in np.stack(halves, axis=1)]
 
 
-def _sketch(docs: DataFrame) -> DataFrame:
+def _sketch(docs: DataFrame, words_each: int) -> DataFrame:
     """doc_id, n_shingles, set_key, bands and signature of each row; the last three are null for empty sets."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in pieces(batch.column(1)):
-                sets, begins = shingle_sets(texts)
+                sets, begins = shingle_sets(texts, words_each)
                 sizes = np.diff(begins)
                 full = np.flatnonzero(sizes)
                 place = np.full(len(texts), -1)
@@ -96,14 +96,14 @@ def _sketch(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").transform(small_batches).mapInArrow(sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary")
 
 
-def _sets_of(spark: SparkSession, docs: DataFrame, classes: DataFrame, keys: DataFrame) -> DataFrame:
+def _sets_of(spark: SparkSession, docs: DataFrame, classes: DataFrame, keys: DataFrame, words_each: int) -> DataFrame:
     """set_key and shingles (binary) of the sets in ``keys``, read from one text of each."""
     wanted = written_table(spark, classes.join(keys, "set_key", "left_semi").select(F.col("doc_id").alias("_wanted")).distinct(), "near_duplicates")
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in pieces(batch.column(0)):
-                sets, begins = shingle_sets(texts)
+                sets, begins = shingle_sets(texts, words_each)
                 begins = np.append(begins[:-1][np.diff(begins) > 0], len(sets))
                 if len(begins) > 1:
                     rows = [sets[a:b].tobytes() for a, b in zip(begins[:-1].tolist(), begins[1:].tolist(), strict=True)]
@@ -113,10 +113,10 @@ def _sets_of(spark: SparkSession, docs: DataFrame, classes: DataFrame, keys: Dat
                          .transform(small_batches).mapInArrow(read_sets, "set_key binary, shingles binary").dropDuplicates(["set_key"]), "near_duplicates")
 
 
-def _linked(spark: SparkSession, docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+def _linked(spark: SparkSession, docs: DataFrame, classes: DataFrame, pairs: DataFrame, words_each: int) -> DataFrame:
     """Those of ``pairs`` (low, high: set keys) whose full sets are similar enough."""
     pairs = written_table(spark, pairs, "near_duplicates")
-    sets = _sets_of(spark, docs, classes, pairs.select(F.explode(F.array("low", "high")).alias("set_key")).distinct())
+    sets = _sets_of(spark, docs, classes, pairs.select(F.explode(F.array("low", "high")).alias("set_key")).distinct(), words_each)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,13 +162,13 @@ def _join_apart(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["low", "high"])
 
 
-def _links_across(spark: SparkSession, docs: DataFrame, classes: DataFrame, shared: DataFrame, found: DataFrame) -> DataFrame:
+def _links_across(spark: SparkSession, docs: DataFrame, classes: DataFrame, shared: DataFrame, found: DataFrame, words_each: int) -> DataFrame:
     """Further links between texts that share a band but have no chain in ``found`` so far."""
     placed = shared.join(found, F.col("set_key") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_key"))
     apart = (placed.groupBy("band", "key").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b")
              .select("band", "key"))
     placed = written_table(spark, placed.join(apart, ["band", "key"]).select("band", "key", "set_key", "component", "n"), "near_duplicates")
-    sets = _sets_of(spark, docs, classes, placed.select("set_key").distinct()).join(classes.select("set_key", "bands", "signature"), "set_key")
+    sets = _sets_of(spark, docs, classes, placed.select("set_key").distinct(), words_each).join(classes.select("set_key", "bands", "signature"), "set_key")
     # each block of a band's texts meets every other and itself
     blocks = F.ceil(2 * F.col("n") / BLOCK_TEXTS).cast("int")
     dealt = placed.withColumn("block", F.pmod(F.xxhash64("set_key"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -176,24 +176,24 @@ def _links_across(spark: SparkSession, docs: DataFrame, classes: DataFrame, shar
             .groupBy("band", "key", "a", "b").applyInPandas(_join_apart, "low binary, high binary").distinct())
 
 
-def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words_each: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of each row of ``docs`` (doc_id, text).
 
-    Links join texts whose sets of 4-word shingles, without case, have at least 80% in common; a
+    Links join texts whose sets of ``words_each``-word shingles, without case, have at least 80% in common; a
     shorter text is one shingle, and texts without words link with nothing.  component_id is the least
     doc_id reachable, and that document is kept.  Equal sets count as one text all along.  In each band
     all texts are first compared with one of them; then those that no chain of links joins yet.
     """
-    sketches = written_table(spark, _sketch(docs), "near_duplicates")
+    sketches = written_table(spark, _sketch(docs, words_each), "near_duplicates")
     classes = written_table(spark, sketches.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("signature").alias("signature")), "near_duplicates")
     entries = classes.select("set_key", "n_shingles", F.posexplode("bands").alias("band", "key"))
     heads = entries.groupBy("key").agg(F.min("set_key").alias("low"), F.count("*").alias("n")).filter("n > 1")
     shared = written_table(spark, entries.join(heads, "key"), "near_duplicates")
     pairs = shared.filter("set_key != low").select("low", F.col("set_key").alias("high")).distinct()
-    links = written_table(spark, _linked(spark, docs, classes, pairs), "near_duplicates")
+    links = written_table(spark, _linked(spark, docs, classes, pairs, words_each), "near_duplicates")
     found = written_table(spark, connected_components(spark, links), "near_duplicates")
-    more = written_table(spark, _links_across(spark, docs, classes, shared.filter("n > 2"), found), "near_duplicates")  # two have been compared
+    more = written_table(spark, _links_across(spark, docs, classes, shared.filter("n > 2"), found, words_each), "near_duplicates")  # two have been compared
     if not more.isEmpty():
         found = connected_components(spark, links.union(more))
 
@@ -206,17 +206,18 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The near-duplicate groups of all documents."""
-    return near_duplicate_groups(spark, spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
+    """The near-duplicate groups of all documents by shingles of four words."""
+    return near_duplicate_groups(spark, spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"), 4)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, and one of rows that are the same."""
+    key, copies = free_name(docs, "kept"), free_name(docs, "copies")
     kept = (near_duplicate_groups(spark, docs.select("doc_id", "text")).filter("kept")
-            .groupBy(F.col("doc_id").alias("_kept")).agg(F.count("*").alias("_n")))
+            .groupBy(F.col("doc_id").alias(key)).agg(F.count("*").alias(copies)))
     kept = written_table(spark, kept, "near_duplicates")
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")))
-    if kept.filter("_n > 1").isEmpty():
-        return rows.select(docs.columns)
-    once, again = rows.filter("_n = 1").select(docs.columns), rows.filter("_n > 1").select(docs.columns)
+    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col(key)))
+    if kept.filter(F.col(copies) > 1).isEmpty():
+        return rows.drop(key, copies)
+    once, again = (rows.filter(some).drop(key, copies) for some in (F.col(copies) == 1, F.col(copies) > 1))
     return once.union(again.dropDuplicates(["doc_id", "text"]))

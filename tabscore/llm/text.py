@@ -52,6 +52,14 @@ class Words:
     per_text: np.ndarray
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``frame`` has it in any case."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def small_batches(frame: DataFrame) -> DataFrame:
     """``frame``, to be mapped in Python by batches of ``BATCH_BYTES``, or what its session has set.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.llm.text import Texts, find_words, hash_spans, mix, pieces, small_batches
+from tabscore.llm.text import Texts, find_words, free_name, hash_spans, mix, pieces, small_batches
 
 #: The most labelled texts used for fitting, in the order of a hash of their ids.
 FIT_ROWS = 20_000
@@ -60,27 +60,30 @@ def votes(texts: Texts, voters: np.ndarray) -> np.ndarray:
     return found
 
 
-def label_model(found: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Each text's probability of being toxic, from the votes alone, by expectation-maximisation.
+def label_model(found: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
+    """The probability of being toxic for each combination of votes, from the votes alone, by expectation-maximisation.
 
+    ``counts`` says how many texts have each combination.
     A voter speaks or abstains; only that all abstain speaks for a clean text.
     Voters that agree beyond what the labels explain share one voice: a voter's weight is one over
     the sum of its squared correlations with all voters, itself included, given the label.
     """
-    x, silent = found.astype(float), ~found.any(axis=1)
+    x, silent, n = found.astype(float), ~found.any(axis=1), counts.sum()
     p = np.clip(x.sum(axis=1) / 3, 0.01, 0.95)
     weights = np.ones(x.shape[1])
     for step in range(rounds):
-        share = np.clip(p.mean(), 1e-4, 1 - 1e-4)
-        hit = (p @ x + 0.5) / (p.sum() + 1)
-        false = ((1 - p) @ x + 0.5) / ((1 - p).sum() + 1)
-        quiet = (p @ silent + 0.5) / (p.sum() + 1), ((1 - p) @ silent + 0.5) / ((1 - p).sum() + 1)
+        toxic, clean = p * counts, (1 - p) * counts
+        share = np.clip(toxic.sum() / n, 1e-4, 1 - 1e-4)
+        hit = (toxic @ x + 0.5) / (toxic.sum() + 1)
+        false = (clean @ x + 0.5) / (clean.sum() + 1)
+        quiet = (toxic @ silent + 0.5) / (toxic.sum() + 1), (clean @ silent + 0.5) / (clean.sum() + 1)
         logit = np.log(share / (1 - share)) + x @ (weights * np.log(hit / false)) + silent * np.log(quiet[0] / quiet[1])
         p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
         if step == rounds // 2:
             rest = x - np.outer(p, hit) - np.outer(1 - p, false)
-            rest /= np.sqrt((rest**2).mean(axis=0)) + 1e-9
-            weights = 1 / np.maximum(1, ((rest.T @ rest / len(rest)) ** 2).sum(axis=1))
+            rest *= np.sqrt(counts / n)[:, None]
+            rest /= np.sqrt(np.einsum("ij,ij->j", rest, rest)) + 1e-9
+            weights = 1 / np.maximum(1, ((rest.T @ rest) ** 2).sum(axis=1))
     return p
 
 
@@ -98,13 +101,13 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(_inputs(votes(texts, self.voters)) @ self.weights, -30, 30)))
 
 
-def _logistic(x: np.ndarray, target: np.ndarray, ridge: float = 1.0, rounds: int = 25) -> np.ndarray:
-    """Logistic regression on probabilities, by Newton's method."""
+def _logistic(x: np.ndarray, target: np.ndarray, counts: np.ndarray, ridge: float = 1.0, rounds: int = 25) -> np.ndarray:
+    """Logistic regression on probabilities, by Newton's method, each row standing for so many equal ones."""
     weights, penalty = np.zeros(x.shape[1]), ridge * np.eye(x.shape[1])
     penalty[-1, -1] = 1e-6
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + penalty, x.T @ (target - p) - penalty @ weights)
+        step = np.linalg.solve((x * (counts * (p * (1 - p) + 1e-9))[:, None]).T @ x + penalty, x.T @ (counts * (target - p)) - penalty @ weights)
         weights += np.clip(step, -4, 4)
         if np.abs(step).max() < 1e-6:
             break
@@ -145,24 +148,29 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                 bits = np.packbits(votes(texts, voters), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in bits], pa.binary())], ["votes"])
 
-    rows = [bytes(r.votes) for r in sample.transform(small_batches).mapInArrow(ask, "votes binary").collect()] if len(voters) else []
+    # texts with the same votes are one row; most have none
+    rows = sample.transform(small_batches).mapInArrow(ask, "votes binary").groupBy("votes").count().orderBy("votes").collect() if len(voters) else []
     if not rows:
         return ToxicityModel(voters[:0], np.array([0.0, 0.0, -5.0]))
-    cast = np.unpackbits(np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1), axis=1)[:, :len(voters)].astype(bool)
-    return ToxicityModel(voters, _logistic(_inputs(cast), label_model(cast)))
+    cast = np.unpackbits(np.frombuffer(b"".join(bytes(r.votes) for r in rows), np.uint8).reshape(len(rows), -1), axis=1)[:, :len(voters)].astype(bool)
+    counts = np.array([r["count"] for r in rows], float)
+    return ToxicityModel(voters, _logistic(_inputs(cast), label_model(cast, counts), counts))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with toxicity, from 0 to 1.  Null and empty texts get the score of a text without votes;
-    without toxic labels all scores are near 0."""
+def score_documents(docs: DataFrame, labels: DataFrame, name: str = "toxicity") -> DataFrame:
+    """``docs`` with a column ``name``, the toxicity from 0 to 1.
+
+    Whole texts are scored, however long.  Null and empty ones get the score of a text without votes, repeated
+    rows the same score each; without toxic labels all scores are near 0.
+    """
     model = train(docs, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [model.score(texts) for texts in pieces(batch.column("text"))]
-            yield batch.append_column("toxicity", pa.array(np.concatenate(values) if values else [], pa.float64()))
+            yield batch.append_column(name, pa.array(np.concatenate(values) if values else [], pa.float64()))
 
-    return docs.transform(small_batches).mapInArrow(score, docs.select("*", F.lit(0.0).alias("toxicity")).schema)
+    return docs.transform(small_batches).mapInArrow(score, docs.select("*", F.lit(0.0).alias(name)).schema)
 
 
 def in_fold(key: str, folds: int = 5) -> Column:
@@ -180,4 +188,5 @@ def score_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
     """``docs`` without those that score ``limit`` or more."""
-    return score_documents(docs, labels).filter(F.col("toxicity") < limit).select(docs.columns)
+    name = free_name(docs, "toxicity")
+    return score_documents(docs, labels, name).filter(F.col(name) < limit).drop(name)

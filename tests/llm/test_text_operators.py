@@ -104,7 +104,7 @@ def test_near_duplicates_match_all_pairs(spark, docs, texts):
     for i, (key, _) in enumerate(texts):
         least = min((k for g, (k, _) in zip(group, texts, strict=True) if g == group[i] and k is not None), default=None)
         want.append((key, len(sets[i]), least, key == least))
-    got = near_duplicates.near_duplicate_groups(spark, docs.select("doc_id", "text")).collect()
+    got = near_duplicates.near_duplicate_groups(spark, docs.select("doc_id", "text"), 4).collect()
     assert sorted(map(tuple, got), key=order) == sorted(want, key=order)
 
 
