@@ -50,7 +50,9 @@ class Encoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # hashes of known words in order, and each one's place in the arrays below: a dict would take ten times as much
+        self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.stored: list[tuple[int, ...]] = []
         self.lengths = np.zeros(1 << 16, np.int64)
         self.begins = np.zeros(1 << 16, np.int64)
         self.pool = np.zeros(1 << 18, np.uint32)
@@ -78,9 +80,15 @@ class Encoder:
             for first in range(0, len(pairs), _WORDS_AT_ONCE):
                 some, batch = zip(*pairs[first:first + _WORDS_AT_ONCE], strict=True)
                 self._store(some, *self._encode_words(list(batch), parts))
+        added = np.array([h for some in self.stored for h in some], np.uint64)
+        order = np.argsort(added)
+        at = np.searchsorted(self.known, added[order])
+        self.places = np.insert(self.places, at, len(self.known) + order)
+        self.known = np.insert(self.known, at, added[order])
+        self.stored = []
 
     def _store(self, hashes: tuple[int, ...], ids: np.ndarray, lengths: np.ndarray) -> None:
-        n, end = len(self.known), self.used + len(ids)
+        n, end = len(self.known) + sum(map(len, self.stored)), self.used + len(ids)
         while n + len(hashes) > len(self.lengths):
             self.lengths, self.begins = (np.concatenate([x, np.zeros_like(x)]) for x in (self.lengths, self.begins))
         while end > len(self.pool):
@@ -89,7 +97,7 @@ class Encoder:
         self.begins[n:n + len(hashes)] = self.used + np.cumsum(lengths) - lengths
         self.pool[self.used:end] = ids
         self.used = end
-        self.known.update(zip(hashes, range(n, n + len(hashes)), strict=True))
+        self.stored.append(hashes)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and one offset more than texts."""
@@ -102,11 +110,13 @@ class Encoder:
         distinct, example, which = np.unique(hash_spans(texts.data, words.starts, words.ends), return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > KNOWN_WORDS:
             self._forget()
-        hashes = distinct.tolist()
-        new = [i for i, h in enumerate(hashes) if h not in self.known]
-        raw = texts.data.tobytes()
-        self._learn([hashes[i] for i in new], [raw[a:b].decode() for a, b in zip(words.starts[example[new]].tolist(), words.ends[example[new]].tolist(), strict=True)] if new else [])
-        slots = np.fromiter(map(self.known.__getitem__, hashes), np.int64, len(hashes))[which]
+        at = np.searchsorted(self.known, distinct)
+        new = np.flatnonzero(np.append(self.known, distinct[-1:] + np.uint64(1))[at] != distinct)
+        if len(new):
+            raw, example = texts.data.tobytes(), example[new]
+            self._learn(distinct[new].tolist(), [raw[a:b].decode() for a, b in zip(words.starts[example].tolist(), words.ends[example].tolist(), strict=True)])
+            at = np.searchsorted(self.known, distinct)
+        slots = self.places[at][which]
         lengths = self.lengths[slots]
         ends = np.cumsum(lengths)
         ids = self.pool[np.repeat(self.begins[slots] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
