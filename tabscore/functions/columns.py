@@ -99,10 +99,18 @@ def low_engagement(opens: str | Column) -> Column:
     return F.when(nan_to_null(opens) < 2, 1).otherwise(0)
 
 
-def clip_to_long(x: str | Column, lo: float, hi: float) -> Column:
-    """Clamp to [lo, hi] then truncate toward zero; null stays null."""
-    x = nan_to_null(x)
-    return F.when(x.isNotNull(), F.least(F.greatest(x, F.lit(lo)), F.lit(hi)).cast("long"))
+def clip_to_long(x: str | Column, lo: int | None = None, hi: int | None = None) -> Column:
+    """Clamped to lo..hi where these are given, then without its fraction.
+
+    Null, NaN, infinite values and those too large for the type become null, never a bound.
+    """
+    x = finite_or_null(as_col(x).cast("double")).try_cast("bigint") if lo is None and hi is None else as_col(x)
+    present = finite_or_null(x.cast("double")).isNotNull()
+    if lo is not None:
+        x = F.greatest(x, F.lit(lo))
+    if hi is not None:
+        x = F.least(x, F.lit(hi))
+    return F.when(present, x.try_cast("bigint"))
 
 
 def risk_category(p: str | Column) -> Column:

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from tabscore.operators.preparation import scaled_feature_columns
 from tabscore.operators.scaling import ScalerStats
 from tabscore.operators.scoring import LinearModel
+from tabscore.operators.training import BoostedTrees
 from tabscore.schemas import MODEL_FEATURES
+from tabscore.session import path_exists
 
 
 class ChurnFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -71,6 +73,19 @@ def tree_pipeline(stats: ScalerStats, regressor_model, features: list[str] = MOD
     return PipelineModel(stages=[ChurnFeatures(stats), assembler, regressor_model])
 
 
+def save_boosted(stats: ScalerStats, model: BoostedTrees, path: str) -> None:
+    """Saves boosted trees, which aren't a pipeline stage, with their preprocessing beside them."""
+    model.save(path)
+    ChurnFeatures(stats).save(f"{path}/preprocessing")
+
+
+def score_with_saved(path: str, rows: DataFrame) -> DataFrame:
+    """Raw snapshot rows with the ``prediction`` of the model saved at ``path``, of whatever kind it is."""
+    if path_exists(rows.sparkSession, f"{path}/preprocessing"):
+        return BoostedTrees.load(path).transform(ChurnFeatures.load(f"{path}/preprocessing").transform(rows))
+    return score_with_pipeline(PipelineModel.load(path), rows)
+
+
 def score_with_pipeline(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Raw snapshot rows with the model's ``prediction`` added (vector columns dropped)."""
     out = model.transform(rows)

@@ -98,6 +98,11 @@ def version_best_models(runs: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def deployment_status(tags: list) -> str:
+    """The value of a version's deployment_status tag, 'unknown' where it has none."""
+    return next((t["value"] for t in tags or () if t["key"] == "deployment_status"), None) or "unknown"
+
+
 def _tag(key: str, value: Column) -> Column:
     return F.struct(F.lit(key).alias("key"), value.alias("value"))
 

@@ -236,6 +236,14 @@ def validate_training_set(spark: SparkSession, tables_dir: str, day: dt.date | N
     return validate_training_set_op(prep.table, MODEL_FEATURES)
 
 
+def clip_to_int(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer attributes as whole numbers in their valid ranges; one row per snapshot row."""
+    return read_table(spark, tables_dir, "customer_days").select(
+        "customer_id", "snapshot_date", C.clip_to_long("age", 18, 80).alias("age"),
+        C.clip_to_long("credit_score", 300, 850).alias("credit_score"), C.clip_to_long("num_products", 1, 10).alias("num_products"),
+        C.clip_to_long("email_opens_last_30d").alias("email_opens_last_30d"))
+
+
 def head_sample(spark: SparkSession, tables_dir: str, day: dt.date | None = None, n: int = 5) -> DataFrame:
     """The first ``n`` rows of one day's prepared set by customer id."""
     _, prep = prepared(spark, tables_dir, day)

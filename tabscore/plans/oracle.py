@@ -87,7 +87,7 @@ def _band(p: str) -> str:
 
 
 RESOLVED_CTE = """
-resolved AS (SELECT version, stage FROM model_versions WHERE model_name = 'customer_churn_model'
+resolved AS (SELECT version, coalesce(list_filter(tags, lambda t: t.key = 'deployment_status')[1].value, 'unknown') AS stage FROM model_versions WHERE model_name = 'customer_churn_model'
     ORDER BY len(list_filter(tags, lambda t: t.key = 'stage' AND t.value = 'staging')) > 0 DESC, version DESC LIMIT 1)"""
 
 SCORING_CTES = ("WITH" + DAYS_CTE + "," + _latest("latest_t", "train_day") + "," + _unscaled("raw_t", "latest_t")
@@ -163,6 +163,41 @@ BACKFILLED_SCORES_SQL = ALL_DAYS_CTES + f"""SELECT prediction_date, customer_id,
     CAST((SELECT version FROM resolved) AS INTEGER) AS model_version, (SELECT stage FROM resolved) AS model_stage,
     {_band('churn_probability')} AS risk_category FROM all_scored"""
 
+REGION_SHIFT_SQL = ALL_DAYS_CTES + """, regional AS (SELECT s.prediction_date, l.region, count(*) AS customers,
+    avg(s.churn_probability) AS mean_score FROM all_scored s
+    JOIN all_latest l ON l.customer_id = s.customer_id AND l.snapshot_date = s.prediction_date GROUP BY ALL)
+SELECT r.*, r.mean_score - t.mean_score AS shift FROM regional r
+LEFT JOIN regional t ON t.region IS NOT DISTINCT FROM r.region AND t.prediction_date = (SELECT d FROM train_day)"""
+
+BECAME_HIGH_RISK_SQL = ALL_DAYS_CTES + """SELECT prediction_date, customer_id, churn_probability, previous_date, previous_score FROM (
+    SELECT *, lag(prediction_date) OVER w AS previous_date, lag(churn_probability) OVER w AS previous_score FROM all_scored
+    WINDOW w AS (PARTITION BY customer_id ORDER BY prediction_date))
+WHERE churn_probability > 0.7 AND (previous_score IS NULL OR previous_score <= 0.7)"""
+
+CLIPPED_ATTRIBUTES_SQL = f"""SELECT customer_id, snapshot_date,
+    CASE WHEN age IS NOT NULL THEN least(greatest(age, 18), 80) END AS age,
+    CASE WHEN credit_score IS NOT NULL THEN least(greatest(credit_score, 300), 850) END AS credit_score,
+    least(greatest(num_products, 1), 10) AS num_products,
+    CAST(trunc({_finite('email_opens_last_30d')}) AS BIGINT) AS email_opens_last_30d FROM customer_days"""
+
+_DRIFT_NUMBERS = ", ".join(f"('{c}', {_finite(c)}, NULL)" for c in NUMERIC)
+_DRIFT_TEXTS = ", ".join(f"('{c}', NULL, CAST({c} AS VARCHAR))" for c in ["region", "customer_segment", "has_mobile_app"])
+INPUT_DRIFT_SQL = "WITH" + DAYS_CTE + "," + _ALL_DAYS + f""",
+long AS (SELECT snapshot_date, v.feature, v.number, v.text FROM all_latest, LATERAL (VALUES {_DRIFT_NUMBERS}, {_DRIFT_TEXTS}) v(feature, number, text)),
+counts AS (SELECT snapshot_date, feature, number, text, count(*) AS n FROM long GROUP BY ALL),
+sizes AS (SELECT snapshot_date, feature, sum(n) AS n, coalesce(sum(n) FILTER (WHERE number IS NOT NULL OR text IS NOT NULL), 0) AS present FROM counts GROUP BY ALL),
+shares AS (SELECT c.snapshot_date, c.feature, number, text, c.n / present AS share FROM counts c JOIN sizes USING (snapshot_date, feature)
+    WHERE number IS NOT NULL OR text IS NOT NULL),
+gaps AS (SELECT snapshot_date, feature, number, text, sum(share) AS gap FROM (SELECT * FROM shares UNION ALL
+    SELECT z.snapshot_date, s.feature, number, text, -share FROM shares s JOIN sizes z USING (feature)
+    WHERE s.snapshot_date = (SELECT d FROM train_day)) GROUP BY ALL),
+running AS (SELECT *, sum(gap) OVER (PARTITION BY snapshot_date, feature ORDER BY number) AS up_to FROM gaps),
+drifts AS (SELECT snapshot_date, feature, CASE WHEN max(number) IS NULL THEN sum(abs(gap)) / 2 ELSE max(abs(up_to)) END AS drift FROM running GROUP BY ALL)
+SELECT z.snapshot_date, z.feature, 1 - z.present / z.n AS missing_share,
+    CASE WHEN z.present > 0 AND b.present > 0 THEN drift END AS drift
+FROM sizes z JOIN sizes b ON b.feature = z.feature AND b.snapshot_date = (SELECT d FROM train_day)
+LEFT JOIN drifts d ON d.snapshot_date = z.snapshot_date AND d.feature = z.feature"""
+
 # The prepared training day: statistics fitted on all of the day's rows, hash-ranked test split.
 PREPARED_CTES = ("WITH" + DAYS_CTE + "," + _latest("latest_t", "train_day") + "," + _unscaled("raw_t", "latest_t")
                  + "," + _stats("stats_t", "raw_t") + "," + _scaled("prep_t", "raw_t", "stats_t") + """,
@@ -601,6 +636,10 @@ SUMMARY_DOCUMENT_SQL = SCORING_CTES + """SELECT (SELECT d FROM score_day) AS pre
 FROM predictions"""
 
 ORACLE_SQL: dict[str, str] = {
+    "score_drift_by_region": REGION_SHIFT_SQL,
+    "new_high_risk_customers": BECAME_HIGH_RISK_SQL,
+    "clip_to_int": CLIPPED_ATTRIBUTES_SQL,
+    "feature_drift_report": INPUT_DRIFT_SQL,
     "prediction_summary_document": SUMMARY_DOCUMENT_SQL,
     "feature_manifest": TRAINING_MANIFEST_SQL,
     "validate_training_set": TRAINING_GATE_SQL,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.operators import registry as R
+from tabscore.session import new_run_folder
+from tabscore.sources.model_store import ModelStore
 from tabscore.sources.tables import read_table
 
 
@@ -31,9 +33,13 @@ def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.select_best_model(_runs(spark, tables_dir)).drop("artifact_uri")
 
 
-def version_best_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-version rows for each name's latest winner, tagged ready and staging."""
-    return R.version_best_models(_runs(spark, tables_dir), _versions(spark, tables_dir))
+def version_best_models(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Registers each name's latest winner as its next version, tagged ready and staging.
+
+    The rows are appended to the ``ModelStore`` in ``out_root``, from which a later run counts on.
+    """
+    store = ModelStore(spark, out_root or new_run_folder(spark, "version_best_models"), _versions(spark, tables_dir))
+    return store.append_versions(R.version_best_models(_runs(spark, tables_dir), store.versions()))
 
 
 def resolve_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabscore.functions.columns import risk_category
 from tabscore.operators import reports
 from tabscore.operators.dedup import latest_per_key
 from tabscore.operators.preparation import (
@@ -23,7 +24,8 @@ from tabscore.operators.preparation import (
     prepare_training_set,
     scaled_feature_columns,
 )
-from tabscore.operators.registry import resolve_by_stage, resolve_by_tag
+from tabscore.operators.pipeline import score_with_saved
+from tabscore.operators.registry import deployment_status, resolve_by_stage, resolve_by_tag
 from tabscore.operators.scaling import ScalerStats
 from tabscore.operators.scoring import PREDICTION_COLUMNS, LinearModel, score_ab, score_prepared
 from tabscore.plans.defaults import CHALLENGER, CHAMPION, DEFAULT_MODEL_NAME, busiest_days, day_counts
@@ -45,12 +47,12 @@ class ScoredDay:
 
 def resolve_model_by_tag(spark: SparkSession, tables_dir: str, model: LinearModel,
                          model_name: str = DEFAULT_MODEL_NAME) -> LinearModel:
-    """``model`` stamped with the version chosen by tag (and that version's registry stage)."""
+    """``model`` stamped with the version chosen by tag (and that version's deployment status)."""
     versions = read_table(spark, tables_dir, "model_versions").where(F.col("model_name") == model_name)
-    chosen = resolve_by_tag(versions, extra=("stage",)).first()
+    chosen = resolve_by_tag(versions, extra=("tags",)).first()
     if chosen is None:
         raise LookupError(f"model {model_name!r} has no registered version")
-    return model.with_version(int(chosen["version"]), chosen["stage"])
+    return model.with_version(int(chosen["version"]), deployment_status(chosen["tags"]))
 
 
 def score_day(spark: SparkSession, tables_dir: str, scoring_day: dt.date | None = None,
@@ -309,7 +311,6 @@ def score_customer_file(spark: SparkSession, csv_path: str, stats: ScalerStats,
     The file is parsed with the snapshot schema; each row is prepared with the training
     statistics independently of the other rows, so a one-row file scores like the full file.
     """
-    from tabscore.functions.columns import risk_category
     from tabscore.schemas import CUSTOMER_DAYS
     from tabscore.sources.sinks import write_csv
     from tabscore.sources.tables import read_csv
@@ -324,22 +325,15 @@ def score_customer_file(spark: SparkSession, csv_path: str, stats: ScalerStats,
     return scored
 
 
-def score_day_with_saved_model(spark: SparkSession, tables_dir: str, model_path: str, version: int | None,
-                               stage: str | None, scoring_day: dt.date | None = None) -> DataFrame:
-    """Scores one day's customers with a saved ``PipelineModel`` (preprocessing included), then stamps
-    the version, stage and date and bands the scores, as the weekly job does."""
-    from pyspark.ml import PipelineModel
-
-    from tabscore.functions.columns import risk_category
-    from tabscore.operators.pipeline import score_with_pipeline
-
-    customers = read_table(spark, tables_dir, "customer_days")
-    scoring_day = scoring_day or busiest_days(customers)[1]
-    scored = score_with_pipeline(PipelineModel.load(model_path), customers_of_day(customers, scoring_day))
+def score_with_saved_model(model_path: str, customers: DataFrame, day: dt.date, version: int | None, stage: str | None) -> DataFrame:
+    """Scores one day's customers with a saved model (preprocessing included), then stamps the version, stage
+    and date and bands the scores, as the weekly job does."""
+    scored = score_with_saved(model_path, customers_of_day(customers, day))
     return scored.select(
         "customer_id",
         F.col("prediction").alias("churn_probability"),
         F.lit(version).cast("int").alias("model_version"),
         F.lit(stage).cast("string").alias("model_stage"),
-        F.lit(scoring_day).cast("date").alias("prediction_date"),
-    ).withColumn("risk_category", risk_category("churn_probability"))
+        F.lit(day).cast("date").alias("prediction_date"),
+        risk_category("prediction").alias("risk_category"),
+    )

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +29,9 @@ from pyspark.sql.types import (
 from tabscore.functions import columns as C
 from tabscore.operators import reports
 from tabscore.operators.encoding import level_table
-from tabscore.operators.pipeline import ChurnFeatures, linear_pipeline, tree_pipeline
+from tabscore.operators.pipeline import linear_pipeline, save_boosted, tree_pipeline
 from tabscore.operators.preparation import PreparedDay, prepare_training_set
-from tabscore.operators.registry import latest_versions
+from tabscore.operators.registry import deployment_status
 from tabscore.operators.selection import number_rows, select_smallest_hashes
 from tabscore.operators.training import (
     FOREST_CONFIGS,
@@ -41,9 +44,11 @@ from tabscore.operators.training import (
 )
 from tabscore.operators.validation import validate_training_set
 from tabscore.plans.defaults import DEFAULT_MODEL_NAME, DEFAULT_SEED, busiest_days
+from tabscore.plans.scoring import read_predictions, score_with_saved_model
 from tabscore.schemas import LABEL, MODEL_FEATURES
 from tabscore.session import new_run_folder
-from tabscore.sources.sinks import read_training_set, write_csv, write_parquet, write_training_set
+from tabscore.sources.model_store import ModelStore
+from tabscore.sources.sinks import read_training_set, replace_day, write_csv, write_parquet, write_training_set
 from tabscore.sources.tables import read_table
 
 SPLIT_METRICS = StructType([StructField("split", StringType()), StructField("n", LongType()),
@@ -140,85 +145,109 @@ def _metrics_of(scored: DataFrame) -> dict[str, dict[str, float]]:
     return {r["split"]: r.asDict() for r in reports.regression_metrics(scored, LABEL, "prediction").collect()}
 
 
-def train_select_register(spark: SparkSession, tables_dir: str, day: dt.date | None = None,
-                          model_name: str = DEFAULT_MODEL_NAME, out_root: str | None = None,
-                          forest_configs: tuple[ForestConfig, ...] = FOREST_CONFIGS) -> DataFrame:
-    """Weekly training: validate, fit linear, forests and boosting, record runs, select and register.
+@dataclass
+class Candidate:
+    """A fitted and saved model with its metrics per split."""
+
+    run_id: str
+    model_type: str
+    ordinal: int
+    params: dict[str, str | None]
+    metrics: dict[str, dict[str, float]]
 
-    Each fitted model is saved as a ``PipelineModel`` that starts with the day's preprocessing,
-    together with its input signature, before any run or version row is written; the winner's
-    version row is appended last, by this single writer.
+
+def train_and_register(store: ModelStore, customers: DataFrame, day: dt.date, model_name: str,
+                       forest_configs: tuple[ForestConfig, ...] = FOREST_CONFIGS,
+                       boosting_rounds: int = 100) -> tuple[list[Candidate], Candidate, int]:
+    """Trains every candidate model on ``day``, saves them and registers the best one's next version.
+
+    Each model is saved with the day's preprocessing and its input signature; then the runs are recorded,
+    and the winner's version row comes last.  Returns the best candidate of each algorithm, the winner and its
+    version.
     """
-    out_root = out_root or new_run_folder(spark, "train_select_register")
-    day, prep, table = materialized_day(spark, tables_dir, day, out_root)
+    spark = store.spark
+    prep = prepare_training_set(customers, day)
+    write_training_set(prep.table, f"{store.root}/training_sets")
+    table = read_training_set(spark, f"{store.root}/training_sets", day).select(
+        "customer_id", "snapshot_date", *MODEL_FEATURES, LABEL, "split")
     gate = validate_training_set(table, MODEL_FEATURES).first()
     if not gate["valid"]:
         raise ValueError(f"training set for {day} failed validation: {gate['errors']}")
-    models_dir = f"{out_root}/models"
-    prep.stats.to_dataframe(spark).write.mode("overwrite").parquet(f"{models_dir}/preprocessing/{day.isoformat()}")
     signature = json.dumps({"inputs": MODEL_FEATURES, "label": LABEL, "training_date": day.isoformat(),
                             "input_schema": json.loads(table.select(*MODEL_FEATURES).schema.json())})
+    started = _now()
+    train, fits = table.where(F.col("split") == "train"), []
 
-    train = table.where(F.col("split") == "train")
-    fits = []  # (model_type, ordinal, metrics, params, path): every fit, recorded as a run
+    def saved(model_type: str, ordinal: int, params: dict, metrics: dict, save: Callable[[str], None]) -> None:
+        run_id = uuid.uuid4().hex
+        save(store.model_path(run_id))
+        spark.createDataFrame([(signature,)], "signature string").coalesce(1).write.text(f"{store.model_path(run_id)}_signature")
+        fits.append(Candidate(run_id, model_type, ordinal, params, metrics))
 
     linear = least_squares(train, MODEL_FEATURES, LABEL)
-    linear_pipeline(prep.stats, linear).write().overwrite().save(f"{models_dir}/linear_regression")
-    fits.append(("linear_regression", 1, _metrics_of(table.withColumn("prediction", linear.score())),
-                 {"fit_intercept": "True"}, f"{models_dir}/linear_regression"))
-
-    for i, cfg in enumerate(forest_configs, start=1):
+    saved("linear_regression", 1, {"fit_intercept": "True"}, _metrics_of(table.withColumn("prediction", linear.score())),
+          linear_pipeline(prep.stats, linear).save)
+    for cfg in forest_configs:
         model, scored = _fit_forest(table, cfg)
-        path = f"{models_dir}/random_forest_{i}"
-        tree_pipeline(prep.stats, model).write().overwrite().save(path)
-        fits.append(("random_forest", 2, _metrics_of(scored),
-                     {"n_estimators": str(cfg.n_trees), "max_depth": None if cfg.max_depth is None else str(cfg.max_depth),
-                      "min_samples_split": str(cfg.min_split), "random_state": str(DEFAULT_SEED)}, path))
-
-    boosted = boosted_trees(train, MODEL_FEATURES, LABEL, key="customer_id")
-    ChurnFeatures(prep.stats).write().overwrite().save(f"{models_dir}/gradient_boosting/preprocessing")
-    boosted.save(f"{models_dir}/gradient_boosting")
-    fits.append(("gradient_boosting", 3, _metrics_of(boosted.transform(table)), {"n_estimators": "100", "learning_rate": "0.1",
-                 "max_depth": "5", "subsample": "0.8", "random_state": str(DEFAULT_SEED)},
-                 f"{models_dir}/gradient_boosting"))
-
-    for _, _, _, _, path in fits:
-        spark.createDataFrame([(signature,)], "signature string").write.mode("overwrite").text(f"{path}_signature")
-
-    runs = []
-    for k, (model_type, ordinal, m, params, path) in enumerate(fits):
-        metrics = {f"{s}_{key}": float(m[s][key]) for s in ("train", "test") for key in ("mse", "rmse", "r2")}
-        tags = {"model_type": model_type, "training_date": day.isoformat()}
-        runs.append((f"{model_name}-{day.isoformat()}-{k}", "churn_training", model_name, model_type, ordinal, day,
-                     params, metrics, tags, path))
-    spark.createDataFrame(runs, "run_id string, experiment string, model_name string, model_type string, ordinal int, "
-                                "data_date date, params map<string,string>, metrics map<string,double>, "
-                                "tags map<string,string>, model_path string").write.mode("append") \
-        .parquet(f"{out_root}/runs")
-
-    # One candidate per algorithm: the forest with the lowest test RMSE (earlier configuration on ties).
-    forests = [f for f in fits if f[0] == "random_forest"]
-    best_forest = min(forests, key=lambda f: (f[2]["test"]["rmse"], forests.index(f)))
-    candidates = [fits[0], best_forest, fits[-1]]
-    winner = min(candidates, key=lambda c: (c[2]["test"]["rmse"], c[1]))
-    run_of = {id(f): runs[k][0] for k, f in enumerate(fits)}
-    versions = read_table(spark, tables_dir, "model_versions")
-    current = latest_versions(versions).where(F.col("model_name") == model_name).first()
-    version = (current["max_version"] if current else 0) + 1
-    spark.createDataFrame([(model_name, version, run_of[id(winner)], "None",
-                            {"deployment_status": "ready", "stage": "staging", "training_date": day.isoformat()},
-                            winner[4])],
-                          "name string, version bigint, run_id string, stage string, tags map<string,string>, "
-                          "model_path string").write.mode("append").parquet(f"{out_root}/model_versions")
-
-    rows = []
-    for model_type, ordinal, m, _, _ in candidates:
-        chosen = model_type == winner[0]
-        rows.append((model_type, ordinal, m["train"]["rmse"], m["train"]["r2"], m["test"]["mse"], m["test"]["rmse"],
-                     m["test"]["r2"], chosen, version if chosen else None))
+        params = {"n_estimators": str(cfg.n_trees), "max_depth": None if cfg.max_depth is None else str(cfg.max_depth),
+                  "min_samples_split": str(cfg.min_split), "random_state": str(DEFAULT_SEED)}
+        saved("random_forest", 2, params, _metrics_of(scored), tree_pipeline(prep.stats, model).save)
+    boosted = boosted_trees(train, MODEL_FEATURES, LABEL, key="customer_id", n_trees=boosting_rounds)
+    saved("gradient_boosting", 3, {"n_estimators": str(boosting_rounds), "learning_rate": "0.1", "max_depth": "5", "subsample": "0.8",
+                                   "random_state": str(DEFAULT_SEED)},
+          _metrics_of(boosted.transform(table)), lambda path: save_boosted(prep.stats, boosted, path))
+
+    store.record_runs([
+        (f.run_id, "churn_training", model_name, f.model_type, f.ordinal, day, started, _now(), "FINISHED", list(f.params.items()),
+         [(f"{split}_{name}", float(f.metrics[split][name])) for split in ("train", "test") for name in ("mse", "rmse", "r2")],
+         store.model_path(f.run_id)) for f in fits])
+    # one candidate per algorithm; min keeps the earlier configuration on ties
+    kept = [min((f for f in fits if f.ordinal == ordinal), key=lambda f: f.metrics["test"]["rmse"]) for ordinal in (1, 2, 3)]
+    winner = min(kept, key=lambda f: (f.metrics["test"]["rmse"], f.ordinal))
+    tags = {"deployment_status": "ready", "stage": "staging", "training_date": day.isoformat()}
+    return kept, winner, store.register(model_name, winner.run_id, tags)
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def train_select_register(spark: SparkSession, tables_dir: str, day: dt.date | None = None,
+                          model_name: str = DEFAULT_MODEL_NAME, out_root: str | None = None, **params) -> DataFrame:
+    """Weekly training: validate, fit linear, forests and boosting, record runs, select and register.
+
+    Models, runs and the new version go to a ``ModelStore`` in ``out_root``, and a later run with the same
+    folder counts on from there.
+    """
+    customers = read_table(spark, tables_dir, "customer_days")
+    store = ModelStore(spark, out_root or new_run_folder(spark, "train_select_register"), read_table(spark, tables_dir, "model_versions"))
+    kept, winner, version = train_and_register(store, customers, day or busiest_days(customers)[0], model_name, **params)
+    rows = [(c.model_type, c.ordinal, c.metrics["train"]["rmse"], c.metrics["train"]["r2"], c.metrics["test"]["mse"],
+             c.metrics["test"]["rmse"], c.metrics["test"]["r2"], c is winner, version if c is winner else None) for c in kept]
     return spark.createDataFrame(rows, CANDIDATE_SCHEMA)
 
 
+def retrain_and_score(spark: SparkSession, tables_dir: str, training_day: dt.date | None = None,
+                      scoring_day: dt.date | None = None, model_name: str = DEFAULT_MODEL_NAME,
+                      out_root: str | None = None, **params) -> DataFrame:
+    """The weekly cycle: trains and registers a model on one day, then scores another day's customers with it.
+
+    The registered version's saved model is loaded again for scoring, with its own preprocessing.  Predictions
+    replace those of the scoring day alone; a rerun with the same ``out_root`` registers and uses the next version.
+    """
+    customers = read_table(spark, tables_dir, "customer_days")
+    if training_day is None or scoring_day is None:
+        busiest = busiest_days(customers)
+        training_day, scoring_day = training_day or busiest[0], scoring_day or busiest[1]
+    store = ModelStore(spark, out_root or new_run_folder(spark, "retrain_and_score"), read_table(spark, tables_dir, "model_versions"))
+    _, _, version = train_and_register(store, customers, training_day, model_name, **params)
+    chosen = store.version(model_name, version)
+    scored = score_with_saved_model(chosen["source"], customers, scoring_day, version, deployment_status(chosen["tags"]))
+    predictions = f"{store.root}/predictions"
+    replace_day(scored, predictions, "prediction_date", scoring_day)
+    return read_predictions(spark, predictions, scoring_day)
+
+
 def hourly_value_regression(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
                             out_root: str | None = None, n_trees: int = 100, max_depth: int = 10,
                             min_leaf_share: float = 0.02, min_leaf_rows: int = 20) -> DataFrame:

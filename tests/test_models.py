@@ -6,9 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabscore.plans import customers, scoring, training
+from tabscore.operators.registry import run_metrics_table
+from tabscore.operators.training import ForestConfig
+from tabscore.plans import customers, registry, scoring, training
 from tabscore.plans.defaults import busiest_days
 from tabscore.schemas import MODEL_FEATURES, NUMERIC_INPUTS
+from tabscore.sources.model_store import ModelStore
 from tabscore.sources.tables import read_table
 
 
@@ -87,9 +90,37 @@ def test_train_select_register(spark, tables, scratch_dir):
     top = read_table(spark, tables, "model_versions").where("model_name = 'customer_churn_model'") \
         .agg(F.max("version")).first()[0]
     assert winner.version == top + 1
-    registered = spark.read.parquet(f"{scratch_dir}/model_versions").first()
-    assert registered.version == top + 1 and registered.tags["stage"] == "staging"
-    assert spark.read.parquet(f"{scratch_dir}/runs").count() == 5
+    store = ModelStore(spark, scratch_dir, read_table(spark, tables, "model_versions"))
+    registered = store.version("customer_churn_model", top + 1)
+    assert {t["key"]: t["value"] for t in registered.tags}["stage"] == "staging"
+    runs = {r.run_id: r for r in run_metrics_table(store.runs()).collect()}
+    assert len(runs) == 5 and runs[registered.run_id].test_rmse == winner.test_rmse
+
+
+SMALL_MODELS = {"forest_configs": (ForestConfig(4, 3, 5),), "boosting_rounds": 3}
+
+
+def test_retraining_counts_on_and_scores_with_its_own_model(spark, tables, scratch_dir):
+    cust = read_table(spark, tables, "customer_days")
+    first_day, day = busiest_days(cust)
+    other = cust.where(F.col("snapshot_date") < F.lit(first_day)).agg(F.max("snapshot_date")).first()[0]
+    store = ModelStore(spark, scratch_dir, read_table(spark, tables, "model_versions"))
+    top = store.versions().where("model_name = 'customer_churn_model'").agg(F.max("version")).first()[0]
+    one = training.retrain_and_score(spark, tables, first_day, other, out_root=scratch_dir, **SMALL_MODELS).collect()
+    two = training.retrain_and_score(spark, tables, other, day, out_root=scratch_dir, **SMALL_MODELS).collect()
+    assert {r.model_version for r in one} == {top + 1} and {r.model_version for r in two} == {top + 2}
+    assert {r.model_stage for r in two} == {"ready"} and {r.prediction_date for r in two} == {day}
+    for version, rows, scored_day in ((top + 1, one, other), (top + 2, two, day)):
+        saved = store.version("customer_churn_model", version).source
+        again = scoring.score_with_saved_model(saved, cust, scored_day, version, "ready")
+        assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
+    assert sorted(map(tuple, scoring.read_predictions(spark, f"{scratch_dir}/predictions", other).collect())) == sorted(map(tuple, one))
+
+
+def test_new_versions_follow_those_registered_before(spark, tables, scratch_dir):
+    first = {r.model_name: r.version for r in registry.version_best_models(spark, tables, scratch_dir).collect()}
+    again = {r.model_name: r.version for r in registry.version_best_models(spark, tables, scratch_dir).collect()}
+    assert first and again == {name: version + 1 for name, version in first.items()}
 
 
 def test_hourly_regression_accuracy(spark, tables, scratch_dir):
@@ -157,25 +188,25 @@ def test_select_feature_columns(spark, tables):
 
 
 def test_saved_pipelines_reload_to_the_same_predictions(spark, tables, scratch_dir):
-    from pyspark.ml import PipelineModel
-
-    from tabscore.operators.pipeline import score_with_pipeline
+    from tabscore.operators.pipeline import score_with_saved
     from tabscore.operators.preparation import customers_of_day
     from tabscore.operators.training import least_squares
 
     out = f"{scratch_dir}/train"
-    training.train_select_register(spark, tables, out_root=out, forest_configs=(training.FOREST_CONFIGS[0],))
+    training.train_select_register(spark, tables, out_root=out, **SMALL_MODELS)
+    paths = {r.model_type: r.artifact_uri for r in ModelStore(spark, out, read_table(spark, tables, "model_versions")).runs().collect()}
     day, prep, table = training.materialized_day(spark, tables)
     rows = customers_of_day(read_table(spark, tables, "customer_days"), day)
     linear = least_squares(table.where("split = 'train'"), MODEL_FEATURES, "churn_probability")
-    loaded = score_with_pipeline(PipelineModel.load(f"{out}/models/linear_regression"), rows)
+    loaded = score_with_saved(paths["linear_regression"], rows)
     direct = table.select("customer_id", linear.score().alias("p"))
     got = {r.customer_id: r.prediction for r in loaded.collect()}
     want = {r.customer_id: r.p for r in direct.collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
-    forest = score_with_pipeline(PipelineModel.load(f"{out}/models/random_forest_1"), rows)
-    assert forest.where("prediction is null").count() == 0 and forest.count() == len(want)
+    for kind in ("random_forest", "gradient_boosting"):
+        trees = score_with_saved(paths[kind], rows)
+        assert trees.where("prediction is null").count() == 0 and trees.count() == len(want)
 
 
 def test_saved_linear_pipeline_scores_like_the_preset_path(spark, tables, scratch_dir):
@@ -186,6 +217,6 @@ def test_saved_linear_pipeline_scores_like_the_preset_path(spark, tables, scratc
     cust = read_table(spark, tables, "customer_days")
     t, d = busiest_days(cust)
     linear_pipeline(fit_training_stats(cust, t), CHAMPION).write().overwrite().save(f"{scratch_dir}/m")
-    loaded = scoring.score_day_with_saved_model(spark, tables, f"{scratch_dir}/m", 7, "Staging", d)
+    loaded = scoring.score_with_saved_model(f"{scratch_dir}/m", cust, d, 7, "Staging")
     preset = scoring.score_day(spark, tables, d, t, CHAMPION.with_version(7, "Staging"), model_name=None).predictions
     assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, preset.collect()))
