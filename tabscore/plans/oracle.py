@@ -538,7 +538,7 @@ _RECORD_SCALED = ", ".join(
     f"CAST((CAST(CAST({_record_feature(f)} AS FLOAT) AS DOUBLE) - s.m_{f}) / s.s_{f} AS FLOAT) AS {f}"
     for f in MODEL_FEATURES)
 
-SCORED_REQUESTS_SQL = ("WITH" + DAYS_CTE + "," + _latest("latest_t", "train_day") + "," + _unscaled("raw_t", "latest_t")
+REQUEST_SCORE_CTES = ("WITH" + DAYS_CTE + "," + _latest("latest_t", "train_day") + "," + _unscaled("raw_t", "latest_t")
                        + "," + _stats("stats_t", "raw_t") + "," + RESOLVED_CTE + """,
 first_copy AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY request_id
     ORDER BY received_at, body) AS rn FROM scoring_requests) WHERE rn = 1),""" + _RECORDS.format(source="first_copy")
@@ -546,9 +546,21 @@ first_copy AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITIO
 features AS (SELECT c.request_id, c.position, c.errors, {_RECORD_SCALED} FROM checked c CROSS JOIN stats_t s),
 per_request AS (SELECT request_id, list({_score(CHAMPION_INTERCEPT, CHAMPION_WEIGHTS)} ORDER BY position) AS predictions,
     CAST(count(*) AS INTEGER) AS n_records, bool_and(len(errors) = 0) AS all_valid FROM features GROUP BY request_id)
-SELECT r.request_id, r.predictions, r.n_records, coalesce(p.model_name, 'customer_churn_model') AS model_name,
+""")
+
+SCORED_REQUESTS_SQL = REQUEST_SCORE_CTES + """SELECT r.request_id, r.predictions, r.n_records, coalesce(p.model_name, 'customer_churn_model') AS model_name,
     CAST((SELECT version FROM resolved) AS VARCHAR) AS model_version
-FROM per_request r JOIN parsed p ON p.request_id = r.request_id WHERE r.all_valid""")
+FROM per_request r JOIN parsed p ON p.request_id = r.request_id WHERE r.all_valid"""
+
+HOURLY_SERVING_SQL = REQUEST_SCORE_CTES + """, judged AS (
+    SELECT date_trunc('hour', p.received_at) AS hour, coalesce(p.model_name, 'customer_churn_model') AS model_name,
+        p.recs IS NULL OR NOT coalesce(r.all_valid, true) AS is_failed, coalesce(r.predictions, []) AS predictions
+    FROM parsed p LEFT JOIN per_request r ON r.request_id = p.request_id)
+SELECT CAST(hour AS TIMESTAMP) AS hour, model_name, count(*) AS requests, count(*) FILTER (WHERE is_failed) AS failed,
+    coalesce(sum(len(predictions)) FILTER (WHERE NOT is_failed), 0) AS prediction_count,
+    sum(list_sum(predictions)) FILTER (WHERE NOT is_failed) / nullif(sum(len(predictions)) FILTER (WHERE NOT is_failed), 0) AS avg_churn_score,
+    coalesce(sum(len(list_filter(predictions, lambda x: x > 0.7))) FILTER (WHERE NOT is_failed), 0) AS high_risk_count
+FROM judged GROUP BY hour, model_name"""
 
 _ISSUES = {
     "missing_values": " OR ".join(f"{c} IS NULL" for c in ["age", "income", "credit_score", "total_spend_last_30d",
@@ -636,6 +648,7 @@ SUMMARY_DOCUMENT_SQL = SCORING_CTES + """SELECT (SELECT d FROM score_day) AS pre
 FROM predictions"""
 
 ORACLE_SQL: dict[str, str] = {
+    "serving_metrics_stream": HOURLY_SERVING_SQL,
     "score_drift_by_region": REGION_SHIFT_SQL,
     "new_high_risk_customers": BECAME_HIGH_RISK_SQL,
     "clip_to_int": CLIPPED_ATTRIBUTES_SQL,

@@ -86,7 +86,7 @@ def test_request_record_validation(spark):
     null_opens = dict(RECORD, email_opens_last_30d=None)
     requests = spark.createDataFrame([
         ("r1", body(RECORD, bad_type)), ("r2", body(fractional, string_number)), ("r3", body(young, missing)),
-        ("r4", body(null_opens)), ("r5", '{"customers": [{"age": 3'), ("r6", body()), ("r7", '{"other": 1}'),
+        ("r4", body(null_opens)), ("r8", body(RECORD) + " xyz"), ("r9", body(RECORD) + ", 5"), ("r10", body(RECORD) + "] 5"), ("r5", '{"customers": [{"age": 3'), ("r6", body()), ("r7", '{"other": 1}'),
     ], "request_id string, body string").withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
     got = {(r.request_id, r.position): (r.valid, list(r.errors)) for r in validate_request_records(requests).collect()}
     assert got == {
@@ -95,6 +95,7 @@ def test_request_record_validation(spark):
         ("r3", 0): (False, ["age"]), ("r3", 1): (False, ["region"]),
         ("r4", 0): (False, ["email_opens_last_30d"]),
         ("r5", None): (False, ["unparseable"]), ("r7", None): (False, ["unparseable"]),
+        ("r8", None): (False, ["unparseable"]), ("r9", None): (False, ["unparseable"]), ("r10", None): (False, ["unparseable"]),
     }
 
 
