@@ -70,7 +70,7 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, every_days: int
 
 def cross_validate_models(spark: SparkSession, tables_dir: str, day: dt.date | None = None, folds: int = 5,
                           forest_configs: tuple[ForestConfig, ...] = FOREST_CONFIGS, boosting_rounds: int = 100,
-                          parallelism: int = 5) -> DataFrame:
+                          parallelism: int = 10) -> DataFrame:
     """Mean and deviation of the test error of each candidate model over ``folds`` folds of one training day.
 
     Rows are dealt to folds by their place in the order of a seeded hash.  The least-squares fits come from one

@@ -14,7 +14,7 @@ from tabscore.operators.preparation import customers_of_day
 from tabscore.operators.reports import category_stats
 from tabscore.plans.defaults import DEFAULT_EVENT_TIME, busiest_days
 from tabscore.schemas import HOURLY_MEASURES
-from tabscore.session import new_run_folder, path_exists
+from tabscore.session import finished_parts, new_run_folder
 from tabscore.sources.sinks import write_csv, write_parquet
 from tabscore.sources.tables import read_csv, read_table, table_path
 
@@ -43,11 +43,12 @@ def historical_feature_retrieval(spark: SparkSession, tables_dir: str, out_root:
     return spark.read.parquet(out).select("lookup_id", "user_id", "requested_at", "churned", *FV.USER_STATS_FEATURES)
 
 
+ONLINE_COLUMNS = ["user_id", "event_timestamp", "created_timestamp", *FV.USER_STATS_FEATURES]
+
+
 def _latest_version(spark: SparkSession, table: str) -> int:
-    if not path_exists(spark, table):
-        return 0
-    versions = [r[0] for r in spark.read.parquet(table).select("_version").distinct().collect()]
-    return max(versions, default=0)
+    """The newest version that was written completely; 0 if there is none."""
+    return max((int(name.removeprefix("version=")) for name in finished_parts(spark, table)), default=0)
 
 
 def materialize(spark: SparkSession, features: DataFrame, as_of: dt.datetime, online_table: str) -> DataFrame:
@@ -61,16 +62,13 @@ def materialize(spark: SparkSession, features: DataFrame, as_of: dt.datetime, on
     version = _latest_version(spark, online_table)
     merged = fresh
     if version:
-        current = spark.read.parquet(online_table).where(F.col("_version") == version).drop("_version")
-        merged = FV.merge_newest(current.unionByName(fresh))
-    merged.withColumn("_version", F.lit(version + 1)).write.mode("append").partitionBy("_version").parquet(online_table)
+        merged = FV.merge_newest(read_online(spark, online_table).unionByName(fresh.select(*ONLINE_COLUMNS)))
+    merged.write.mode("overwrite").parquet(f"{online_table}/version={version + 1}")  # over what a crash may have left
     return read_online(spark, online_table)
 
 
 def read_online(spark: SparkSession, online_table: str) -> DataFrame:
-    version = _latest_version(spark, online_table)
-    return (spark.read.parquet(online_table).where(F.col("_version") == version).drop("_version")
-            .select("user_id", "event_timestamp", "created_timestamp", *FV.USER_STATS_FEATURES))
+    return spark.read.parquet(f"{online_table}/version={_latest_version(spark, online_table)}").select(*ONLINE_COLUMNS)
 
 
 def materialize_online_features(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
@@ -85,8 +83,13 @@ def materialize_online_features(spark: SparkSession, tables_dir: str, as_of: dt.
 def lookup_features(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
                     online_table: str | None = None) -> DataFrame:
     """Online lookup of total_purchases and avg_purchase_value for the requested users, from the
-    online table materialised at ``as_of`` (default: the latest feature time)."""
+    online table materialised at ``as_of`` (default: the latest feature time).
+
+    A kept table may hold rows that have outlived their day or are newer than ``as_of``; they don't count.
+    """
+    as_of = as_of or latest_time(read_table(spark, tables_dir, "user_feature_rows"), "event_timestamp")
     online = materialize_online_features(spark, tables_dir, as_of, online_table)
+    online = online.where(F.col("event_timestamp").between(timestamp_literal(as_of - dt.timedelta(days=1)), timestamp_literal(as_of)))
     lookups = read_table(spark, tables_dir, "feature_lookups")
     return FV.lookup_online(lookups, online, ["total_purchases", "avg_purchase_value"])
 

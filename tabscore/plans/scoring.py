@@ -188,12 +188,11 @@ def backfill_daily_scores(spark: SparkSession, tables_dir: str, training_day: dt
 
     Days are grouped into batches of about ``rows_per_batch`` input rows.  After a batch's
     partitions are written its days are appended to a progress table, and a restart skips the
-    recorded days.  A batch interrupted mid-write is redone in full, and each day's partition
+    recorded days.  The model and training day are stored first and used again by a restart, whatever has
+    been registered since.  A batch interrupted mid-write is redone in full, and each day's partition
     is replaced, never appended, so nothing repeats.
     """
     customers = read_table(spark, tables_dir, "customer_days")
-    if model_name is not None:
-        model = resolve_model_by_tag(spark, tables_dir, model, model_name)
     out_root = out_root or new_run_folder(spark, "backfill_daily_scores")
     predictions, progress = f"{out_root}/predictions", f"{out_root}/_finished_days"
     counts = day_counts(customers)
@@ -201,7 +200,15 @@ def backfill_daily_scores(spark: SparkSession, tables_dir: str, training_day: dt
     if path_exists(spark, progress):
         done = {r[0] for r in spark.read.parquet(progress).collect()}
     todo = [(d, n) for d, n in counts if d not in done]
-    training_day = training_day or busiest_days(counts)[0]
+    settings = f"{out_root}/_settings"
+    if not path_exists(spark, f"{settings}/_SUCCESS"):
+        if model_name is not None:
+            model = resolve_model_by_tag(spark, tables_dir, model, model_name)
+        spark.createDataFrame([(training_day or busiest_days(counts)[0], model.intercept, list(model.weights), list(model.features), model.version, model.stage)],
+                              "training_day date, intercept double, weights array<double>, features array<string>, version int, stage string") \
+            .write.mode("overwrite").parquet(settings)
+    training_day, intercept, weights, features, version, stage = spark.read.parquet(settings).first()
+    model = LinearModel(intercept, tuple(weights), tuple(features), version, stage)
     for i, batch in enumerate(day_batches(todo, rows_per_batch)):
         if stop_after_batches is not None and i >= stop_after_batches:
             break

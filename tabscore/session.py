@@ -94,6 +94,13 @@ def written_table(spark: SparkSession, frame: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def finished_parts(spark: SparkSession, folder: str) -> list[str]:
+    """The names of those folders in ``folder`` whose write has finished."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [status.getPath().getParent().getName() for status in found or ()]
+
+
 def local_path(path: str) -> str | None:
     """The local filesystem path of ``path`` when it is one, else None."""
     if path.startswith("file:"):

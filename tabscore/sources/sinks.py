@@ -50,9 +50,9 @@ def append_parquet(df: DataFrame, path: str, partition_cols: list[str] | None =
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """CSV with a one-line header and no index column, replacing the target; text is written as is
-    (surrounding white space kept)."""
+    (surrounding white space and line breaks kept), null as an empty field and empty text as ``""``."""
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", "true")
+    (out.write.mode("overwrite").option("header", "true").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
     return path

@@ -60,7 +60,13 @@ def read_with_fallback(customers: DataFrame, day: dt.date, n_fallback: int = 100
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """CSV with a header row, parsed with an explicit schema; text keeps its surrounding white space."""
-    return (spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
+    """CSV with a header row, parsed with an explicit schema.
+
+    Text keeps its white space and line breaks.  An empty field is null and ``""`` is empty text; a row that
+    doesn't fit the schema is an error.
+    """
+    # the marker stands for empty fields, which could otherwise not be told from empty text
+    return (spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST").option("multiLine", "true")
+            .option("nullValue", "\\N").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").csv(path))

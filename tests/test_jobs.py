@@ -1,17 +1,18 @@
 """Jobs over the small test tables: idempotent reruns, resumable backfill, clear failures."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from tabscore.plans import customers, scoring
+from tabscore.plans import customers, feature_store, scoring
 from tabscore.plans.defaults import busiest_days
 from tabscore.sources.sinks import read_training_set
 from tabscore.sources.tables import read_table
 from tabscore.schemas import SCORING_REQUESTS
 from tabscore.plans.serving import request_stats, score_requests
-from tabscore.plans.defaults import CHAMPION
+from tabscore.plans.defaults import CHALLENGER, CHAMPION
 from tabscore.streaming.requests import score_request_stream
 
 
@@ -34,6 +35,24 @@ def test_backfill_resumes_without_repeats(spark, small, scratch_dir):
     assert resumed.groupBy("prediction_date", "customer_id").count().where("count > 1").count() == 0
 
 
+def test_backfill_restart_keeps_its_model(spark, small, scratch_dir):
+    run = {"out_root": scratch_dir, "rows_per_batch": 60}
+    scoring.backfill_daily_scores(spark, small, stop_after_batches=1, **run)
+    # by now another version is the one to use
+    resumed = scoring.backfill_daily_scores(spark, small, model=CHALLENGER.with_version(99), model_name=None, **run)
+    assert rows_of(resumed) == rows_of(scoring.backfill_daily_scores(spark, small))
+
+
+def test_lookups_from_a_kept_online_table(spark, small, scratch_dir):
+    table = f"{scratch_dir}/online"
+    latest = feature_store.latest_time(read_table(spark, small, "user_feature_rows"), "event_timestamp")
+    feature_store.materialize_online_features(spark, small, latest - dt.timedelta(days=20), table)
+    spark.createDataFrame([(1,)], "user_id long").write.parquet(f"{table}/version=2")
+    os.remove(f"{table}/version=2/_SUCCESS")  # as if the write had been cut off
+    kept = feature_store.lookup_features(spark, small, latest, table)
+    assert rows_of(kept.fillna(-1)) == rows_of(feature_store.lookup_features(spark, small, latest).fillna(-1))
+
+
 def test_ingest_rerun_is_idempotent_and_keeps_other_days(spark, small, scratch_dir):
     days = sorted(r[0] for r in read_table(spark, small, "customer_days").select("snapshot_date").distinct().collect())
     out = f"{scratch_dir}/ingest"
