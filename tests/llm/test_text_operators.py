@@ -157,6 +157,51 @@ def test_chat_round_trip_of_control_strings(spark):
     assert chat.check_formatting(formatted).first().loss_chars == sum(len(t or "") for t in said[1::2])
 
 
+def test_chat_checksums_equal_those_of_the_source(spark):
+    # made-up turns; marks of byte order, characters of four bytes and control strings move every place
+    said = [("\ufeff" if i % 3 else "</s>") + "é𝄞 [INST] " * (i % 7) for i in range(600)]
+    rows = [(i % 2, i, "assistant" if i % 4 < 2 else "user", text) for i, text in enumerate(said)] + [(None, None, None, None)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for got in chat.check_formatting(chat.format_conversations(frame)).collect():
+        turns = [(role or "", text or "") for conv, _, role, text in rows if conv == got.conv_id]
+        trained = "".join(text for role, text in turns if role == "assistant")
+        assert (got.n_turns, got.loss_chars) == (len(turns), len(trained))
+        assert got.turns_sha256 == digest("".join(f"{role}\n{text}\n" for role, text in turns))
+        assert got.loss_sha256 == digest(trained)
+    assert chat.check_formatting(chat.format_conversations(frame.limit(0))).count() == 0
+
+
+ARTICLE = "<p>The council met on Monday, as planned, and voted for the bridge. Work begins in May.</p><p>It will cost a lot, says the mayor, but it will last.</p>"
+ARTICLE_TEXT = "The council met on Monday, as planned, and voted for the bridge. Work begins in May. It will cost a lot, says the mayor, but it will last."
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='layout has-sidebar'>{ARTICLE}</div>",
+    f"<div class='k1'><ul><li>Home</li><li>News</li></ul></div><div class='k2'>{ARTICLE}</div>",
+    f"<div class='k2'>{ARTICLE}</div><div class='k3'><p>Nice post, thanks.</p><p>Me too!</p></div>",
+    f"<div>{ARTICLE}<span class='ad'><span>Buy</span> our soap now</span></div>",
+    f"<div>{ARTICLE}<ul><li><a href='/a'>More news</a></li><li><a href='/b'>Weather</a></li></ul></div>",
+    f"<article>{ARTICLE}</article><div class='site-footer'>All rights, as ever, are reserved. Read on.</div>",
+])
+def test_main_text_is_the_article_alone(page):
+    assert main_text.extract_main_text(f"<html><body>{page}</body></html>") == ARTICLE_TEXT
+
+
+def test_main_text_keeps_short_blocks_of_the_article():
+    page = f"<h1>Bridge</h1><div class='k2'><p class='share-price'>Shares rose.</p>{ARTICLE}<h2>Next</h2><ul><li>May</li></ul><section id='s'>{ARTICLE}</section></div>"
+    assert main_text.extract_main_text(page) == f"Bridge Shares rose. {ARTICLE_TEXT} Next May {ARTICLE_TEXT}"
+
+
+def test_main_text_of_odd_pages(spark):
+    rows = [(1, "u", None), (1, "u", None), (2, None, ""), (3, "v", "<p>" * 3000 + "Deep, deep text."), (4, "w", "plain &amp; short"), (None, "x", "</div></p><b>"), (5, "y", f"<body>{ARTICLE * 2000}")]
+    pages = spark.createDataFrame([(*row, "clash") for row in rows], "page_id long, url string, html string, text string")
+    got = {(row.page_id, row.text, row.n_chars) for row in main_text.extract_pages(pages).collect()}
+    whole = " ".join([ARTICLE_TEXT] * 2000)
+    assert got == {(1, "", 0), (2, "", 0), (3, "Deep, deep text.", 16), (4, "plain & short", 13), (None, "", 0), (5, whole, len(whole))}
+    assert main_text.extract_pages(pages.limit(0)).count() == 0
+
+
 def test_main_text_leaves_furniture_out():
     page = ("<html><head><title>T</title></head><body><header>Site</header><nav><a>Menu</a></nav><div class='content'><h1>Head</h1>"
             "<p>First, with <b>bold</b> text.<p>Second &amp; last,\n on two lines.</div><div class='comments'><p>Nice, really nice post.</p></div>"
