@@ -14,7 +14,8 @@ from tabscore.operators.preparation import customers_of_day
 from tabscore.operators.reports import category_stats
 from tabscore.plans.defaults import DEFAULT_EVENT_TIME, busiest_days
 from tabscore.schemas import HOURLY_MEASURES
-from tabscore.session import finished_parts, new_run_folder
+from tabscore.session import new_run_folder
+from tabscore.sources.online_table import OnlineTable
 from tabscore.sources.sinks import write_csv, write_parquet
 from tabscore.sources.tables import read_csv, read_table, table_path
 
@@ -43,54 +44,32 @@ def historical_feature_retrieval(spark: SparkSession, tables_dir: str, out_root:
     return spark.read.parquet(out).select("lookup_id", "user_id", "requested_at", "churned", *FV.USER_STATS_FEATURES)
 
 
-ONLINE_COLUMNS = ["user_id", "event_timestamp", "created_timestamp", *FV.USER_STATS_FEATURES]
-
-
-def _latest_version(spark: SparkSession, table: str) -> int:
-    """The newest version that was written completely; 0 if there is none."""
-    return max((int(name.removeprefix("version=")) for name in finished_parts(spark, table)), default=0)
-
-
-def materialize(spark: SparkSession, features: DataFrame, as_of: dt.datetime, online_table: str) -> DataFrame:
-    """Upserts the newest feature row per user at ``as_of`` into the online table.
-
-    The table keeps one folder per materialisation; a new one holds, per user, the preferred
-    of the previous row and the new candidate, so users without a new candidate keep their row
-    and rerunning the same ``as_of`` changes nothing.  Old versions stay readable until removed.
-    """
-    fresh = FV.latest_feature_rows(features, as_of)
-    version = _latest_version(spark, online_table)
-    merged = fresh
-    if version:
-        merged = FV.merge_newest(read_online(spark, online_table).unionByName(fresh.select(*ONLINE_COLUMNS)))
-    merged.write.mode("overwrite").parquet(f"{online_table}/version={version + 1}")  # over what a crash may have left
-    return read_online(spark, online_table)
-
-
-def read_online(spark: SparkSession, online_table: str) -> DataFrame:
-    return spark.read.parquet(f"{online_table}/version={_latest_version(spark, online_table)}").select(*ONLINE_COLUMNS)
-
-
 def materialize_online_features(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
                                 online_table: str | None = None) -> DataFrame:
-    """The online user_stats table after materialising ``as_of`` (default: the latest feature time)."""
+    """The online user_stats table after upserting each user's newest feature row at ``as_of`` (default: the
+    latest feature time).  Users without a new row keep theirs."""
     features = read_table(spark, tables_dir, "user_feature_rows")
     as_of = as_of or latest_time(features, "event_timestamp")
-    online_table = online_table or f"{new_run_folder(spark, 'materialize_online_features')}/online_user_stats"
-    return materialize(spark, features, as_of, online_table)
+    table = OnlineTable(spark, online_table or f"{new_run_folder(spark, 'materialize_online_features')}/online_user_stats")
+    table.upsert(FV.latest_feature_rows(features, as_of), as_of)
+    return table.read()
 
 
 def lookup_features(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
                     online_table: str | None = None) -> DataFrame:
-    """Online lookup of total_purchases and avg_purchase_value for the requested users, from the
-    online table materialised at ``as_of`` (default: the latest feature time).
+    """Online lookup of total_purchases and avg_purchase_value for the requested users at ``as_of`` (default:
+    the latest feature time).
 
-    A kept table may hold rows that have outlived their day or are newer than ``as_of``; they don't count.
+    Only reads ``online_table``, in its version for ``as_of`` or the last one before; without one, a table is
+    materialised first.  Rows older than a day at ``as_of`` don't count.
     """
     as_of = as_of or latest_time(read_table(spark, tables_dir, "user_feature_rows"), "event_timestamp")
-    online = materialize_online_features(spark, tables_dir, as_of, online_table)
-    online = online.where(F.col("event_timestamp").between(timestamp_literal(as_of - dt.timedelta(days=1)), timestamp_literal(as_of)))
+    if online_table is None:
+        online_table = f"{new_run_folder(spark, 'lookup_features')}/online_user_stats"
+        materialize_online_features(spark, tables_dir, as_of, online_table)
     lookups = read_table(spark, tables_dir, "feature_lookups")
+    online = OnlineTable(spark, online_table).read(as_of, users=lookups)
+    online = online.where(F.col("event_timestamp").between(timestamp_literal(as_of - dt.timedelta(days=1)), timestamp_literal(as_of)))
     return FV.lookup_online(lookups, online, ["total_purchases", "avg_purchase_value"])
 
 

@@ -1,16 +1,17 @@
 """Jobs over the small test tables: idempotent reruns, resumable backfill, clear failures."""
 
 import datetime as dt
-import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from tabscore.plans import customers, feature_store, scoring
 from tabscore.plans.defaults import busiest_days
+from tabscore.sources.online_table import OnlineTable
 from tabscore.sources.sinks import read_training_set
 from tabscore.sources.tables import read_table
-from tabscore.schemas import SCORING_REQUESTS
+from tabscore.schemas import SCORING_REQUESTS, USER_FEATURE_ROWS
 from tabscore.plans.serving import request_stats, score_requests
 from tabscore.plans.defaults import CHALLENGER, CHAMPION
 from tabscore.streaming.requests import score_request_stream
@@ -46,11 +47,41 @@ def test_backfill_restart_keeps_its_model(spark, small, scratch_dir):
 def test_lookups_from_a_kept_online_table(spark, small, scratch_dir):
     table = f"{scratch_dir}/online"
     latest = feature_store.latest_time(read_table(spark, small, "user_feature_rows"), "event_timestamp")
-    feature_store.materialize_online_features(spark, small, latest - dt.timedelta(days=20), table)
-    spark.createDataFrame([(1,)], "user_id long").write.parquet(f"{table}/version=2")
-    os.remove(f"{table}/version=2/_SUCCESS")  # as if the write had been cut off
-    kept = feature_store.lookup_features(spark, small, latest, table)
-    assert rows_of(kept.fillna(-1)) == rows_of(feature_store.lookup_features(spark, small, latest).fillna(-1))
+    earlier = latest - dt.timedelta(days=20)
+    feature_store.materialize_online_features(spark, small, earlier, table)
+    before = rows_of(feature_store.lookup_features(spark, small, earlier, table).fillna(-1))
+    feature_store.materialize_online_features(spark, small, latest, table)
+    spark.createDataFrame([(1,)], "user_id long").write.parquet(f"{table}/parts/cut-off/bucket=0")  # as if the write had been cut off
+    files = sorted(str(path) for path in pathlib.Path(table).rglob("*"))
+    for as_of in (latest, earlier):
+        kept = rows_of(feature_store.lookup_features(spark, small, as_of, table).fillna(-1))
+        assert kept == rows_of(feature_store.lookup_features(spark, small, as_of).fillna(-1))
+    assert kept == before
+    assert files == sorted(str(path) for path in pathlib.Path(table).rglob("*"))
+
+
+def test_online_table_rewrites_changed_buckets_only(spark, scratch_dir):
+    table, day = OnlineTable(spark, f"{scratch_dir}/online", rows_per_bucket=10), dt.datetime(2025, 3, 1)
+    rows = lambda users, at, purchases: spark.createDataFrame([(u, at, None, purchases, float("nan"), None) for u in users], USER_FEATURE_ROWS)
+    held = lambda *args: {r.user_id: r.total_purchases for r in table.read(*args).collect()}
+    parts = lambda: {part for part, _ in table._version()[2].values()}
+    table.upsert(rows([], day, 1), day)
+    assert held() == {}
+    table.upsert(rows(range(100), day, 1), day)
+    first, n_buckets = parts(), len(table._version()[2])
+    assert n_buckets == 8 and held() == dict.fromkeys(range(100), 1)
+    for _ in range(2):  # the second time changes nothing
+        table.upsert(rows([7], day + dt.timedelta(days=1), 2), day + dt.timedelta(days=1))
+        assert table._version()[0] == 3
+    assert first < parts() and len(parts()) == 2
+    changed = [bucket for bucket, (part, _) in table._version()[2].items() if part not in first]
+    assert len(changed) == 1
+    table.upsert(rows([7, 8], day - dt.timedelta(days=1), 9), day)  # older rows
+    assert held() == dict.fromkeys(range(100), 1) | {7: 2} and held(day) == dict.fromkeys(range(100), 1)
+    assert held(day - dt.timedelta(days=1)) == {}
+    assert 7 in held(None, spark.createDataFrame([(7,)], "user_id long")) and len(held(None, spark.createDataFrame([(7,)], "user_id long"))) < 30
+    table.upsert(rows(range(1000), day + dt.timedelta(days=2), 3), day + dt.timedelta(days=2))
+    assert len(table._version()[2]) > n_buckets and held() == dict.fromkeys(range(1000), 3)
 
 
 def test_ingest_rerun_is_idempotent_and_keeps_other_days(spark, small, scratch_dir):

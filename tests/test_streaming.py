@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tabscore.operators import feature_views as FV
 from tabscore.operators.reports import category_stats
 from tabscore.schemas import ACCOUNT_EVENTS, HOURLY_MEASURES
+from tabscore.streaming import activity
 from tabscore.streaming.activity import activity_features_stream
 from tabscore.streaming.category_stats import category_stats_stream
 from tabscore.streaming.ingest import account_events_stream_ingest
@@ -60,6 +61,25 @@ def test_activity_stream_equals_batch_with_late_events(spark, scratch_dir):
     assert sorted_rows(streamed) == sorted_rows(FV.activity_features(everything))
 
 
+def test_activity_stream_counts_very_late_logins(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(activity, "COMPACT_AFTER", 2)
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/activity"
+    batches = [
+        [ev(1, 1, "purchase", 0, 10.0), ev(2, 2, "login", 0), ev(3, 1, "view", 60)],
+        [ev(4, 1, "view", 61), ev(5, 2, "view", 61)],
+        [ev(6, 1, "login", 3, late_days=60), ev(7, 3, "login", 2, late_days=60)],  # older than anything kept at hand
+        [ev(8, 1, "view", 64), ev(9, 3, "view", 64)],
+        [ev(10, 1, "view", 90), ev(11, 2, "view", 91)],
+    ]
+    for i, rows in enumerate(batches):
+        land(spark, landing, i, rows, ACCOUNT_EVENTS)
+        streamed = activity_features_stream(spark, "", out_root=out, source_folder=landing, max_files_per_trigger=1)
+        everything = spark.createDataFrame([r for b in batches[:i + 1] for r in b], ACCOUNT_EVENTS)
+        assert sorted_rows(streamed) == sorted_rows(FV.activity_features(everything))
+    changed = spark.read.parquet(f"{out}/features/changes/batch=2")
+    assert {r.user_id for r in changed.collect()} == {1, 3}
+
+
 def test_category_stats_stream_continues_totals(spark, scratch_dir):
     landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/stats"
     t = dt.datetime(2025, 1, 1)
