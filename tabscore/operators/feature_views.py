@@ -1,14 +1,13 @@
 """Feature views over the activity stream: user statistics, trailing activity, point-in-time joins.
 
-Point-in-time joins use the view's time-to-live to bound the search: entity and feature rows are
-sorted together within (entity, day) buckets, with feature rows copied into the buckets their TTL
-reaches, so each entity row finds its match in one ordered pass without forming pairs.
+Point-in-time joins sort entity and feature rows together within short slots of time per entity, each
+of which starts from the last feature of the slots before, so an entity row finds its match in one ordered pass
+without forming pairs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from tabscore.operators.dedup import first_per_key
 
 USER_STATS_FEATURES = ["total_purchases", "avg_purchase_value", "days_since_last_purchase"]
 ONE_DAY = dt.timedelta(days=1)
+SLOT_MINUTES = 10
 
 
 def clean_events(events: DataFrame) -> DataFrame:
@@ -53,45 +53,44 @@ def feature_row_order(prefix: str = "") -> Column:
                       ["event_timestamp", "created_timestamp", *USER_STATS_FEATURES]])
 
 
+def _slot(time: str) -> Column:
+    """The number of a time's slot of ``SLOT_MINUTES``, counted from 1970."""
+    minutes = F.datediff(time, F.lit(dt.date(1970, 1, 1))).cast("long") * 1440 + F.hour(time) * 60 + F.minute(time)
+    return F.floor(minutes / SLOT_MINUTES)
+
+
 def point_in_time_join(entities: DataFrame, features: DataFrame, entity_key: str, entity_time: str,
                        ttl: dt.timedelta = ONE_DAY, feature_cols: list[str] = USER_STATS_FEATURES) -> DataFrame:
     """Left as-of join: for each entity row, the preferred feature row of the same key with
     ``entity_time - ttl <= event_timestamp <= entity_time``; null features when there is none.
 
-    Entity and feature rows are unioned and sorted within (key, day) buckets; a feature row is
-    also copied into the following ceil(ttl) day buckets so every bucket holds all candidates of
-    its entity rows.  Within a bucket, features sort before entity rows at equal times and in
-    preference order among themselves, so the last feature seen before an entity row is its
-    match.  No entity-feature pairs are formed, and a very active key is split by day.
+    Times are without time zone.  Rows are sorted within (key, slot of ``SLOT_MINUTES``), features before entity
+    rows at equal times and in preference order among themselves, so the last feature seen before an entity
+    row is its match.  What a slot needs from those before is one row: their last feature, found among
+    one row per key and slot.  A task therefore sorts ten minutes of a key, however active the key.
     """
-    span = math.ceil(ttl / ONE_DAY)
     ttl_seconds = int(ttl.total_seconds())
     entity_cols = entities.columns
-    order_cols = ["created_timestamp", *feature_cols]
-    f = features.select(
-        F.col("user_id").alias("__key"),
-        F.explode(F.sequence(F.to_date("event_timestamp"), F.date_add(F.to_date("event_timestamp"), span)))
-        .alias("__bucket"),
-        F.col("event_timestamp").alias("__time"),
-        F.lit(0).alias("__is_entity"),
-        *[F.col(c).alias(f"__o_{c}") for c in order_cols],
-        F.struct(F.col("event_timestamp").alias("t"), *[F.col(c) for c in feature_cols]).alias("__feature"),
-        *[F.lit(None).cast(entities.schema[c].dataType).alias(c) for c in entity_cols],
-    )
-    e = entities.select(
-        F.col(entity_key).alias("__key"), F.to_date(entity_time).alias("__bucket"), F.col(entity_time).alias("__time"),
-        F.lit(1).alias("__is_entity"),
-        *[F.lit(None).cast(features.schema[c].dataType).alias(f"__o_{c}") for c in order_cols],
-        F.lit(None).cast(f.schema["__feature"].dataType).alias("__feature"),
-        *[F.col(c) for c in entity_cols],
-    )
-    order = [F.col("__time"), F.col("__is_entity")] + [F.col(f"__o_{c}").asc_nulls_first() for c in order_cols]
-    seen = (Window.partitionBy("__key", "__bucket").orderBy(*order)
+    order_cols = ["event_timestamp", "created_timestamp", *feature_cols]
+    f = features.where(F.col("user_id").isNotNull()).select(
+        F.col("user_id").alias("__key"), _slot("event_timestamp").alias("__slot"), F.lit(0).alias("__is_entity"),
+        F.struct(*order_cols).alias("__feature"))
+    e = entities.select(F.col(entity_key).alias("__key"), _slot(entity_time).alias("__slot"), F.lit(1).alias("__is_entity"),
+                        F.col(entity_time).alias("__time"), F.struct(*entity_cols).alias("__entity"))
+    slots = (f.groupBy("__key", "__slot").agg(F.max("__feature").alias("__feature"))
+             .unionByName(e.select("__key", "__slot").distinct(), allowMissingColumns=True)
+             .groupBy("__key", "__slot").agg(F.max("__feature").alias("__feature"), F.count_if(F.col("__feature").isNull()).alias("__asked")))
+    before = Window.partitionBy("__key").orderBy("__slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (slots.withColumn("__feature", F.last("__feature", ignorenulls=True).over(before))
+               .where((F.col("__asked") > 0) & F.col("__feature").isNotNull())
+               .select("__key", "__slot", F.lit(0).alias("__is_entity"), "__feature"))
+    rows = (f.unionByName(carried).withColumn("__time", F.col("__feature.event_timestamp")).unionByName(e, allowMissingColumns=True))
+    seen = (Window.partitionBy("__key", "__slot").orderBy("__time", "__is_entity", F.col("__feature").asc_nulls_first())
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    last = F.last("__feature", ignorenulls=True).over(seen)
-    matched = f.unionByName(e).withColumn("__match", last).where(F.col("__is_entity") == 1)
-    in_ttl = F.col("__match.t") >= F.col("__time") - F.expr(f"INTERVAL {ttl_seconds} SECONDS")
-    return matched.select(*entity_cols, *[F.when(in_ttl, F.col(f"__match.{c}")).alias(c) for c in feature_cols])
+    matched = rows.withColumn("__match", F.last("__feature", ignorenulls=True).over(seen)).where(F.col("__is_entity") == 1)
+    in_ttl = F.col("__match.event_timestamp") >= F.col("__time") - F.expr(f"INTERVAL {ttl_seconds} SECONDS")
+    return matched.select(*[F.col("__entity")[c].alias(c) for c in entity_cols],
+                          *[F.when(in_ttl, F.col("__match")[c]).alias(c) for c in feature_cols])
 
 
 def latest_feature_rows(features: DataFrame, as_of: dt.datetime, ttl: dt.timedelta = ONE_DAY) -> DataFrame:

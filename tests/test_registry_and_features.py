@@ -1,6 +1,7 @@
 """Model selection, version resolution and point-in-time feature lookups on hand-built tables."""
 
 import datetime as dt
+import random
 
 from tabscore.operators import feature_views as FV
 from tabscore.operators import registry as R
@@ -80,6 +81,22 @@ def test_point_in_time_join_ttl_edges(spark):
     assert got == {1: 11, 2: 22, 3: None, 4: None, 5: 1, 6: None}
 
 
+def test_point_in_time_join_carries_features_between_slots(spark):
+    rng, start = random.Random(5), dt.datetime(2025, 3, 29, 22)
+    at = lambda: start + dt.timedelta(minutes=rng.choice([rng.randrange(0, 4000), rng.randrange(0, 40)]))
+    rows = [feature(rng.randrange(3), at(), purchases=rng.randrange(4)) for _ in range(300)]
+    lookups = [(i, rng.choice([0, 1, 2, 3, None]), at(), None) for i in range(300)]
+    got = FV.point_in_time_join(
+        spark.createDataFrame(lookups, "lookup_id bigint, user_id bigint, requested_at timestamp_ntz, churned boolean"),
+        spark.createDataFrame(rows, USER_FEATURE_ROWS), "user_id", "requested_at", ttl=dt.timedelta(hours=3)).collect()
+    smallest = dt.datetime.min
+    want = {}
+    for i, user, asked, _ in lookups:
+        valid = [(r[1], r[2] or smallest, r[3]) for r in rows if r[0] == user and asked - dt.timedelta(hours=3) <= r[1] <= asked]
+        want[i] = max(valid)[2] if valid else None
+    assert {r.lookup_id: r.total_purchases for r in got} == want and len(got) == len(lookups)
+
+
 def test_online_materialisation_keeps_newer_rows(spark):
     a1, a2 = dt.datetime(2025, 3, 1, 12), dt.datetime(2025, 3, 3, 12)
     rows = spark.createDataFrame([feature(1, a1 - dt.timedelta(hours=2), purchases=1),
