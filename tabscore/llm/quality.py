@@ -1,19 +1,19 @@
 """Quality rules: word statistics of whole texts and perplexity bands per language.
 
-The language model is a modified Kneser-Ney model of symbol 4-grams that Spark counts over all texts.
-A symbol is a byte hashed to one of 64 classes, so that a 4-gram's hash has 24 bits and the whole
-model, however large the corpus, at most 2^24 entries: the hashes in one sorted array and their
-probabilities in another.
+The language model is a modified Kneser-Ney model of all the 5-grams of bytes in the corpus.  Spark counts
+them, works out their probabilities in tables that may grow with the corpus, and hands each block of documents
+the probabilities of its own 5-grams as a sorted array.  No task and no driver ever holds the model.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabscore.llm.text import Texts, find_words, hash_spans, mix, pieces, small_batches
@@ -22,28 +22,24 @@ from tabscore.session import written_table
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: How many times the quartiles' distance a document may lie outside them.
-BAND_WIDTH = 3.0
+BAND_WIDTH = 2.5
 #: The least quartile distance of log perplexity, for languages with few or like documents.
-LEAST_SPREAD = 0.05
+LEAST_SPREAD = 0.01
 _MARKS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
-_BITS, _ORDER = 6, 4
-_MASK = (1 << _BITS * (_ORDER - 1)) - 1
-_CLASS = np.zeros(256, np.uint32)
-_CLASS[:128] = 28 + np.arange(128) % 12  # marks and control characters
-_CLASS[128:] = 40 + np.arange(128) % 24  # parts of other characters
-_CLASS[ord("a"):ord("z") + 1] = _CLASS[ord("A"):ord("Z") + 1] = np.arange(26)
-_CLASS[[0x20, *range(0x09, 0x0E)]] = 26
-_CLASS[ord("0"):ord("9") + 1] = 27
+_BITS, _ORDER = 8, 5
+#: How much text makes a block, which one task scores at a time; a longer text is a block of its own.
+BLOCK_BYTES = 16 << 20
+_BLOCK_SCHEMA = "block long, docs binary, grams array<long>, counts array<long>"
 
 
-def gram_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The 4-gram hashes within each text, and where each text's begin."""
-    symbols, n = _CLASS[texts.data], max(0, len(texts.data) - _ORDER + 1)
-    grams = np.zeros(n, np.uint32)
+def gram_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams within each text, their bytes read as numbers, and where each text's begin."""
+    n = max(0, len(texts.data) - _ORDER + 1)
+    grams = np.zeros(n, np.int64)
     for i in range(_ORDER):
-        grams <<= np.uint32(_BITS)
-        grams |= symbols[i:i + n]
+        grams <<= _BITS
+        grams |= texts.data[i:i + n]
     inside = np.ones(n + _ORDER, bool)
     for i in range(1, _ORDER):  # grams that reach into the next text
         inside[np.maximum(texts.offsets[1:-1] - i, 0)] = False
@@ -51,74 +47,87 @@ def gram_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return grams[inside], np.concatenate([[0], np.cumsum(inside)])[np.minimum(texts.offsets, n)]
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and more."""
-    n1, n2, n3, n4 = (max(1, int((counts == i).sum())) for i in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.9, 1.8, 2.7])
-
-
-@dataclass
-class LanguageModel:
-    """``hashes``, sorted, with the log probability of each gram's last symbol; for unseen grams the
-    context's log weight plus the log probability that the shorter gram gives."""
-
-    hashes: np.ndarray
-    logs: np.ndarray
-    weights: np.ndarray
-    shorter: np.ndarray
-
-    @classmethod
-    def fit(cls, hashes: np.ndarray, counts: np.ndarray) -> LanguageModel:
-        tables = [(hashes, counts)]
-        for order in range(_ORDER - 1, 0, -1):  # lower orders count the distinct symbols before a gram
-            tables.append(np.unique(tables[-1][0] & ((1 << _BITS * order) - 1), return_counts=True))
-        lower = np.full(1, 1 / (1 << _BITS))  # of the empty gram: every symbol is as likely
-        for order, (grams, seen) in zip(range(1, _ORDER + 1), reversed(tables), strict=True):
-            discounts, contexts = _discounts(seen), (grams >> _BITS).astype(np.int64)
-            n_contexts = 1 << _BITS * (order - 1)
-            totals = np.bincount(contexts, seen, n_contexts)
-            off = discounts[np.minimum(seen, 3)]
-            weight = np.where(totals > 0, np.bincount(contexts, off, n_contexts) / np.maximum(totals, 1), 1)
-            if order == _ORDER:
-                p = (seen - off) / totals[contexts] + weight[contexts] * lower[grams & _MASK]
-                return cls(grams.astype(np.uint32), np.log(p).astype(np.float32), np.log(weight).astype(np.float32), np.log(lower).astype(np.float32))
-            if order == 1:
-                p = np.full(1 << _BITS, weight[0] * lower[0])
-            else:
-                every = np.arange(1 << _BITS * order)
-                p = weight[every >> _BITS] * lower[every & ((1 << _BITS * (order - 1)) - 1)]
-            p[grams] += (seen - off) / totals[contexts]
-            lower = p
-        raise AssertionError
-
-    def log_perplexity(self, texts: Texts) -> np.ndarray:
-        """Mean negative log probability of a symbol; 0 for texts shorter than a gram."""
-        grams, begins = gram_hashes(texts)
-        if not len(self.hashes) or not len(grams):
-            return np.zeros(len(texts))
-        at = np.minimum(np.searchsorted(self.hashes, grams), len(self.hashes) - 1)
-        logs = self.logs[at]
-        new = np.flatnonzero(self.hashes[at] != grams)
-        logs[new] = self.weights[grams[new] >> _BITS] + self.shorter[grams[new] & _MASK]
-        sums = np.concatenate([[0.0], np.cumsum(logs, dtype=np.float64)])
-        return -(sums[begins[1:]] - sums[begins[:-1]]) / np.maximum(1, np.diff(begins))
-
-
-def train(docs: DataFrame) -> LanguageModel:
-    """Counts the 4-grams of all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << _BITS * _ORDER, np.int64)
-        for batch in batches:
-            for texts in pieces(batch.column(0)):
-                grams, counts = np.unique(gram_hashes(texts)[0], return_counts=True)
-                total[grams] += counts
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["gram", "n"])
-
-    counts = docs.select("text").transform(small_batches).mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    table = counts.toPandas().sort_values("gram")  # at most 2^24 rows
-    return LanguageModel.fit(table["gram"].to_numpy(np.int64), table["n"].to_numpy(np.int64))
+def _merge_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    grams, at = np.unique(np.concatenate([part[0] for part in parts]), return_inverse=True)
+    return grams, np.bincount(at, np.concatenate([part[1] for part in parts]), len(grams)).astype(np.int64)
+
+
+def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents with their word statistics, compressed, and the n-grams of each block with their counts."""
+    docs: list[pa.RecordBatch] = []
+    grams: list[tuple[np.ndarray, np.ndarray]] = []
+    size = 0
+
+    def block() -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, docs[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            for batch in docs:
+                stream.write_batch(batch)
+        keys, counts = _merge_counts(grams)
+        row = [pa.array([uuid.uuid4().int >> 65]), pa.array([sink.getvalue().to_pybytes()]),
+               *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in (keys, counts))]
+        return pa.RecordBatch.from_arrays(row, ["block", "docs", "grams", "counts"])
+
+    for batch in batches:
+        for texts in pieces(batch.column("text")):
+            own = batch.slice(texts.first, len(texts))
+            statistics = text_statistics(texts)
+            docs.append(pa.RecordBatch.from_arrays(
+                [own.column("doc_id"), own.column("lang"), own.column("text").cast(pa.large_binary()), *map(pa.array, statistics.values())],
+                ["doc_id", "lang", "text", *statistics]))
+            grams.append(np.unique(gram_keys(texts)[0], return_counts=True))
+            size += len(texts.data)
+            if size >= BLOCK_BYTES:
+                yield block()
+                docs, grams, size = [], [], 0
+    if docs:
+        yield block()
+
+
+def log_probabilities(counts: DataFrame) -> DataFrame:
+    """gram and log_p, the log probability of its last byte after the others, for n-grams with their counts ``n``.
+
+    Modified Kneser-Ney smoothing: shorter grams count the distinct bytes seen before them.
+    """
+    tables = {_ORDER: counts}
+    for order in range(_ORDER - 1, 0, -1):
+        tables[order] = tables[order + 1].groupBy(F.col("gram").bitwiseAND((1 << _BITS * order) - 1).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+    rare = reduce(DataFrame.union, [table.where("n <= 4").groupBy(F.lit(order).alias("order"), "n").agg(F.count(F.lit(1)).alias("grams")) for order, table in tables.items()])
+    grams_of = {(row["order"], row["n"]): row["grams"] for row in rare.collect()}  # four for each order
+    lower = None
+    for order in range(1, _ORDER + 1):
+        n1, n2, n3, n4 = (grams_of.get((order, n), 1) for n in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        discounts = np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.1, [0.9, 1.8, 2.7])
+        off = F.element_at(F.array(*map(F.lit, discounts.tolist())), F.least("n", F.lit(3)).cast("int"))
+        context = Window.partitionBy(F.shiftright("gram", _BITS))  # at most 256 rows
+        table = tables[order].select("gram", "n", off.alias("off")).select(
+            "gram", (F.col("n") - F.col("off")).alias("own"), F.sum("n").over(context).alias("total"), F.sum("off").over(context).alias("left"))
+        if lower is None:
+            table = table.withColumn("lower_p", F.lit(1 / (1 << _BITS)))
+        else:
+            table = table.withColumn("lower", F.col("gram").bitwiseAND((1 << _BITS * (order - 1)) - 1)).join(lower, "lower")
+        p = (F.col("own") + F.col("left") * F.col("lower_p")) / F.col("total")
+        lower = table.select(F.col("gram").alias("lower"), p.alias("lower_p"))
+    return lower.select(F.col("lower").alias("gram"), F.log("lower_p").cast("float").alias("log_p"))
+
+
+def _score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each block without their texts, with log_perplexity: the mean negative log
+    probability of a byte, 0 for texts shorter than an n-gram."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            grams, logs = (batch.column(name).slice(row, 1).flatten().to_numpy() for name in ("grams", "logs"))
+            order = np.argsort(grams)
+            grams, logs = grams[order], logs[order]
+            for docs in pa.ipc.open_stream(batch.column("docs")[row].as_buffer()):
+                sums = []
+                for texts in pieces(docs.column("text")):
+                    keys, begins = gram_keys(texts)
+                    total = np.concatenate([[0.0], np.cumsum(logs[np.searchsorted(grams, keys)], dtype=np.float64)])
+                    sums.append(-(total[begins[1:]] - total[begins[:-1]]) / np.maximum(1, np.diff(begins)))
+                names = [name for name in docs.schema.names if name != "text"]
+                yield pa.RecordBatch.from_arrays([*map(docs.column, names), pa.array(np.concatenate(sums))], [*names, "log_perplexity"])
 
 
 def _repeated(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,17 +182,16 @@ def judge_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     beyond the quartiles of the documents that pass the base rules.  Null texts have no words; a null
     language is one of its own.
     """
-    model = train(docs)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in pieces(batch.column("text")):
-                columns = text_statistics(texts) | {"log_perplexity": model.log_perplexity(texts)}
-                own = batch.slice(texts.first, len(texts))
-                yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("lang"), *map(pa.array, columns.values())], ["doc_id", "lang", *columns])
-
-    measured = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text").transform(small_batches).mapInArrow(
-        measure, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text").transform(small_batches)
+    blocks = written_table(spark, texts.mapInArrow(_to_blocks, _BLOCK_SCHEMA), "quality-blocks")
+    seen = blocks.select("block", F.explode(F.arrays_zip("grams", "counts")).alias("seen")).select("block", "seen.grams", "seen.counts")
+    counts = written_table(spark, seen.groupBy(F.col("grams").alias("gram")).agg(F.sum("counts").alias("n")), "quality-counts")
+    scored = (blocks.select("block", F.explode("grams").alias("gram")).join(log_probabilities(counts), "gram")
+              .groupBy("block").agg(F.collect_list(F.struct("gram", "log_p")).alias("model")))
+    measured = blocks.select("block", "docs").join(scored.hint("merge"), "block", "left").select(
+        "docs", F.coalesce("model.gram", F.array().cast("array<long>")).alias("grams"), F.coalesce("model.log_p", F.array().cast("array<float>")).alias("logs"))
+    measured = measured.mapInArrow(
+        _score_blocks, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = written_table(spark, measured.withColumn("base_failed", failed), "quality")
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), F.lit(10_000))

@@ -1,11 +1,15 @@
 """Operators on texts against brute force and exact round trips; all texts are made up for the tests."""
 
 import hashlib
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabscore.llm import chat, main_text, mixing, near_duplicates, nearest, packing, quality, repeats, token_store, toxicity
 from tabscore.llm.tokens import default_tokenizer, load_encoder
@@ -127,6 +131,43 @@ def test_quality_counts_and_empty_table(spark, docs):
     assert quality.judge_documents(spark, docs.limit(0)).count() == 0
 
 
+def test_quality_statistics_equal_brute_force(spark):
+    rng = random.Random(3)
+    words = ["a", "bé", "#x", "<i>", "c$", "\u00a0", "long" * 9]
+    texts = ["".join(rng.choice(words) + rng.choice([" ", " ", "\t", "\n", "\n\n", " \x0b"]) for _ in range(rng.randrange(120))) for _ in range(150)] + [None, "", "\n", "a a a a"]
+    got = {r.doc_id: r for r in quality.judge_documents(spark, spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")).collect()}
+    for i, text in enumerate(texts):
+        found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        windows = [tuple(found[j:j + 3]) for j in range(len(found) - 2)]
+        repeated = {j + k for j, window in enumerate(windows) if windows.count(window) > 1 for k in range(3)}
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        want = (len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated))
+        r = got[i]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
+        assert r.base_failed == (len(found) < 50 or 100 * len(repeated) > 50 * len(found)) and not (r.base_failed and r.kept)
+
+
+def test_language_model_is_a_distribution(spark):
+    rng = random.Random(4)
+    text = "".join(rng.choices("ab c", k=12000)).encode()
+    grams = Counter(int.from_bytes(text[i:i + 5], "big") for i in range(len(text) - 4))
+    logs = {r.gram: r.log_p for r in quality.log_probabilities(spark.createDataFrame(list(grams.items()), "gram long, n long")).collect()}
+    assert logs.keys() == grams.keys()
+    sums = Counter()
+    for gram, log_p in logs.items():
+        sums[gram >> 8] += math.exp(log_p)
+    assert all(0.5 < total <= 1.0001 for total in sums.values())
+    frequent = [context for context in sums if sum(grams[context << 8 | byte] for byte in b"ab c") > 20]
+    assert frequent and all(sums[context] > 0.95 for context in frequent)
+
+
+def test_perplexity_rejects_most_held_out_junk(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    judged = quality.judge_documents(spark, docs).where("not base_failed").join(labels, "doc_id")
+    share = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert share[1] > 0.97 and share[0] < 0.7
+
+
 def test_toxicity_finds_held_out_insults(spark):
     rng = random.Random(2)
     plain = ["".join(rng.choices("aeioulnrst", k=6)) for _ in range(400)]
