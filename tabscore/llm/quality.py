@@ -29,7 +29,7 @@ _MARKS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 _BITS, _ORDER = 8, 5
 #: How much text makes a block, which one task scores at a time; a longer text is a block of its own.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 _BLOCK_SCHEMA = "block long, docs binary, grams array<long>, counts array<long>"
 
 
@@ -59,10 +59,9 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 0
 
     def block() -> pa.RecordBatch:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, docs[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-            for batch in docs:
-                stream.write_batch(batch)
+        sink, table = pa.BufferOutputStream(), pa.Table.from_batches(docs).combine_chunks()
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))) as stream:
+            stream.write_table(table)
         keys, counts = _merge_counts(grams)
         row = [pa.array([uuid.uuid4().int >> 65]), pa.array([sink.getvalue().to_pybytes()]),
                *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in (keys, counts))]
@@ -91,7 +90,8 @@ def log_probabilities(counts: DataFrame) -> DataFrame:
     """
     tables = {_ORDER: counts}
     for order in range(_ORDER - 1, 0, -1):
-        tables[order] = tables[order + 1].groupBy(F.col("gram").bitwiseAND((1 << _BITS * order) - 1).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+        shorter = tables[order + 1].groupBy(F.col("gram").bitwiseAND((1 << _BITS * order) - 1).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+        tables[order] = written_table(counts.sparkSession, shorter, "quality-counts")
     rare = reduce(DataFrame.union, [table.where("n <= 4").groupBy(F.lit(order).alias("order"), "n").agg(F.count(F.lit(1)).alias("grams")) for order, table in tables.items()])
     grams_of = {(row["order"], row["n"]): row["grams"] for row in rare.collect()}  # four for each order
     lower = None

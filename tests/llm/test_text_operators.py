@@ -161,7 +161,7 @@ def test_language_model_is_a_distribution(spark):
     assert frequent and all(sums[context] > 0.95 for context in frequent)
 
 
-def test_perplexity_rejects_most_held_out_junk(spark, data_root):
+def test_perplexity_rejects_junk_and_keeps_clean_texts(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
     judged = quality.judge_documents(spark, docs).where("not base_failed").join(labels, "doc_id")
     share = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
