@@ -140,7 +140,8 @@ def mix_sources(spark: SparkSession, sized: DataFrame, weights: Sequence[float]
            F.explode(F.expr(f"sequence(place div {block_words}, (place + size - 1) div {block_words})")).alias("block")))
     first = F.greatest(F.col("block") * block_words - F.col("place"), F.lit(0))
     last = F.least((F.col("block") + 1) * block_words - F.col("place"), F.col("size"))
-    parts = (cut.join(drawn, ["source_no", "block"])
+    # Spark can't foresee how many blocks are drawn and would take them for few enough to send to every executor
+    parts = (cut.join(drawn.hint("merge"), ["source_no", "block"])
              .select("_row", F.struct(first.alias("first"), (last - first).alias("size"), "times").alias("part"))
              .groupBy("_row").agg(F.sum(F.col("part.size") * F.col("part.times")).alias("taken"),
                                   F.array_sort(F.collect_list("part")).alias("parts")))

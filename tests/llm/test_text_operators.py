@@ -94,6 +94,12 @@ def test_mix_takes_no_document_more_than_three_times(spark, docs):
     assert sum(len((r.text or "").split()) for r in mixed.collect()) == rows["taken"].sum()
 
 
+def test_mix_gathers_no_blocks_in_one_place(spark, docs):
+    plan = mixing.mix_sources(spark, mixing.size_documents(docs))._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "block" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_near_duplicates_match_all_pairs(spark, docs, texts):
     sets = []
     for _, text in texts:
