@@ -48,3 +48,9 @@ def test_stages_on_an_empty_table(spark, tables):
     none = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     assert toxicity.without_toxic(none, spark.read.parquet(f"{tables}/labels.parquet")).count() == 0
     assert near_duplicates.without_near_duplicates(spark, none).count() == 0
+
+
+def test_mixing_stage_gathers_no_blocks_in_one_place(spark, tables):
+    mixed = corpus_pipeline.mix_sources(spark, spark.read.parquet(f"{tables}/documents.parquet"), tables)
+    joins = [line for line in mixed._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "block" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
