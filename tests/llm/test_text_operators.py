@@ -8,10 +8,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tabscore.llm import chat, main_text, mixing, near_duplicates, nearest, packing, quality, repeats, token_store, toxicity
+from tabscore.llm.text import pieces
 from tabscore.llm.tokens import default_tokenizer, load_encoder
 from tabscore.session import scratch_folder
 
@@ -131,6 +133,15 @@ def test_repeated_passages_match_a_scan(spark, docs, texts):
     assert sorted(map(tuple, repeats.removal_report(docs).collect()), key=order) == sorted(want, key=order)
 
 
+def test_repeats_send_few_bytes_an_anchor():
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefgh ", k=1000)) for _ in range(300)]
+    for ids, most in (range(10**12, 10**12 + 300), 8), ([-(2**63), *rng.sample(range(2**62), 299)], 14):
+        sent = list(repeats._send_anchors(iter([pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(texts)], ["doc_id", "text"])])))
+        anchors = sum(len(np.unique(repeats.find_anchors(piece)[1])) for piece in pieces(pa.array(texts)))
+        assert sum(len(x) for batch in sent for name in ("docs", "anchors") for x in batch.column(name).to_pylist()) < most * anchors
+
+
 def test_quality_counts_and_empty_table(spark, docs):
     rows = {(r.doc_id, r.n_words): r for r in quality.judge_documents(spark, docs).collect()}
     assert not rows[(55, 0)].kept and rows[(55, 0)].base_failed
