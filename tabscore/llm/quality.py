@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabscore.llm.text import Texts, find_words, hash_spans, mix, pieces, small_batches
-from tabscore.session import written_table
+from tabscore.session import bucketed_table, written_table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -183,17 +183,17 @@ def judge_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     language is one of its own.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text").transform(small_batches)
-    blocks = written_table(spark, texts.mapInArrow(_to_blocks, _BLOCK_SCHEMA), "quality-blocks")
-    seen = blocks.select("block", F.explode(F.arrays_zip("grams", "counts")).alias("seen")).select("block", "seen.grams", "seen.counts")
-    counts = written_table(spark, seen.groupBy(F.col("grams").alias("gram")).agg(F.sum("counts").alias("n")), "quality-counts")
-    scored = (blocks.select("block", F.explode("grams").alias("gram")).join(log_probabilities(counts), "gram")
-              .groupBy("block").agg(F.collect_list(F.struct("gram", "log_p")).alias("model")))
-    measured = blocks.select("block", "docs").join(scored.hint("merge"), "block", "left").select(
-        "docs", F.coalesce("model.gram", F.array().cast("array<long>")).alias("grams"), F.coalesce("model.log_p", F.array().cast("array<float>")).alias("logs"))
-    measured = measured.mapInArrow(
-        _score_blocks, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    measured = written_table(spark, measured.withColumn("base_failed", failed), "quality")
+    with bucketed_table(spark, texts.mapInArrow(_to_blocks, _BLOCK_SCHEMA), "block", "quality-blocks") as blocks:
+        seen = blocks.select("block", F.explode(F.arrays_zip("grams", "counts")).alias("seen")).select("block", "seen.grams", "seen.counts")
+        counts = written_table(spark, seen.groupBy(F.col("grams").alias("gram")).agg(F.sum("counts").alias("n")), "quality-counts")
+        scored = (blocks.select("block", F.explode("grams").alias("gram")).join(log_probabilities(counts), "gram")
+                  .groupBy("block").agg(F.collect_list(F.struct("gram", "log_p")).alias("model")))
+        measured = blocks.select("block", "docs").join(scored.hint("merge"), "block", "left").select(
+            "docs", F.coalesce("model.gram", F.array().cast("array<long>")).alias("grams"), F.coalesce("model.log_p", F.array().cast("array<float>")).alias("logs"))
+        measured = measured.mapInArrow(
+            _score_blocks, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double")
+        failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+        measured = written_table(spark, measured.withColumn("base_failed", failed), "quality")
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), F.lit(10_000))
     spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(LEAST_SPREAD)) * BAND_WIDTH
     bands = (measured.filter("not base_failed").groupBy(F.col("lang").alias("_lang")).agg(quartiles.alias("q"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabscore.llm import chat, main_text, mixing, near_duplicates, nearest, packing, quality, repeats, token_store, toxicity
 from tabscore.llm.text import pieces
 from tabscore.llm.tokens import default_tokenizer, load_encoder
-from tabscore.session import scratch_folder
+from tabscore.session import bucketed_table, scratch_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, score int"
 
@@ -142,6 +142,16 @@ def test_repeats_send_few_bytes_an_anchor():
         assert sum(len(x) for batch in sent for name in ("docs", "anchors") for x in batch.column(name).to_pylist()) < most * anchors
 
 
+def test_bucketed_table_joins_without_a_shuffle(spark):
+    other = spark.range(50).withColumnRenamed("id", "block").groupBy("block").count()
+    with bucketed_table(spark, spark.range(100).withColumnRenamed("id", "block"), "block", "test") as table:
+        joined = table.join(other.hint("merge"), "block", "left")
+        assert joined.count() == 100 and joined.where("count = 1").count() == 50
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        name = table.inputFiles() and [t.name for t in spark.catalog.listTables() if t.name.startswith("scratch_")]
+    assert len(name) == 1 and not spark.catalog.tableExists(name[0])
+
+
 def test_quality_counts_and_empty_table(spark, docs):
     rows = {(r.doc_id, r.n_words): r for r in quality.judge_documents(spark, docs).collect()}
     assert not rows[(55, 0)].kept and rows[(55, 0)].base_failed
