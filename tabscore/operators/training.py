@@ -1,24 +1,34 @@
 """Regression training: exact least squares from one aggregate, and MLlib tree ensembles.
 
 Least squares reads the data twice (means, then centred cross-products), summed on the executors;
-only the small p x p system reaches the driver.  Forests use MLlib's distributed learner; boosting
-composes MLlib regression trees into squared-error gradient boosting that starts from the mean.
+only the small p x p system reaches the driver.  Forests use MLlib's distributed learner; boosting is
+one job whose tasks keep their rows from round to round and only exchange sums.
 """
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import BarrierTaskContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabscore.functions.hashing import row_fingerprint
 from tabscore.operators.scoring import LinearModel
 
 MAX_TREE_DEPTH = 30  # the deepest tree MLlib grows; stands in for "unlimited"
+BINS = 32  # of a feature's values, between which boosted trees split
+ROWS_PER_TASK = 100_000  # that a task of a boosting job keeps
 
 
 def least_squares(df: DataFrame, features: list[str], label: str) -> LinearModel:
@@ -100,76 +110,145 @@ def prediction_column(model: LinearModel) -> Column:
     return model.score()
 
 
+class Tree(NamedTuple):
+    """A complete binary tree, level by level: rows with ``features[i] <= thresholds[i]`` go from node i to 2i + 1, others to 2i + 2.
+
+    ``values`` are those of the lowest level.
+    """
+
+    features: list[int]
+    thresholds: list[float]
+    values: list[float]
+
+
 @dataclass
 class BoostedTrees:
     """Squared-error gradient boosting: the training mean plus ``rate`` times each tree's prediction."""
 
     base: float
     rate: float
-    trees: list
+    trees: list[Tree]
     features: list[str]
 
     def save(self, path: str) -> None:
-        """Writes the ensemble: a one-row description and one folder per tree."""
+        """Writes the ensemble as one row."""
         spark = SparkSession.getActiveSession()
-        spark.createDataFrame([(self.base, self.rate, self.features, len(self.trees))],
-                              "base double, rate double, features array<string>, n_trees int") \
-            .write.mode("overwrite").parquet(f"{path}/description")
-        for i, tree in enumerate(self.trees):
-            tree.write().overwrite().save(f"{path}/trees/{i:04d}")
+        spark.createDataFrame([(self.base, self.rate, self.features, [tuple(t) for t in self.trees])], "base double, rate double, features array<string>, "
+                              "trees array<struct<features: array<int>, thresholds: array<double>, values: array<double>>>") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{path}/description")
 
     @classmethod
     def load(cls, path: str) -> "BoostedTrees":
-        from pyspark.ml.regression import DecisionTreeRegressionModel
-
-        spark = SparkSession.getActiveSession()
-        d = spark.read.parquet(f"{path}/description").first()
-        trees = [DecisionTreeRegressionModel.load(f"{path}/trees/{i:04d}") for i in range(d["n_trees"])]
-        return cls(d["base"], d["rate"], trees, list(d["features"]))
+        d = SparkSession.getActiveSession().read.parquet(f"{path}/description").first()
+        return cls(d["base"], d["rate"], [Tree(*t) for t in d["trees"]], list(d["features"]))
 
     def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        """Adds ``out`` to ``df``; the tree outputs are summed in one pass per tree."""
-        data = assemble(df, self.features, "__features").withColumn("__f", F.lit(self.base))
-        for tree in self.trees:
-            data = (tree.setFeaturesCol("__features").setPredictionCol("__p").transform(data)
-                    .withColumn("__f", F.col("__f") + F.lit(self.rate) * F.col("__p")).drop("__p"))
-        return data.withColumnRenamed("__f", out).drop("__features")
+        """Adds ``out`` to ``df``, in one pass for all trees."""
+        base, rate, trees = self.base, self.rate, [tuple(map(np.array, t)) for t in self.trees]
+
+        @F.pandas_udf("double")
+        def predict(*columns: pd.Series) -> pd.Series:
+            x = np.column_stack(columns).astype(float)
+            rows, total = np.arange(len(x)), np.full(len(x), base)
+            for features, thresholds, values in trees:
+                node = np.zeros(len(x), np.int64)
+                while len(node) and node[0] < len(features):
+                    node = 2 * node + 2 - (x[rows, features[node]] <= thresholds[node])
+                total += rate * values[node - len(features)]
+            return pd.Series(total)
+
+        return df.withColumn(out, predict(*[F.col(f).cast("double") for f in self.features]))
+
+
+def best_splits(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node the feature and the last bin of its left child that reduce the squared error most, and the children's (count, sum).
+
+    ``sums`` has counts and sums of residuals by node, feature and bin.  A node that no split improves keeps all
+    its rows on the left, and both children have its sums.
+    """
+    n, s = np.cumsum(sums, axis=3)
+    whole = np.stack([n[:, 0, -1], s[:, 0, -1]])
+    with np.errstate(invalid="ignore", divide="ignore"):
+        all_n, all_s = whole[:, :, None, None]
+        gain = np.nan_to_num(s**2 / n + (all_s - s)**2 / (all_n - n) - all_s**2 / all_n, nan=0.0, posinf=0.0, neginf=0.0)
+    gain[(n == 0) | (n == all_n)] = 0
+    nodes, best = np.arange(len(gain)), gain.reshape(len(gain), -1).argmax(axis=1)
+    feature, cut = np.divmod(best, gain.shape[2])
+    left = np.stack([n[nodes, feature, cut], s[nodes, feature, cut]])
+    split = gain[nodes, feature, cut] > 0
+    children = np.stack([np.where(split, left, whole), np.where(split, whole - left, whole)], axis=2)
+    return feature, np.where(split, cut, gain.shape[2]), children.reshape(2, -1)
 
 
 def boosted_trees(train: DataFrame, features: list[str], label: str, key: str | None = None, n_trees: int = 100,
                   rate: float = 0.1, depth: int = 5, subsample: float = 0.8, seed: int = 42,
-                  checkpoint_every: int = 10) -> BoostedTrees:
-    """Fits squared-error boosting with MLlib regression trees as the weak learners.
-
-    Starts from the training mean; each round fits a depth-limited tree to the current residuals
-    of a seeded ``subsample`` of the rows and adds ``rate`` times its prediction, so every tree,
-    the first included, is shrunk.  A row's draw in each round is a hash of the seed, the round
-    and the row's ``key`` (or its values), so it does not depend on partitioning.  The running
-    prediction is checkpointed every ``checkpoint_every`` rounds to keep the plan short.
-    """
-    from pyspark.ml.regression import DecisionTreeRegressor
+                  rows_per_task: int = ROWS_PER_TASK) -> BoostedTrees:
+    """Fits squared-error boosting with depth-limited regression trees.
 
-    from tabscore.functions.hashing import row_fingerprint, unit_uniform
-    from tabscore.session import shared_root
+    Starts from the training mean; each round fits a tree to the current residuals of a seeded
+    ``subsample`` of the rows and adds ``rate`` times its prediction, so every tree, the first
+    included, is shrunk.  A row's draw in each round is a hash of the seed, the round and the
+    row's ``key`` (or its values), so it does not depend on partitioning.
 
-    shared_root(train.sparkSession)
+    All rounds are one job.  Its tasks share the rows and run side by side; for each level of a tree they
+    add up their sums of residuals by node, feature and bin, and all take the same splits from the total.
+    """
+    spark, p = train.sparkSession, len(features)
+    x, y = [F.col(f).cast("double") for f in features], F.col(label).cast("double")
     rows = train.where(F.col(label).isNotNull())
-    base = rows.agg(F.avg(F.col(label).cast("double"))).first()[0]
-    data = (assemble(rows, features, "__features")
-            .withColumn("__y", F.col(label).cast("double"))
-            .withColumn("__id", F.col(key).cast("string") if key else row_fingerprint([*features, label]))
-            .withColumn("__f", F.lit(float(base)))
-            .select("__id", "__features", "__y", "__f")
-            .checkpoint(eager=True))
-    trees = []
-    for m in range(n_trees):
-        learner = DecisionTreeRegressor(maxDepth=depth, featuresCol="__features", labelCol="__r",
-                                        predictionCol="__p", seed=seed + m, maxMemoryInMB=512)
-        residual = data.withColumn("__r", F.col("__y") - F.col("__f"))
-        sample = residual.where(unit_uniform(f"{seed}:{m}", F.col("__id")) < F.lit(subsample))
-        tree = learner.fit(sample)
-        trees.append(tree)
-        data = (tree.transform(data).withColumn("__f", F.col("__f") + F.lit(rate) * F.col("__p")).drop("__p"))
-        if (m + 1) % checkpoint_every == 0:
-            data = data.checkpoint(eager=True)
-    return BoostedTrees(float(base), rate, trees, list(features))
+    steps = [i / BINS for i in range(1, BINS)]
+    n, mean, low, high, *edges = rows.agg(F.count("*"), F.avg(y), F.min(y), F.max(y), *[F.percentile_approx(F.when(~F.isnan(c), c), steps) for c in x]).first()
+    if not n:
+        raise ValueError("no rows with a label to fit")
+    edges = [np.unique(np.array(e or [], float)) for e in edges]
+    # residuals are whole multiples of a unit so small that their sums are exact in any order
+    unit = 2.0 ** (math.ceil(math.log2(max(high - low, 1e-300) * n)) - 50)
+    base = round(mean / unit) * unit if high > low else low
+    tasks = max(1, min(-(-n // rows_per_task), spark.sparkContext.defaultParallelism))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = pa.Table.from_batches(batches, schema=layout)
+        keys = [k.encode() for k in own.column("key").to_pylist()]
+        values = [own.column(f"x{j}").to_pandas().to_numpy(float) for j in range(p)]
+        bins = np.column_stack([np.searchsorted(e, v) for e, v in zip(edges, values, strict=True)])
+        target = own.column("y").to_numpy()
+        places, found, trees = bins + np.arange(p) * (BINS + 1), np.full(len(target), base), []
+        context = BarrierTaskContext.get() if tasks > 1 else None
+
+        def total(sums: np.ndarray) -> np.ndarray:
+            if context is None:
+                return sums
+            parts = context.allGather(base64.b64encode(sums.tobytes()).decode())
+            return sum(np.frombuffer(base64.b64decode(part)).reshape(sums.shape) for part in parts)
+
+        for m in range(n_trees):
+            begin = hashlib.md5(f"{seed}:{m}:".encode())
+            draws = []
+            for k in keys:
+                h = begin.copy()
+                h.update(k)
+                draws.append(h.digest()[:4])
+            drawn = np.flatnonzero((np.frombuffer(b"".join(draws), ">u4") + 0.5) / 2**32 < subsample)
+            residual, own_places = np.round((target - found) / unit)[drawn].repeat(p), places[drawn]
+            node, tree = np.zeros(len(target), np.int64), Tree([], [], [])
+            for level in range(depth):
+                at = (node[drawn, None] * (p * (BINS + 1)) + own_places).ravel()
+                size = 2**level * p * (BINS + 1)
+                sums = np.stack([np.bincount(at, minlength=size).astype(float), np.bincount(at, residual, size)])
+                feature, cut, children = best_splits(total(sums.reshape(2, 2**level, p, BINS + 1)))
+                tree.features.extend(feature.tolist())
+                tree.thresholds.extend(float(edges[f][c]) if c < len(edges[f]) else math.inf for f, c in zip(feature, cut, strict=True))
+                node = 2 * node + (bins[np.arange(len(node)), feature[node]] > cut[node])
+            leaf = children[1] / np.maximum(children[0], 1) * unit
+            tree.values.extend(leaf.tolist())
+            found += rate * leaf[node]
+            trees.append(tree)
+        if context is None or context.partitionId() == 0:
+            kinds = (pa.int32(), pa.float64(), pa.float64())
+            yield pa.RecordBatch.from_arrays([pa.array([t[i] for t in trees], pa.list_(kind)) for i, kind in enumerate(kinds)], list(Tree._fields))
+
+    identity = F.col(key).cast("string") if key else row_fingerprint([*features, label])
+    data = rows.select(identity.alias("key"), y.alias("y"), *[c.alias(f"x{j}") for j, c in enumerate(x)]).where("key is not null")
+    layout = pa.schema([("key", pa.string()), ("y", pa.float64()), *[(f"x{j}", pa.float64()) for j in range(p)]])
+    fitted = data.repartition(tasks).mapInArrow(fit, "features array<int>, thresholds array<double>, values array<double>", barrier=tasks > 1)
+    return BoostedTrees(float(base), rate, [Tree(*map(list, t)) for t in fitted.collect()], list(features))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabscore.operators.reports import regression_metrics
-from tabscore.operators.training import FOREST_CONFIGS, ForestConfig, fit_predict, importances, least_squares, random_forest
+from tabscore.operators.training import FOREST_CONFIGS, ForestConfig, boosted_trees, fit_predict, importances, least_squares, random_forest
 from tabscore.operators.validation import validate_request_records
 
 
@@ -112,7 +112,7 @@ def test_least_squares_with_large_feature_means(spark):
 
 
 def test_boosting_starts_from_the_mean_and_reloads(spark, tmp_path):
-    from tabscore.operators.training import BoostedTrees, boosted_trees
+    from tabscore.operators.training import BoostedTrees
 
     rows, _ = linear_rows(200, seed=9)
     cols = [f"feature_{i}" for i in range(5)]
@@ -133,3 +133,28 @@ def test_boosting_starts_from_the_mean_and_reloads(spark, tmp_path):
     assert all(abs(first[r.key] - r.prediction) < 1e-12 for r in again.collect())
     shuffled = boosted_trees(df.repartition(5), cols, "target", key="key", n_trees=12, depth=3).transform(df)
     assert all(abs(first[r.key] - r.prediction) < 1e-9 for r in shuffled.collect())
+
+
+def test_boosting_is_one_job_and_agrees_however_many_tasks_share_it(spark):
+    rows, _ = linear_rows(400, seed=3)
+    cols = [f"feature_{i}" for i in range(5)]
+    df = spark.createDataFrame([r + (f"k{i}",) for i, r in enumerate(rows)], ", ".join(f"{c} double" for c in cols) + ", target double, key string").cache()
+    df.count()
+    spark.sparkContext.setJobGroup("boosting", "")
+    try:
+        alone = boosted_trees(df, cols, "target", key="key", n_trees=30)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")) < 10
+    shared = boosted_trees(df, cols, "target", key="key", n_trees=3, depth=3, rows_per_task=150)
+    assert shared == boosted_trees(df, cols, "target", key="key", n_trees=3, depth=3)
+    x, f = np.array([r[:5] for r in rows]), np.full(len(rows), alone.base)
+    for tree in alone.trees:
+        for i, row in enumerate(x):
+            node = 0
+            while node < len(tree.features):
+                node = 2 * node + (1 if row[tree.features[node]] <= tree.thresholds[node] else 2)
+            f[i] += alone.rate * tree.values[node - len(tree.features)]
+    y = np.array([r[5] for r in rows])
+    assert [r.prediction for r in alone.transform(df).orderBy(F.substring("key", 2, 9).cast("int")).collect()] == pytest.approx(f.tolist())
+    assert ((y - f) ** 2).mean() < 0.2 * y.var()
