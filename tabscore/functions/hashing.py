@@ -6,12 +6,13 @@ choice however the table is split into files or partitions.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabscore.functions.columns import as_col
 
-__all__ = ["seeded_md5", "unit_uniform", "row_fingerprint"]
+__all__ = ["seeded_md5", "unit_uniform", "row_fingerprint", "mix"]
 
 
 def seeded_md5(seed: int | str, key: str | Column) -> Column:
@@ -28,3 +29,10 @@ def unit_uniform(seed: int | str, key: str | Column) -> Column:
 def row_fingerprint(columns: list[str]) -> Column:
     """A text image of a whole row (nulls and NaN included), equal for equal rows."""
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scrambling of 64-bit numbers."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))

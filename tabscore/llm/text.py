@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: How much Spark hands to Python at once, in bytes; a longer row goes alone.
-BATCH_BYTES = 4 << 20
-_BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+from tabscore.functions.hashing import mix as mix
+from tabscore.session import small_batches as small_batches
+
 PIECE_BYTES = 1_000_000
 PIECE_TEXTS = 1 << 16
 _BLOCK = 1 << 19
@@ -24,13 +24,6 @@ _FOLDED[ord("A"):ord("Z") + 1] = _VALUES[ord("a"):ord("z") + 1]
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """A one-to-one scrambling of 64-bit numbers."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
 @dataclass
 class Texts:
     """Consecutive texts of a batch: UTF-8 bytes end to end, with one offset more than texts."""
@@ -60,16 +53,6 @@ def free_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def small_batches(frame: DataFrame) -> DataFrame:
-    """``frame``, to be mapped in Python by batches of ``BATCH_BYTES``, or what its session has set.
-
-    Spark otherwise counts rows alone, and 10,000 long texts don't fit in a worker's memory.
-    """
-    if frame.sparkSession.conf.get(_BATCH_CONF, None) is None:
-        frame.sparkSession.conf.set(_BATCH_CONF, str(BATCH_BYTES))
-    return frame
-
-
 def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[Texts]:
     """Cuts a string column into runs of whole texts, of about ``size`` bytes at most; null counts as empty."""
     column = column.cast(pa.large_binary())

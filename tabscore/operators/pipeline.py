@@ -8,16 +8,15 @@ preprocessing with it and scoring raw snapshot rows needs nothing else.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
 from tabscore.operators.preparation import scaled_feature_columns
+from tabscore.operators.forest import Forest
 from tabscore.operators.scaling import ScalerStats
 from tabscore.operators.scoring import LinearModel
 from tabscore.operators.training import BoostedTrees
-from tabscore.schemas import MODEL_FEATURES
 from tabscore.session import path_exists
 
 
@@ -68,21 +67,18 @@ def linear_pipeline(stats: ScalerStats, model: LinearModel) -> PipelineModel:
     return PipelineModel(stages=[ChurnFeatures(stats), LinearScorer(model)])
 
 
-def tree_pipeline(stats: ScalerStats, regressor_model, features: list[str] = MODEL_FEATURES) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    return PipelineModel(stages=[ChurnFeatures(stats), assembler, regressor_model])
-
-
-def save_boosted(stats: ScalerStats, model: BoostedTrees, path: str) -> None:
-    """Saves boosted trees, which aren't a pipeline stage, with their preprocessing beside them."""
+def save_trees(stats: ScalerStats, model: BoostedTrees | Forest, path: str) -> None:
+    """Saves boosted trees or a forest, which aren't pipeline stages, with their preprocessing beside them."""
     model.save(path)
     ChurnFeatures(stats).save(f"{path}/preprocessing")
 
 
 def score_with_saved(path: str, rows: DataFrame) -> DataFrame:
     """Raw snapshot rows with the ``prediction`` of the model saved at ``path``, of whatever kind it is."""
-    if path_exists(rows.sparkSession, f"{path}/preprocessing"):
-        return BoostedTrees.load(path).transform(ChurnFeatures.load(f"{path}/preprocessing").transform(rows))
+    spark = rows.sparkSession
+    if path_exists(spark, f"{path}/preprocessing"):
+        kind = Forest if path_exists(spark, f"{path}/forest") else BoostedTrees
+        return kind.load(path).transform(ChurnFeatures.load(f"{path}/preprocessing").transform(rows))
     return score_with_pipeline(PipelineModel.load(path), rows)
 
 

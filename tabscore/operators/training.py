@@ -1,7 +1,7 @@
-"""Regression training: exact least squares from one aggregate, and MLlib tree ensembles.
+"""Regression training: exact least squares from one aggregate, forests and boosted trees.
 
 Least squares reads the data twice (means, then centred cross-products), summed on the executors;
-only the small p x p system reaches the driver.  Forests use MLlib's distributed learner; boosting is
+only the small p x p system reaches the driver.  Forests grow and stay on the executors; boosting is
 one job whose tasks keep their rows from round to round and only exchange sums.
 """
 
@@ -18,18 +18,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import BarrierTaskContext
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.functions.hashing import row_fingerprint
+from tabscore.operators.forest import BINS, ROWS_PER_TASK, Forest, RandomForest, best_splits, fit_scale
 from tabscore.operators.scoring import LinearModel
 
-MAX_TREE_DEPTH = 30  # the deepest tree MLlib grows; stands in for "unlimited"
-BINS = 32  # of a feature's values, between which boosted trees split
-ROWS_PER_TASK = 100_000  # that a task of a boosting job keeps
-
 
 def least_squares(df: DataFrame, features: list[str], label: str) -> LinearModel:
     """Ordinary least squares with an intercept, unregularised; the minimum-norm solution if not unique.
@@ -73,37 +68,20 @@ class ForestConfig:
 FOREST_CONFIGS = (ForestConfig(100, 10, 5), ForestConfig(200, 15, 10), ForestConfig(150, None, 2))
 
 
-def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
-    """Feature vector for MLlib; nulls are kept as NaN for the tree learners."""
-    return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="keep").transform(df)
-
-
-def min_instances_for_split(min_split: int) -> int:
-    """MLlib bounds child sizes, not parent sizes; a split of a node with m rows needs two children
-    of at least ceil(m / 2) rows only when m is the minimum, so this is the closest bound."""
-    return max(1, math.ceil(min_split / 2))
+def random_forest(config: ForestConfig, seed: int = 42) -> RandomForest:
+    return RandomForest(config.n_trees, config.max_depth, config.min_split, seed)
 
 
-def random_forest(config: ForestConfig, seed: int = 42, label: str = "label") -> RandomForestRegressor:
-    depth = MAX_TREE_DEPTH if config.max_depth is None else min(config.max_depth, MAX_TREE_DEPTH)
-    return RandomForestRegressor(
-        numTrees=config.n_trees, maxDepth=depth, minInstancesPerNode=min_instances_for_split(config.min_split),
-        featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=seed,
-        featuresCol="features", labelCol=label, predictionCol="prediction", maxMemoryInMB=512)
-
-
-def fit_predict(estimator, train: DataFrame, data: DataFrame, features: list[str], label: str):
+def fit_predict(estimator: RandomForest, train: DataFrame, data: DataFrame, features: list[str], label: str,
+                key: str | None = None) -> tuple[Forest, DataFrame]:
     """Fits on ``train`` and returns (model, ``data`` with a ``prediction`` column)."""
-    train_v = assemble(train.where(F.col(label).isNotNull()), features).withColumn("label", F.col(label).cast("double"))
-    model = estimator.fit(train_v)
-    scored = model.transform(assemble(data, features)).drop("features")
-    return model, scored
+    model = estimator.fit(train, features, label, key)
+    return model, model.transform(data)
 
 
-def importances(model, features: list[str]) -> list[tuple[str, float]]:
+def importances(model: Forest, features: list[str]) -> list[tuple[str, float]]:
     """Impurity-based importances (non-negative, summing to 1) by feature name."""
-    vec = model.featureImportances.toArray()
-    return [(f, float(vec[i])) for i, f in enumerate(features)]
+    return list(zip(features, map(float, model.importances()), strict=True))
 
 
 def prediction_column(model: LinearModel) -> Column:
@@ -160,26 +138,6 @@ class BoostedTrees:
         return df.withColumn(out, predict(*[F.col(f).cast("double") for f in self.features]))
 
 
-def best_splits(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node the feature and the last bin of its left child that reduce the squared error most, and the children's (count, sum).
-
-    ``sums`` has counts and sums of residuals by node, feature and bin.  A node that no split improves keeps all
-    its rows on the left, and both children have its sums.
-    """
-    n, s = np.cumsum(sums, axis=3)
-    whole = np.stack([n[:, 0, -1], s[:, 0, -1]])
-    with np.errstate(invalid="ignore", divide="ignore"):
-        all_n, all_s = whole[:, :, None, None]
-        gain = np.nan_to_num(s**2 / n + (all_s - s)**2 / (all_n - n) - all_s**2 / all_n, nan=0.0, posinf=0.0, neginf=0.0)
-    gain[(n == 0) | (n == all_n)] = 0
-    nodes, best = np.arange(len(gain)), gain.reshape(len(gain), -1).argmax(axis=1)
-    feature, cut = np.divmod(best, gain.shape[2])
-    left = np.stack([n[nodes, feature, cut], s[nodes, feature, cut]])
-    split = gain[nodes, feature, cut] > 0
-    children = np.stack([np.where(split, left, whole), np.where(split, whole - left, whole)], axis=2)
-    return feature, np.where(split, cut, gain.shape[2]), children.reshape(2, -1)
-
-
 def boosted_trees(train: DataFrame, features: list[str], label: str, key: str | None = None, n_trees: int = 100,
                   rate: float = 0.1, depth: int = 5, subsample: float = 0.8, seed: int = 42,
                   rows_per_task: int = ROWS_PER_TASK) -> BoostedTrees:
@@ -196,14 +154,7 @@ def boosted_trees(train: DataFrame, features: list[str], label: str, key: str |
     spark, p = train.sparkSession, len(features)
     x, y = [F.col(f).cast("double") for f in features], F.col(label).cast("double")
     rows = train.where(F.col(label).isNotNull())
-    steps = [i / BINS for i in range(1, BINS)]
-    n, mean, low, high, *edges = rows.agg(F.count("*"), F.avg(y), F.min(y), F.max(y), *[F.percentile_approx(F.when(~F.isnan(c), c), steps) for c in x]).first()
-    if not n:
-        raise ValueError("no rows with a label to fit")
-    edges = [np.unique(np.array(e or [], float)) for e in edges]
-    # residuals are whole multiples of a unit so small that their sums are exact in any order
-    unit = 2.0 ** (math.ceil(math.log2(max(high - low, 1e-300) * n)) - 50)
-    base = round(mean / unit) * unit if high > low else low
+    n, base, unit, edges = fit_scale(rows, x, y)
     tasks = max(1, min(-(-n // rows_per_task), spark.sparkContext.defaultParallelism))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,4 +202,4 @@ def boosted_trees(train: DataFrame, features: list[str], label: str, key: str |
     data = rows.select(identity.alias("key"), y.alias("y"), *[c.alias(f"x{j}") for j, c in enumerate(x)]).where("key is not null")
     layout = pa.schema([("key", pa.string()), ("y", pa.float64()), *[(f"x{j}", pa.float64()) for j in range(p)]])
     fitted = data.repartition(tasks).mapInArrow(fit, "features array<int>, thresholds array<double>, values array<double>", barrier=tasks > 1)
-    return BoostedTrees(float(base), rate, [Tree(*map(list, t)) for t in fitted.collect()], list(features))
+    return BoostedTrees(base, rate, [Tree(*map(list, t)) for t in fitted.collect()], list(features))

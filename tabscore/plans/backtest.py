@@ -97,7 +97,7 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, day: dt.date | N
     def forest(config: ForestConfig):
         def fit(fold: int) -> float:
             test = F.col("fold") == fold
-            return rmse(fit_predict(random_forest(config, DEFAULT_SEED), data.where(~test), data.where(test), MODEL_FEATURES, LABEL)[1], F.col("prediction"))
+            return rmse(fit_predict(random_forest(config, DEFAULT_SEED), data.where(~test), data.where(test), MODEL_FEATURES, LABEL, "customer_id")[1], F.col("prediction"))
         return fit
 
     def boosting(fold: int) -> float:

@@ -1,7 +1,7 @@
 """Training jobs: least squares, forests and boosted trees on a prepared day, model search and registration.
 
 The prepared day is written once and read back, so every fit reads the same materialised rows
-instead of recomputing the preparation; MLlib fits run on the executors and only the small
+instead of recomputing the preparation; trees are fitted on the executors and only the small
 least-squares system, the metrics and the importances reach the driver.
 """
 
@@ -29,7 +29,7 @@ from pyspark.sql.types import (
 from tabscore.functions import columns as C
 from tabscore.operators import reports
 from tabscore.operators.encoding import level_table
-from tabscore.operators.pipeline import linear_pipeline, save_boosted, tree_pipeline
+from tabscore.operators.pipeline import linear_pipeline, save_trees
 from tabscore.operators.preparation import PreparedDay, prepare_training_set
 from tabscore.operators.registry import deployment_status
 from tabscore.operators.selection import number_rows, select_smallest_hashes
@@ -90,7 +90,7 @@ def linear_coefficients(spark: SparkSession, tables_dir: str, day: dt.date | Non
 
 def _fit_forest(table: DataFrame, config: ForestConfig, seed: int = DEFAULT_SEED):
     train = table.where(F.col("split") == "train")
-    return fit_predict(random_forest(config, seed), train, table, MODEL_FEATURES, LABEL)
+    return fit_predict(random_forest(config, seed), train, table, MODEL_FEATURES, LABEL, "customer_id")
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str, day: dt.date | None = None,
@@ -191,11 +191,11 @@ def train_and_register(store: ModelStore, customers: DataFrame, day: dt.date, mo
         model, scored = _fit_forest(table, cfg)
         params = {"n_estimators": str(cfg.n_trees), "max_depth": None if cfg.max_depth is None else str(cfg.max_depth),
                   "min_samples_split": str(cfg.min_split), "random_state": str(DEFAULT_SEED)}
-        saved("random_forest", 2, params, _metrics_of(scored), tree_pipeline(prep.stats, model).save)
+        saved("random_forest", 2, params, _metrics_of(scored), lambda path: save_trees(prep.stats, model, path))
     boosted = boosted_trees(train, MODEL_FEATURES, LABEL, key="customer_id", n_trees=boosting_rounds)
     saved("gradient_boosting", 3, {"n_estimators": str(boosting_rounds), "learning_rate": "0.1", "max_depth": "5", "subsample": "0.8",
                                    "random_state": str(DEFAULT_SEED)},
-          _metrics_of(boosted.transform(table)), lambda path: save_boosted(prep.stats, boosted, path))
+          _metrics_of(boosted.transform(table)), lambda path: save_trees(prep.stats, boosted, path))
 
     store.record_runs([
         (f.run_id, "churn_training", model_name, f.model_type, f.ordinal, day, started, _now(), "FINISHED", list(f.params.items()),

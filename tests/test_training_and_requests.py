@@ -2,6 +2,7 @@
 
 import json
 import math
+from dataclasses import replace
 import random
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabscore.operators.reports import regression_metrics
+from tabscore.operators.forest import NODE, Forest, RandomForest
 from tabscore.operators.training import FOREST_CONFIGS, ForestConfig, boosted_trees, fit_predict, importances, least_squares, random_forest
 from tabscore.operators.validation import validate_request_records
 
@@ -58,6 +60,46 @@ def test_forest_beats_mean_and_importances_sum_to_one(spark):
     assert len(FOREST_CONFIGS) == 3
 
 
+def test_forest_grows_on_the_executors_in_few_jobs_and_alike_however_many_tasks_share_a_tree(spark, tmp_path):
+    rows, _ = linear_rows(400, seed=5)
+    cols = [f"feature_{i}" for i in range(5)]
+    df = spark.createDataFrame([r + (f"k{i}",) for i, r in enumerate(rows)], ", ".join(f"{c} double" for c in cols) + ", target double, key string").repartition(3).cache()
+    df.count()
+    spark.sparkContext.setJobGroup("forest", "")
+    try:
+        whole, scored = fit_predict(random_forest(ForestConfig(12, None, 2)), df, df, cols, "target", "key")
+        first = {r.key: r for r in scored.collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("forest")) < 20
+    assert len(first) == 400 and all(tuple(first[f"k{i}"])[:6] == r for i, r in enumerate(rows))
+    sizes = [len(r.nodes) // NODE.itemsize for r in whole.parts.collect()]
+    assert len(sizes) == 12 and min(sizes) > 300  # trees without a depth limit have a leaf for nearly every row
+
+    divided = replace(random_forest(ForestConfig(12, None, 2)), rows_per_task=60).fit(df.repartition(5), cols, "target", "key")
+    parts = divided.parts.groupBy("tree").count().collect()
+    assert len(parts) == 12 and min(r["count"] for r in parts) > 400 / 60
+    y = np.array([r[5] for r in rows])
+    for model in (whole, divided):
+        model.save(str(tmp_path / "forest"))
+        again = {r.key: r.prediction for r in Forest.load(str(tmp_path / "forest")).transform(df.repartition(2)).collect()}
+        found = np.array([again[f"k{i}"] for i in range(400)])
+        assert ((y - found) ** 2).mean() < 0.1 * y.var() and y.min() <= found.min() and found.max() <= y.max()
+        # equal gains may be taken at another place
+        assert found == pytest.approx([first[f"k{i}"].prediction for i in range(400)], abs=1e-9 if model is whole else 0.3 * y.std())
+        assert sum(model.importances()) == pytest.approx(1.0)
+
+
+def test_forest_ends_at_its_depth_and_at_rows_that_are_alike(spark):
+    df = spark.createDataFrame([(float(i % 2), float(i % 4 // 2), float(i % 2 * 10 + i % 3), f"k{i}") for i in range(600)], "a double, b double, y double, key string")
+    for depth, rows_per_task, values in ((None, 50, 4), (1, 50, 2), (1, 1000, 2), (0, 1000, 1)):
+        forest = RandomForest(5, depth, 2, rows_per_task=rows_per_task).fit(df, ["a", "b"], "y", "key")
+        found = {(r.a, r.b): r.prediction for r in forest.transform(df).select("a", "b", "prediction").distinct().collect()}
+        assert len(found) == 4 and len(set(found.values())) == values
+        if depth != 0:
+            assert all(abs(p - 10 * a - 1) < 0.4 for (a, _), p in found.items())
+
+
 def test_r2_guard_for_constant_label(spark):
     df = spark.createDataFrame([("a", 1.0, 1.0), ("a", 1.0, 1.0), ("b", 2.0, 2.5), ("b", 2.0, 2.0)],
                                "split string, y double, p double")
