@@ -8,7 +8,7 @@ the rest, each a part of one tree at a time.  Predictions bring blocks of rows t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -46,8 +46,10 @@ class Scale(NamedTuple):
     edges: list[np.ndarray]
 
 
-def fit_scale(rows: DataFrame, x: list[Column], y: Column) -> Scale:
-    steps = [i / BINS for i in range(1, BINS)]
+def fit_scale(train: DataFrame, features: list[str], label: str) -> Scale:
+    """The scale of the labelled rows, which all trees over them can share."""
+    x, y, steps = [F.col(f).cast("double") for f in features], F.col(label).cast("double"), [i / BINS for i in range(1, BINS)]
+    rows = train.where(F.col(label).isNotNull())
     n, mean, low, high, *edges = rows.agg(F.count("*"), F.avg(y), F.min(y), F.max(y), *[F.percentile_approx(F.when(~F.isnan(c), c), steps) for c in x]).first()
     if not n:
         raise ValueError("no rows with a label to fit")
@@ -87,6 +89,24 @@ def _times_drawn(ids: np.ndarray, seed: int, tree: int) -> np.ndarray:
     return np.searchsorted(_POISSON, (mix(ids.view(np.uint64) ^ start) >> np.uint64(11)) * 2.0**-53, "right")
 
 
+def _record_batches(rows: Iterable[tuple], layout: pa.Schema, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """``rows``, whose last column is their longest, in batches of about ``size`` bytes."""
+    waiting, length = [], 0
+    for row in rows:
+        waiting.append(row)
+        length += len(row[-1])
+        if length >= size:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*waiting), layout, strict=True)], schema=layout)
+            waiting, length = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*waiting), layout, strict=True)], schema=layout)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(c.to_pylist() for c in batch.columns), strict=True)
+
+
 def leaves(nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """The number of the leaf that each row reaches."""
     at, on = np.zeros(bins.shape[1], np.int64), np.arange(bins.shape[1])
@@ -150,7 +170,8 @@ def grow(bins: np.ndarray, times: np.ndarray, residuals: np.ndarray, depth: floa
 class Forest:
     """Fitted trees, whose mean is the prediction.
 
-    ``parts`` has their nodes, a row for each part of a tree; values are differences from ``base``.
+    ``parts`` has their nodes, a row for each part of a tree; values are differences from ``base``.  ``tops`` are the upper
+    levels of trees that have several parts.
     """
 
     n_trees: int
@@ -158,6 +179,7 @@ class Forest:
     features: list[str]
     edges: list[list[float]]
     parts: DataFrame
+    tops: dict[int, np.ndarray]
 
     def save(self, path: str) -> None:
         self.parts.write.mode("overwrite").option("compression", "zstd").parquet(f"{path}/trees")
@@ -169,7 +191,9 @@ class Forest:
     def load(cls, path: str) -> Forest:
         spark = SparkSession.getActiveSession()
         d = spark.read.parquet(f"{path}/forest").first()
-        return cls(d["n_trees"], d["base"], list(d["features"]), [list(e) for e in d["edges"]], spark.read.schema(_PARTS).parquet(f"{path}/trees"))
+        parts = spark.read.schema(_PARTS).parquet(f"{path}/trees")
+        tops = {r["tree"]: np.frombuffer(r["nodes"], NODE) for r in parts.where(F.col("part") == _TOP).collect()}
+        return cls(d["n_trees"], d["base"], list(d["features"]), [list(e) for e in d["edges"]], parts, tops)
 
     def importances(self) -> np.ndarray:
         """By how much each feature's splits reduce the squared error, as the mean of its share in each tree."""
@@ -181,13 +205,12 @@ class Forest:
 
     def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         """Adds ``out`` to ``df``.  Each block of rows visits every tree, and its predictions meet again in the block."""
-        own, edges, n_trees, base = df.drop(out), [np.array(e, float) for e in self.edges], self.n_trees, self.base
-        tops = {r["tree"]: np.frombuffer(r["nodes"], NODE) for r in self.parts.where(F.col("part") == _TOP).collect()}
+        own, edges, n_trees, base, tops = df.drop(out), [np.array(e, float) for e in self.edges], self.n_trees, self.base, self.tops
         tasks, kept = 2 * df.sparkSession.sparkContext.defaultParallelism, len(own.columns)
         layout = pa.schema([("tree", pa.int32()), ("part", pa.int32()), ("block", pa.int64()), ("places", pa.binary()), ("data", pa.binary())])
         schema = "tree int, part int, block long, places binary, data binary"
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             block = TaskContext.get().partitionId() << 32
             for batch in batches:
                 for start in range(0, batch.num_rows, BLOCK_ROWS):
@@ -196,46 +219,41 @@ class Forest:
                     stream = pa.BufferOutputStream()
                     with pa.ipc.new_stream(stream, whole.schema) as writer:
                         writer.write_batch(whole)
-                    sent, bins = [(-1 - block % tasks, 0, block, None, stream.getvalue().to_pybytes())], _bins(rows, edges)
+                    yield -1 - block % tasks, 0, block, None, stream.getvalue().to_pybytes()
+                    bins = _bins(rows, edges)
                     for tree in range(n_trees):
                         if tree not in tops:
-                            sent.append((tree, 0, block, None, bins.tobytes()))
+                            yield tree, 0, block, None, bins.tobytes()
                             continue
                         part = leaves(tops[tree], bins)
-                        for k in np.unique(part):
+                        for k in np.unique(part).tolist():
                             places = np.flatnonzero(part == k)
-                            sent.append((tree, int(k), block, places.astype(np.int32).tobytes(), bins[:, places].tobytes()))
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*sent), layout, strict=True)], schema=layout)
+                            yield tree, k, block, places.astype(np.int32).tobytes(), bins[:, places].tobytes()
                     block += 1
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             here, nodes = None, None
-            for batch in batches:
-                answers = []
-                for tree, part, block, places, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    if block < 0:
-                        here, nodes = (tree, part), np.frombuffer(data, NODE)
-                        continue
-                    if tree >= 0:
-                        bins = np.frombuffer(data, np.uint8).reshape(len(edges), -1)
-                        # a tree whose sample was empty has no nodes
-                        data = (nodes["value"][leaves(nodes, bins)] if here == (tree, part) else np.zeros(bins.shape[1])).tobytes()
-                    answers.append((tree, part, block, places, data))
-                if answers:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*answers), layout, strict=True)], schema=layout)
+            for tree, part, block, places, data in _rows(batches):
+                if block < 0:
+                    here, nodes = (tree, part), np.frombuffer(data, NODE)
+                    continue
+                if tree >= 0:
+                    bins = np.frombuffer(data, np.uint8).reshape(len(edges), -1)
+                    # a tree whose sample was empty has no nodes
+                    data = (nodes["value"][leaves(nodes, bins)] if here == (tree, part) else np.zeros(bins.shape[1])).tobytes()
+                yield tree, part, block, places, data
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            answers = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-            for _, of_block in groupby(answers, lambda row: row[2]):
+            for _, of_block in groupby(_rows(batches), lambda row: row[2]):
                 rows = pa.ipc.open_stream(next(of_block)[4]).read_next_batch()
                 total = np.zeros(rows.num_rows)
                 for _, _, _, places, data in of_block:
                     total[slice(None) if places is None else np.frombuffer(places, np.int32)] += np.frombuffer(data)
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(base + total / n_trees)], names=[*rows.schema.names, out])
 
-        sent = own.select("*", *[df[f].cast("double").alias(f"feature {j} of the forest") for j, f in enumerate(self.features)]).transform(small_batches).mapInArrow(send, schema)
+        sent = own.select("*", *[df[f].cast("double").alias(f"feature {j} of the forest") for j, f in enumerate(self.features)]).transform(small_batches).mapInArrow(lambda batches: _record_batches(send(batches), layout), schema)
         trees = self.parts.where(F.col("part") != _TOP).select("tree", "part", F.lit(-1).cast("long").alias("block"), F.lit(None).cast("binary").alias("places"), F.col("nodes").alias("data"))
-        asked = sent.union(trees).repartitionById(tasks, F.pmod(F.col("tree") + F.col("part"), F.lit(tasks)).cast("int")).sortWithinPartitions("tree", "part", "block").mapInArrow(ask, schema)
+        asked = sent.union(trees).repartitionById(tasks, F.pmod(F.col("tree") + F.col("part"), F.lit(tasks)).cast("int")).sortWithinPartitions("tree", "part", "block").mapInArrow(lambda batches: _record_batches(ask(batches), layout), schema)
         return asked.repartition(tasks, "block").sortWithinPartitions("block", "tree", "part").mapInArrow(gather, StructType([*own.schema.fields, StructField(out, DoubleType())]))
 
 
@@ -249,35 +267,34 @@ class RandomForest:
     seed: int = 42
     rows_per_task: int = ROWS_PER_TASK
 
-    def fit(self, train: DataFrame, features: list[str], label: str, key: str | None = None) -> Forest:
-        """Trees over the labelled rows; a row's draws depend on its ``key``, or else on its values, not on partitioning."""
+    def fit(self, train: DataFrame, features: list[str], label: str, key: str | None = None, scale: Scale | None = None) -> Forest:
+        """Trees over the labelled rows, whose ``scale`` may be known already.
+
+        A row's draws depend on its ``key``, or else on its values, not on partitioning.
+        """
         x, y = [F.col(f).cast("double") for f in features], F.col(label).cast("double")
         rows = train.where(F.col(label).isNotNull())
-        scale, spark = fit_scale(rows, x, y), train.sparkSession
+        scale, spark = scale or fit_scale(train, features, label), train.sparkSession
         data = rows.select(F.xxhash64(*([key] if key else [*features, label])).alias("id"), y.alias("y"), *[c.alias(f"x{j}") for j, c in enumerate(x)]).transform(small_batches)
         tops, ended, gains = self._tops(data, scale) if scale.n > self.rows_per_task and self.max_depth != 0 else ({}, {}, {})
         seed, n_trees, min_split = self.seed, self.n_trees, self.min_split
         depth = math.inf if self.max_depth is None else self.max_depth
-        layout = pa.schema([("tree", pa.int32()), ("part", pa.int32()), *[(c, pa.binary()) for c in ("bins", "times", "residuals")]])
+        layout = pa.schema([("tree", pa.int32()), ("part", pa.int32()), *[(c, pa.binary()) for c in ("times", "residuals", "bins")]])
 
-        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for batch in batches:
                 ids, residuals, bins = batch.column(0).to_numpy(), _residuals(batch, scale), _bins(batch, scale.edges)
-                sent = []
                 for tree in range(n_trees):
                     times = _times_drawn(ids, seed, tree)
                     part = leaves(tops[tree][0], bins) if tree in tops else np.zeros(len(ids), np.int64)
                     for k in np.unique(part[times > 0]).tolist():
                         if (tree, k) not in ended:
                             own = np.flatnonzero((times > 0) & (part == k))
-                            sent.append((tree, k, bins[:, own].T.tobytes(), times[own].astype(np.uint8).tobytes(), residuals[own].tobytes()))
-                if sent:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*sent), layout, strict=True)], schema=layout)
+                            yield tree, k, times[own].astype(np.uint8).tobytes(), residuals[own].tobytes(), bins[:, own].T.tobytes()
 
         def fit_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sent = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-            for (tree, part), rows in groupby(sent, lambda row: row[:2]):
-                bins, times, residuals = (b"".join(c) for c in list(zip(*rows))[2:])
+            for (tree, part), rows in groupby(_rows(batches), lambda row: row[:2]):
+                times, residuals, bins = (b"".join(c) for c in list(zip(*rows))[2:])
                 level = tops[tree][1][part] if tree in tops else 0
                 nodes, gain = grow(np.ascontiguousarray(np.frombuffer(bins, np.uint8).reshape(-1, len(scale.edges)).T), np.frombuffer(times, np.uint8).astype(float),
                                    np.frombuffer(residuals), depth - level, min_split)
@@ -286,13 +303,14 @@ class RandomForest:
                                                  ["tree", "part", "nodes", "gains"])
 
         tasks = 2 * spark.sparkContext.defaultParallelism
-        parts = (data.mapInArrow(draw, "tree int, part int, bins binary, times binary, residuals binary")
+        parts = (data.mapInArrow(lambda batches: _record_batches(draw(batches), layout), "tree int, part int, times binary, residuals binary, bins binary")
                  .repartitionById(tasks, F.pmod(F.col("tree") + F.col("part"), F.lit(tasks)).cast("int")).sortWithinPartitions("tree", "part").mapInArrow(fit_parts, _PARTS))
         if tops:
             upper = [(tree, _TOP, bytearray(nodes.tobytes()), gains[tree].tolist()) for tree, (nodes, _) in tops.items()]
             upper += [(tree, part, bytearray(np.array([(0, 0, 0, value)], NODE).tobytes()), []) for (tree, part), value in ended.items()]
             parts = parts.union(spark.createDataFrame(upper, _PARTS))
-        return Forest(n_trees, scale.base, list(features), [e.tolist() for e in scale.edges], written_table(spark, parts, "forest"))
+        return Forest(n_trees, scale.base, list(features), [e.tolist() for e in scale.edges], written_table(spark, parts, "forest"),
+                      {tree: nodes for tree, (nodes, _) in tops.items()})
 
     def _tops(self, data: DataFrame, scale: Scale) -> tuple[dict, dict, dict]:
         """Splits nodes of over ``rows_per_task`` rows, a level of all trees at a time.

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.functions.hashing import row_fingerprint
-from tabscore.operators.forest import BINS, ROWS_PER_TASK, Forest, RandomForest, best_splits, fit_scale
+from tabscore.operators.forest import BINS, ROWS_PER_TASK, Forest, RandomForest, Scale, best_splits, fit_scale
 from tabscore.operators.scoring import LinearModel
 
 
@@ -73,9 +73,9 @@ def random_forest(config: ForestConfig, seed: int = 42) -> RandomForest:
 
 
 def fit_predict(estimator: RandomForest, train: DataFrame, data: DataFrame, features: list[str], label: str,
-                key: str | None = None) -> tuple[Forest, DataFrame]:
+                key: str | None = None, scale: Scale | None = None) -> tuple[Forest, DataFrame]:
     """Fits on ``train`` and returns (model, ``data`` with a ``prediction`` column)."""
-    model = estimator.fit(train, features, label, key)
+    model = estimator.fit(train, features, label, key, scale)
     return model, model.transform(data)
 
 
@@ -140,7 +140,7 @@ class BoostedTrees:
 
 def boosted_trees(train: DataFrame, features: list[str], label: str, key: str | None = None, n_trees: int = 100,
                   rate: float = 0.1, depth: int = 5, subsample: float = 0.8, seed: int = 42,
-                  rows_per_task: int = ROWS_PER_TASK) -> BoostedTrees:
+                  rows_per_task: int = ROWS_PER_TASK, scale: Scale | None = None) -> BoostedTrees:
     """Fits squared-error boosting with depth-limited regression trees.
 
     Starts from the training mean; each round fits a tree to the current residuals of a seeded
@@ -154,7 +154,7 @@ def boosted_trees(train: DataFrame, features: list[str], label: str, key: str |
     spark, p = train.sparkSession, len(features)
     x, y = [F.col(f).cast("double") for f in features], F.col(label).cast("double")
     rows = train.where(F.col(label).isNotNull())
-    n, base, unit, edges = fit_scale(rows, x, y)
+    n, base, unit, edges = scale or fit_scale(train, features, label)
     tasks = max(1, min(-(-n // rows_per_task), spark.sparkContext.defaultParallelism))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tabscore.functions.hashing import seeded_md5
 from tabscore.operators.backtest import fit_sums, scaled, split_cutoffs
 from tabscore.operators.dedup import latest_per_key
+from tabscore.operators.forest import fit_scale
 from tabscore.operators.preparation import prepare_training_set, unscaled_features
 from tabscore.operators.scoring import LinearModel
 from tabscore.operators.selection import number_rows
@@ -74,7 +75,7 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, day: dt.date | N
     """Mean and deviation of the test error of each candidate model over ``folds`` folds of one training day.
 
     Rows are dealt to folds by their place in the order of a seeded hash.  The least-squares fits come from one
-    pass, each fold's sums taken away from the total.  Tree fits share one stored dataset and run ``parallelism`` at a
+    pass, each fold's sums taken away from the total.  Tree fits share one stored dataset and a fold's bins, and run ``parallelism`` at a
     time, so that their many short jobs fill the cluster.
     """
     customers = read_table(spark, tables_dir, "customer_days")
@@ -97,16 +98,17 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, day: dt.date | N
     def forest(config: ForestConfig):
         def fit(fold: int) -> float:
             test = F.col("fold") == fold
-            return rmse(fit_predict(random_forest(config, DEFAULT_SEED), data.where(~test), data.where(test), MODEL_FEATURES, LABEL, "customer_id")[1], F.col("prediction"))
+            return rmse(fit_predict(random_forest(config, DEFAULT_SEED), data.where(~test), data.where(test), MODEL_FEATURES, LABEL, "customer_id", scales[fold])[1], F.col("prediction"))
         return fit
 
     def boosting(fold: int) -> float:
         test = F.col("fold") == fold
-        model = boosted_trees(data.where(~test), MODEL_FEATURES, LABEL, key="customer_id", n_trees=boosting_rounds)
+        model = boosted_trees(data.where(~test), MODEL_FEATURES, LABEL, key="customer_id", n_trees=boosting_rounds, scale=scales[fold])
         return rmse(model.transform(data.where(test)), F.col("prediction"))
 
     kinds = [("linear_regression", linear), *[("random_forest", forest(c)) for c in forest_configs], ("gradient_boosting", boosting)]
     with ThreadPoolExecutor(parallelism) as pool:
+        scales = list(pool.map(inheritable_thread_target(spark)(lambda fold: fit_scale(data.where(F.col("fold") != fold), MODEL_FEATURES, LABEL)), range(folds)))
         # the slowest first
         waiting = {(i, fold): pool.submit(inheritable_thread_target(spark)(fit), fold) for i, (_, fit) in reversed(list(enumerate(kinds))) for fold in range(folds)}
         errors = [[waiting[i, fold].result() for fold in range(folds)] for i in range(len(kinds))]

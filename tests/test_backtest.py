@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabscore.operators.preparation import fit_training_stats, prepare_like_training, prepare_training_set
+from tabscore.operators import forest, training
 from tabscore.operators.training import ForestConfig, least_squares
+from tabscore.plans import backtest
 from tabscore.plans.backtest import cross_validate_models, walk_forward_backtest
 from tabscore.plans.defaults import busiest_days
 from tabscore.schemas import LABEL, MODEL_FEATURES
@@ -53,3 +55,17 @@ def test_cross_validation_of_least_squares_is_exact(spark, tables):
         weights = np.linalg.lstsq(x[~test] - mean, y[~test] - y[~test].mean(), rcond=None)[0]
         errors.append(np.sqrt(((y[test] - y[~test].mean() - (x[test] - mean) @ weights) ** 2).mean()))
     assert [rows[0].mean_rmse, rows[0].std_rmse] == pytest.approx([np.mean(errors), np.std(errors)], rel=1e-6)
+
+
+def test_cross_validation_bins_the_features_once_per_fold(spark, tables, monkeypatch):
+    seen = []
+
+    def counted(*args):
+        seen.append(1)
+        return forest.fit_scale(*args)
+
+    for module in (backtest, training):
+        monkeypatch.setattr(module, "fit_scale", counted)
+    configs = (ForestConfig(2, 3, 5), ForestConfig(2, None, 2))
+    rows = cross_validate_models(spark, tables, forest_configs=configs, boosting_rounds=2).collect()
+    assert len(rows) == 4 and len(seen) == 5
