@@ -220,3 +220,20 @@ def test_saved_linear_pipeline_scores_like_the_preset_path(spark, tables, scratc
     loaded = scoring.score_with_saved_model(f"{scratch_dir}/m", cust, d, 7, "Staging")
     preset = scoring.score_day(spark, tables, d, t, CHAMPION.with_version(7, "Staging"), model_name=None).predictions
     assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, preset.collect()))
+
+
+def test_saved_forest_scores_customers_alike_whoever_else_is_scored(spark, tables, scratch_dir):
+    from tabscore.operators.forest import Forest
+    from tabscore.operators.pipeline import save_trees, score_with_saved
+    from tabscore.operators.preparation import customers_of_day
+    from tabscore.operators.training import random_forest
+
+    day, prep, table = training.materialized_day(spark, tables)
+    forest = random_forest(ForestConfig(6, None, 2)).fit(table, MODEL_FEATURES, "churn_probability", "customer_id")
+    save_trees(prep.stats, forest, f"{scratch_dir}/m")
+    assert Forest.load(f"{scratch_dir}/m").n_trees == 6
+    rows = customers_of_day(read_table(spark, tables, "customer_days"), day)
+    want = {r.customer_id: r.prediction for r in forest.transform(table).collect()}
+    assert {r.customer_id: r.prediction for r in score_with_saved(f"{scratch_dir}/m", rows).collect()} == want
+    few = {r.customer_id: r.prediction for r in score_with_saved(f"{scratch_dir}/m", rows.where("age > 40")).collect()}
+    assert 0 < len(few) < len(want) and few.items() <= want.items()
